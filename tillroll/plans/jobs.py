@@ -25,6 +25,8 @@ from tillroll.sources.conform import conform_and_store
 from tillroll.sources.payloads import ingest_api_payloads, rejected_payloads
 from tillroll.sources.store import Store
 from tillroll.sources.tables import Tables
+from tillroll.streaming.daily_stream import DailyStream, line_contributions, read_sales_stream
+from tillroll.streaming.kpi_refresh import StreamKpiRefresh
 
 
 def _store(spark: SparkSession, store_root: str | None, purpose: str) -> Store:
@@ -104,3 +106,32 @@ def ingest_api_payloads_job(spark: SparkSession, tables_dir: str,
     ingest_api_payloads(t.payloads).write.mode("overwrite").parquet(store.path("api_sale_records"))
     rejected_payloads(t.payloads).write.mode("overwrite").parquet(store.path("api_rejected_payloads"))
     return spark.read.parquet(store.path("api_sale_records")).orderBy(F.col("payload_id"), F.col("position"))
+
+
+def stream_daily_metrics(spark: SparkSession, tables_dir: str, store_root: str | None = None,
+                         lateness: str = "3 days") -> DataFrame:
+    """Stream the sales lines through the daily rollup until all are consumed; return it.
+
+    Progress is checkpointed under the store folder, so running again with the same
+    ``store_root`` resumes after the last completed batch.
+    """
+    t = Tables(spark, tables_dir)
+    root = store_root or new_run_dir(spark, "daily-stream")
+    lines = read_sales_stream(spark, f"{tables_dir}/sales_transactions.parquet")
+    contributions = line_contributions(lines, t.products, t.categories, t.regions, lateness)
+    stream = DailyStream(spark, root, lateness)
+    stream.start(contributions).awaitTermination()
+    return stream.daily()
+
+
+def stream_kpi_refresh(spark: SparkSession, tables_dir: str, store_root: str | None = None,
+                       lateness: str = "3 days") -> DataFrame:
+    """Stream the sales lines, applying each batch to the stored daily and KPI tables."""
+    t = Tables(spark, tables_dir)
+    store = _seeded(spark, t, store_root, "kpi-stream")
+    lines = read_sales_stream(spark, f"{tables_dir}/sales_transactions.parquet")
+    contributions = line_contributions(lines, t.products, t.categories, t.regions, lateness)
+    stream = DailyStream(spark, f"{store.root}/stream", lateness)
+    callback = StreamKpiRefresh(store, t.products, t.categories)
+    stream.start(contributions, on_change=callback).awaitTermination()
+    return store.read(refresh.KPIS)

@@ -81,8 +81,24 @@ def _apply_daily(store: Store, lines: DataFrame, products: DataFrame, categories
     if n_lines == 0:
         store.remove_staging(staging_path)
         return RefreshReport(0, 0, 0, 0)
+    report = apply_daily_updates(store, staged, products, categories, kpis_from_merged)
+    store.remove_staging(staging_path)
+    return RefreshReport(n_lines, report.daily_rows_loaded, report.kpi_rows_loaded,
+                         report.changes_updated, report.months_touched)
+
+
+def apply_daily_updates(store: Store, staged: DataFrame, products: DataFrame,
+                        categories: DataFrame, kpis_from_merged: bool) -> RefreshReport:
+    """Merge staged daily rows (with their ``month``) into the store and refresh the KPIs.
 
+    Only the months present in the updates are read, merged and rewritten. KPI
+    updates come from the merged months (``kpis_from_merged``) or from the updates
+    alone, are upserted into the KPI table, and the month-over-month changes are
+    recomputed. Applying the same updates again leaves both tables unchanged.
+    """
     months = sorted(r["month"] for r in staged.select("month").distinct().collect())
+    if not months:
+        return RefreshReport(0, 0, 0, 0)
     n_daily = staged.count()
     fresh = staged.drop("month")
     merged = upsert_daily_metrics(store.read(DAILY, months), fresh)
@@ -94,8 +110,7 @@ def _apply_daily(store: Store, lines: DataFrame, products: DataFrame, categories
     n_kpis = kpi_updates.count()
     _, changes = _merge_kpis(store, kpi_updates)
     store.remove_staging(kpi_path)
-    store.remove_staging(staging_path)
-    return RefreshReport(n_lines, n_daily, n_kpis, changes, tuple(months))
+    return RefreshReport(0, n_daily, n_kpis, changes, tuple(months))
 
 
 def refresh_full(store: Store, sales: DataFrame, products: DataFrame, categories: DataFrame,
