@@ -21,6 +21,7 @@ from tillroll.operators.rollups import (
 )
 from tillroll.plans import refresh
 from tillroll.session import new_run_dir
+from tillroll.sources.audit import AUDITED, constraint_audit
 from tillroll.sources.conform import conform_and_store
 from tillroll.sources.payloads import ingest_api_payloads, rejected_payloads
 from tillroll.sources.store import Store
@@ -135,3 +136,9 @@ def stream_kpi_refresh(spark: SparkSession, tables_dir: str, store_root: str | N
     callback = StreamKpiRefresh(store, t.products, t.categories)
     stream.start(contributions, on_change=callback).awaitTermination()
     return store.read(refresh.KPIS)
+
+
+def constraint_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Violations of the store's declared rules in the landed tables."""
+    t = Tables(spark, tables_dir)
+    return constraint_audit({name: t.read(name) for name in AUDITED})
