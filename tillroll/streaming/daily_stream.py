@@ -93,9 +93,9 @@ _WINNER_COLS = ("transaction_id", "created_us", "id", "valid", "product_id", "re
 
 
 def first_recorded_changes(batch: DataFrame, winners: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Signed contribution changes and the new winners after one batch of lines.
+    """Signed contribution changes, and the winners that changed, after one batch of lines.
 
-    ``winners`` holds the first-recorded line per transaction seen so far. A batch
+    ``winners`` holds the first-recorded line so far of each transaction in the batch. A batch
     line replaces it when recorded earlier (``created_us``, then ``id``). Changes
     carry sign -1 for a replaced valid winner and +1 for a new valid winner. The
     batch's own earliest line per key is found with ``row_number() == 1``, which
@@ -116,9 +116,7 @@ def first_recorded_changes(batch: DataFrame, winners: DataFrame) -> tuple[DataFr
     added = changed.where(F.col("new.valid")).select(
         F.lit(1).alias("sign"), *[F.col(f"new.{c}").alias(c) for c in fields])
     new_winners = changed.select(*[F.col(f"new.{c}").alias(c) for c in _WINNER_COLS])
-    kept = winners.select(*_WINNER_COLS).join(
-        new_winners.select(_KEY), winners[_KEY].eqNullSafe(new_winners[_KEY]), "left_anti")
-    return removed.unionByName(added), kept.unionByName(new_winners)
+    return removed.unionByName(added), new_winners
 
 
 def daily_from_sums(sums: DataFrame) -> DataFrame:
@@ -148,13 +146,17 @@ def _sum_log(log: DataFrame) -> DataFrame:
 
 
 class DailyStream:
-    """The streaming daily rollup, kept as a delta log and a winners table under ``root``.
+    """The streaming daily rollup, kept as a delta log and a winners log under ``root``.
 
-    Both are written per batch under the batch id, and batch N reads the winners
-    written by batch N-1, so a batch replayed after a failure rewrites exactly what
-    it wrote before. Winners recorded more than the allowed lateness before the
-    newest record seen are dropped from the table, as a watermark would drop state;
-    the single NULL-id winner is always kept.
+    Each batch appends the winners it changed and its signed daily deltas, both in
+    folders named by the batch id, and reads only the winners of earlier batches; a
+    batch replayed after a failure therefore rewrites exactly what it wrote before.
+    A transaction's current winner is its earliest recorded version in the log.
+
+    By default winners are kept for good, which makes the dedup exact however late a
+    copy lands. ``retention`` (e.g. ``"30 days"``) instead ignores winners recorded
+    that long before the newest line seen, bounding the state like a watermark; a
+    copy landing later than that would count again.
     """
 
     _LOG_SCHEMA = ("product_id long, region_id long, metric_day int, orders long, revenue_cents long, "
@@ -163,10 +165,10 @@ class DailyStream:
                       "region_id long, metric_day int, revenue_cents long, units long, "
                       "discount_hundredths long, profit_cents long")
 
-    def __init__(self, spark: SparkSession, root: str, lateness: str = "3 days"):
+    def __init__(self, spark: SparkSession, root: str, retention: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.lateness_us = _lateness_seconds(lateness) * 1_000_000
+        self.retention_us = _lateness_seconds(retention) * 1_000_000 if retention else None
         self.log_path = f"{self.root}/daily_log"
         self.winners_path = f"{self.root}/winners"
         self.checkpoint = f"{self.root}/checkpoint"
@@ -175,10 +177,20 @@ class DailyStream:
         schema = f"{self._LOG_SCHEMA}, batch long, month date"
         return self.spark.read.schema(schema).parquet(self.log_path)
 
-    def _winners(self, batch_id: int) -> DataFrame:
+    def _winners(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Current winners of the transactions present in ``batch``, from earlier batches."""
         if batch_id == 0:
             return self.spark.createDataFrame([], self._WINNER_SCHEMA)
-        return self.spark.read.schema(self._WINNER_SCHEMA).parquet(f"{self.winners_path}/v={batch_id - 1}")
+        log = self.spark.read.schema(f"{self._WINNER_SCHEMA}, batch long").parquet(self.winners_path)
+        log = log.where(F.col("batch") < batch_id)
+        if self.retention_us is not None:
+            newest = log.agg(F.max("created_us")).scalar()
+            log = log.where(F.col(_KEY).isNull() | (F.col("created_us") >= newest - F.lit(self.retention_us)))
+        keys = batch.select(_KEY).distinct()
+        mine = log.join(keys, log[_KEY].eqNullSafe(keys[_KEY]), "left_semi")
+        w = Window.partitionBy(_KEY).orderBy("created_us", "id")
+        return (mine.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1)
+                .select(*_WINNER_COLS))
 
     def daily(self) -> DataFrame:
         """The current daily rollup: the sum of the log per product, region and day."""
@@ -186,16 +198,16 @@ class DailyStream:
 
     def _apply(self, batch: DataFrame, batch_id: int,
                on_change: Callable[[DataFrame, int], None] | None) -> None:
-        changes, winners = first_recorded_changes(batch, self._winners(batch_id))
-        newest = winners.agg(F.max("created_us")).scalar()
-        live = winners.where(F.col(_KEY).isNull() | (F.col("created_us") >= newest - F.lit(self.lateness_us)))
-        live.write.mode("overwrite").parquet(f"{self.winners_path}/v={batch_id}")
+        batch = batch.persist()
+        changes, new_winners = first_recorded_changes(batch, self._winners(batch, batch_id))
+        new_winners.write.mode("overwrite").parquet(f"{self.winners_path}/batch={batch_id}")
         deltas = changes.groupBy("product_id", "region_id", "metric_day").agg(
             F.sum("sign").cast("long").alias("orders"),
             *[F.sum(F.col("sign") * F.col(m)).cast("long").alias(m) for m in _MEASURES],
         ).withColumn("month", F.trunc(F.date_from_unix_date("metric_day"), "month"))
         # A replayed batch rewrites its own folder, so the log never counts it twice.
         deltas.write.mode("overwrite").partitionBy("month").parquet(f"{self.log_path}/batch={batch_id}")
+        batch.unpersist()
         if on_change is None:
             return
         written = self.spark.read.schema(f"{self._LOG_SCHEMA}, month date").parquet(
