@@ -77,10 +77,11 @@ def _apply_daily(store: Store, lines: DataFrame, products: DataFrame, categories
     counted_lines = lines.observe(obs, F.count(F.lit(1)).alias("lines"))
     updates = daily_metrics(transform_sales(counted_lines))
     staged, staging_path = store.stage(store.with_month(DAILY, updates), "daily_updates")
-    n_lines = int(obs.get.get("lines", 0))
-    if n_lines == 0:
+    if staged.isEmpty():
+        # No line survived (or none was read): nothing is written.
         store.remove_staging(staging_path)
         return RefreshReport(0, 0, 0, 0)
+    n_lines = int(obs.get.get("lines", 0))
     report = apply_daily_updates(store, staged, products, categories, kpis_from_merged)
     store.remove_staging(staging_path)
     return RefreshReport(n_lines, report.daily_rows_loaded, report.kpi_rows_loaded,
