@@ -9,15 +9,34 @@ from pyspark.sql import functions as F
 # are left to the optimizer: a sort-merge join, converted to a broadcast join at
 # run time by adaptive execution when the real size is small, and split by its
 # skew-join rule when one key (such as the best-selling product) is hot.
-BROADCAST_ROW_LIMIT = 100_000
+BROADCAST_ROW_LIMIT = 500_000
+
+# Outcomes of size checks, per session, keyed by the plan and the files it reads;
+# rewritten tables get new file names, so a stale answer is never reused.
+_checked: dict[tuple, bool] = {}
+
+
+def _fits(df: DataFrame, max_rows: int) -> bool:
+    try:
+        key = (id(df.sparkSession), df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
+    except Exception:
+        key = None
+    if key is not None and key in _checked:
+        return _checked[key]
+    fits = df.limit(max_rows + 1).count() <= max_rows
+    if key is not None:
+        _checked[key] = fits
+    return fits
 
 
 def small_dimension(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast only after checking it holds at most ``max_rows`` rows.
 
     The check reads at most ``max_rows + 1`` rows, so it stays cheap on a large table.
+    Without the hint the planner may pick the fact side to broadcast when file sizes
+    mislead it; with it, the fact table always streams through the join.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if _fits(df, max_rows):
         return F.broadcast(df)
     return df
 
@@ -34,3 +53,8 @@ def categorised_products(products: DataFrame, categories: DataFrame, *cols: str)
         F.col("description").alias("category_description"),
     )
     return products.select(*cols).join(small_dimension(cats), "category_id", "inner")
+
+
+def product_side(products: DataFrame) -> DataFrame:
+    """A product-keyed dimension, broadcast when its row count is within the limit."""
+    return small_dimension(products)

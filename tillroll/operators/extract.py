@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import parse_day, parse_instant, ts_lit
-from tillroll.operators.dimensions import categorised_products, small_dimension
+from tillroll.operators.dimensions import categorised_products, product_side, small_dimension
 
 SALES_LINE_COLUMNS = (
     "id", "transaction_id", "product_id", "region_id", "quantity", "unit_price",
@@ -44,7 +44,8 @@ def extract_sales(sales: DataFrame, products: DataFrame, categories: DataFrame,
         "category_id",
     ).drop("category_description")
     regs = regions.select(F.col("id").alias("region_id"), F.col("name").alias("region_name"))
-    joined = lines.join(prods, "product_id", "inner").join(small_dimension(regs), "region_id", "inner")
+    joined = lines.join(product_side(prods), "product_id", "inner").join(
+        small_dimension(regs), "region_id", "inner")
     return joined.select(*EXTRACT_COLUMNS)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql.types import LongType
 
 from tillroll.functions.decimals import KPI_VALUE, MONEY, PERCENT, dec, mean_of, percent_of
 from tillroll.functions.calendar import month_start
-from tillroll.operators.dimensions import categorised_products
+from tillroll.operators.dimensions import categorised_products, product_side
 from tillroll.sources.schemas import DAILY_STORE, KPI_ROW, KPI_STORE
 
 DAILY_COLUMNS = tuple(f.name for f in DAILY_STORE.fields)
@@ -51,7 +51,7 @@ def daily_metrics_raw(sales: DataFrame, products: DataFrame) -> DataFrame:
     """
     costs = products.select(F.col("id").alias("product_id"), F.col("cost").alias("_cost"))
     lines = sales.select("product_id", "region_id", "quantity", "total_amount", "discount_pct",
-                         "transaction_date").join(costs, "product_id", "inner")
+                         "transaction_date").join(product_side(costs), "product_id", "inner")
     agg = lines.groupBy("product_id", "region_id",
                         F.to_date("transaction_date").alias("metric_date")).agg(
         F.sum("total_amount").alias("_revenue"),

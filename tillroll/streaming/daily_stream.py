@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.decimals import MONEY, PERCENT, dec, mean_of, percent_of
 from tillroll.operators.cleaning import clamped_discount, expected_total, needs_repair
-from tillroll.operators.dimensions import categorised_products, small_dimension
+from tillroll.operators.dimensions import categorised_products, product_side, small_dimension
 from tillroll.operators.rollups import DAILY_COLUMNS
 from tillroll.sources.schemas import SALES_TRANSACTIONS
 
@@ -63,7 +63,7 @@ def line_contributions(lines: DataFrame, products: DataFrame, categories: DataFr
     prods = categorised_products(products, categories, F.col("id").alias("product_id"),
                                  F.col("cost").alias("product_cost"), "category_id")
     regs = small_dimension(regions.select(F.col("id").alias("region_id")))
-    joined = lines.join(prods, "product_id", "inner").join(regs, "region_id", "inner")
+    joined = lines.join(product_side(prods), "product_id", "inner").join(regs, "region_id", "inner")
     on_time = joined.where(
         F.col("created_at").isNotNull()
         & (F.col("created_at") <= F.col("transaction_date") + F.make_dt_interval(secs=F.lit(seconds)))
