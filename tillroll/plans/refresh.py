@@ -55,20 +55,22 @@ def _kpis_with_history(kpis: DataFrame) -> DataFrame:
     return kpis.withColumn("previous_value", F.lit(None)).withColumn("change_pct", F.lit(None))
 
 
-def _merge_kpis(store: Store, updates: DataFrame) -> tuple[int, int]:
-    """Upsert KPI rows, recompute month-over-month changes, write; return counts."""
-    obs = Observation("kpi_merge")
-    merged = kpi_changes(upsert_kpis(store.read(KPIS), updates))
-    counted = merged.observe(
-        obs,
+def _merge_kpis(store: Store, updates: DataFrame) -> tuple[int, int, int]:
+    """Upsert KPI rows, recompute month-over-month changes, write; return counts.
+
+    Returns the number of update rows, rows written, and rows with a previous value.
+    """
+    seen = Observation("kpi_updates")
+    counted_updates = updates.observe(seen, F.count(F.lit(1)).alias("rows"))
+    written = Observation("kpi_merge")
+    merged = kpi_changes(upsert_kpis(store.read(KPIS), counted_updates)).observe(
+        written,
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("previous_value").isNotNull()).alias("with_history"),
     )
-    staged, path = store.stage(counted.select(*KPI_STORE_COLUMNS), KPIS)
-    staged.write.mode("overwrite").parquet(store.path(KPIS))
-    store.remove_staging(path)
-    metrics = obs.get
-    return int(metrics.get("rows", 0)), int(metrics.get("with_history", 0))
+    store.write(KPIS, merged.select(*KPI_STORE_COLUMNS))
+    totals = written.get
+    return int(seen.get.get("rows", 0)), int(totals.get("rows", 0)), int(totals.get("with_history", 0))
 
 
 def _apply_daily(store: Store, lines: DataFrame, products: DataFrame, categories: DataFrame,
@@ -77,41 +79,43 @@ def _apply_daily(store: Store, lines: DataFrame, products: DataFrame, categories
     counted_lines = lines.observe(obs, F.count(F.lit(1)).alias("lines"))
     updates = daily_metrics(transform_sales(counted_lines))
     staged, staging_path = store.stage(store.with_month(DAILY, updates), "daily_updates")
-    if staged.isEmpty():
+    per_month = staged.groupBy("month").count().collect()
+    if not per_month:
         # No line survived (or none was read): nothing is written.
         store.remove_staging(staging_path)
         return RefreshReport(0, 0, 0, 0)
     n_lines = int(obs.get.get("lines", 0))
-    report = apply_daily_updates(store, staged, products, categories, kpis_from_merged)
+    report = apply_daily_updates(store, staged, products, categories, kpis_from_merged,
+                                 per_month={r["month"]: r["count"] for r in per_month})
     store.remove_staging(staging_path)
     return RefreshReport(n_lines, report.daily_rows_loaded, report.kpi_rows_loaded,
                          report.changes_updated, report.months_touched)
 
 
 def apply_daily_updates(store: Store, staged: DataFrame, products: DataFrame,
-                        categories: DataFrame, kpis_from_merged: bool) -> RefreshReport:
+                        categories: DataFrame, kpis_from_merged: bool,
+                        per_month: dict | None = None) -> RefreshReport:
     """Merge staged daily rows (with their ``month``) into the store and refresh the KPIs.
 
     Only the months present in the updates are read, merged and rewritten. KPI
     updates come from the merged months (``kpis_from_merged``) or from the updates
     alone, are upserted into the KPI table, and the month-over-month changes are
     recomputed. Applying the same updates again leaves both tables unchanged.
+    ``per_month`` (row counts by month) saves a pass when the caller has it.
     """
-    months = sorted(r["month"] for r in staged.select("month").distinct().collect())
-    if not months:
+    if per_month is None:
+        per_month = {r["month"]: r["count"] for r in staged.groupBy("month").count().collect()}
+    if not per_month:
         return RefreshReport(0, 0, 0, 0)
-    n_daily = staged.count()
+    months = sorted(per_month)
     fresh = staged.drop("month")
     merged = upsert_daily_metrics(store.read(DAILY, months), fresh)
     store.replace_months(DAILY, merged)
 
     basis = store.read(DAILY, months) if kpis_from_merged else fresh
     kpi_updates = monthly_kpis(basis).unionByName(category_kpis(basis, products, categories))
-    kpi_updates, kpi_path = store.stage(kpi_updates, "kpi_updates")
-    n_kpis = kpi_updates.count()
-    _, changes = _merge_kpis(store, kpi_updates)
-    store.remove_staging(kpi_path)
-    return RefreshReport(0, n_daily, n_kpis, changes, tuple(months))
+    n_kpis, _, changes = _merge_kpis(store, kpi_updates)
+    return RefreshReport(0, int(sum(per_month.values())), n_kpis, changes, tuple(months))
 
 
 def refresh_full(store: Store, sales: DataFrame, products: DataFrame, categories: DataFrame,
