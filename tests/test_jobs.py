@@ -37,6 +37,7 @@ def _fresh_root(work_dir: str, label: str) -> str:
     return f"{work_dir}/tests/{label}-{time.time_ns()}"
 
 
+@pytest.mark.parametrize("scale", [SCALE, "odd"])
 @pytest.mark.parametrize("name, job", [
     ("full_refresh", jobs.full_refresh),
     ("incremental_refresh", jobs.incremental_refresh),
@@ -45,9 +46,13 @@ def _fresh_root(work_dir: str, label: str) -> str:
     ("bootstrap_store", jobs.bootstrap_store),
     ("conform_and_store_tables", jobs.conform_and_store_tables),
 ])
-def test_job_matches_reference_sql(spark, work_dir, con, name, job):
-    df = job(spark, tables_dir(SCALE), store_root=_fresh_root(work_dir, name))
-    assert_same_rows(df, con, _sql("tillroll.plans", name))
+def test_job_matches_reference_sql(spark, work_dir, scale, name, job):
+    df = job(spark, tables_dir(scale), store_root=_fresh_root(work_dir, name))
+    connection = duck_for(scale)
+    try:
+        assert_same_rows(df, connection, _sql("tillroll.plans", name))
+    finally:
+        connection.close()
 
 
 def test_full_refresh_rerun_changes_nothing(spark, work_dir):
@@ -91,9 +96,14 @@ def test_empty_window_writes_nothing(spark, work_dir):
     assert sorted(before, key=str) == sorted(spark_rows(store.read(refresh.DAILY)), key=str)
 
 
-def test_stream_equals_batch_rule(spark, work_dir, con):
-    df = jobs.stream_daily_metrics(spark, tables_dir(SCALE), store_root=_fresh_root(work_dir, "stream"))
-    assert_same_rows(df, con, _sql("tillroll.streaming", "stream_daily_metrics"))
+@pytest.mark.parametrize("scale", [SCALE, "odd"])
+def test_stream_equals_batch_rule(spark, work_dir, scale):
+    df = jobs.stream_daily_metrics(spark, tables_dir(scale), store_root=_fresh_root(work_dir, "stream"))
+    connection = duck_for(scale)
+    try:
+        assert_same_rows(df, connection, _sql("tillroll.streaming", "stream_daily_metrics"))
+    finally:
+        connection.close()
 
 
 def _landing_files(folder: str, parts: int) -> list[str]:
