@@ -154,3 +154,13 @@ def test_stream_kpi_refresh_matches_batch_merge(spark, work_dir):
     expected = daily.where("metric_date >= '2026-11-01' AND metric_date < '2026-12-01'").agg(
         F.sum("total_revenue")).collect()[0][0]
     assert row.kpi_value == expected
+
+
+@pytest.mark.parametrize("scale", [SCALE, "odd"])
+def test_constraint_audit_matches_reference_sql(spark, scale):
+    df = jobs.constraint_audit_job(spark, tables_dir(scale))
+    connection = duck_for(scale)
+    try:
+        assert_same_rows(df, connection, _sql("tillroll.sources", "constraint_audit"))
+    finally:
+        connection.close()

@@ -86,9 +86,13 @@ def audit_table(name: str, df: DataFrame, tables: dict[str, DataFrame]) -> DataF
         parts.append(stacked.select(F.lit(name).alias("table_name"), "rule",
                                     F.col("v").cast("bigint").alias("violations")))
     for col, parent in FOREIGN_KEYS.get(name, ()):
+        # Count rows per referenced value first: the join then sees each value once,
+        # and a hot value (the best-selling product) is combined on every task.
         ids = tables[parent].select(F.col("id").alias(col))
-        orphans = df.select(col).where(F.col(col).isNotNull()).join(ids, col, "left_anti")
-        parts.append(_row(name, f"foreign_key({col})", orphans.agg(F.count(F.lit(1)).alias("v"))))
+        per_value = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
+        orphans = per_value.join(ids, col, "left_anti")
+        parts.append(_row(name, f"foreign_key({col})",
+                          orphans.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("v"))))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
