@@ -164,3 +164,13 @@ def test_constraint_audit_matches_reference_sql(spark, scale):
         assert_same_rows(df, connection, _sql("tillroll.sources", "constraint_audit"))
     finally:
         connection.close()
+
+
+@pytest.mark.parametrize("scale", [SCALE, "odd"])
+def test_payload_ingest_matches_reference_sql(spark, work_dir, scale):
+    df = jobs.ingest_api_payloads_job(spark, tables_dir(scale), store_root=_fresh_root(work_dir, "payloads"))
+    connection = duck_for(scale)
+    try:
+        assert_same_rows(df, connection, _sql("tillroll.sources", "ingest_api_payloads"))
+    finally:
+        connection.close()
