@@ -174,3 +174,14 @@ def test_payload_ingest_matches_reference_sql(spark, work_dir, scale):
         assert_same_rows(df, connection, _sql("tillroll.sources", "ingest_api_payloads"))
     finally:
         connection.close()
+
+
+@pytest.mark.parametrize("scale", [SCALE, "odd"])
+def test_payload_quality_matches_reference_sql(spark, scale):
+    from tillroll.plans import reads
+    connection = duck_for(scale)
+    try:
+        assert_same_rows(reads.payload_quality_report(spark, tables_dir(scale)), connection,
+                         _sql("tillroll.sources", "payload_quality_report"))
+    finally:
+        connection.close()

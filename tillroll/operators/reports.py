@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegerType, LongType
 
 from tillroll.functions.calendar import hour_floor, month_start
-from tillroll.functions.decimals import KPI_VALUE, MONEY, RATIO, dec, percent_of, round_ratio
+from tillroll.functions.decimals import KPI_VALUE, MONEY, PERCENT, RATIO, dec, percent_of, round_ratio
 from tillroll.functions.labels import (
     band_order,
     count_label,
@@ -15,7 +15,7 @@ from tillroll.functions.labels import (
     money_label,
     percent_label,
 )
-from tillroll.operators.dimensions import small_dimension
+from tillroll.operators.dimensions import categorised_products, small_dimension
 from tillroll.operators.endpoints import (
     SORT_KEYS,
     category_performance,
@@ -263,5 +263,42 @@ __all__ = [
     "SORT_KEYS", "category_margin_bands", "product_scorecard", "overview_scorecard",
     "product_comparison", "channel_share", "discount_ladder", "drilldown_options",
     "price_vs_volume", "regional_growth", "channel_mix_by_region", "late_arrivals_report",
-    "overview_dashboard", "product_detail_view", "stack_panels", "growth_pct",
+    "overview_dashboard", "product_detail_view", "stack_panels", "growth_pct", "segment_mix",
+    "region_category_matrix",
 ]
+
+
+def segment_mix(sales: DataFrame) -> DataFrame:
+    """Revenue, line count and share of raw revenue per raw customer segment (NULL a group).
+
+    Shares are NULL unless total raw revenue is positive.
+    """
+    per = sales.groupBy("customer_segment").agg(
+        F.sum("total_amount").cast(MONEY).alias("revenue"),
+        F.count(F.lit(1)).alias("line_count"),
+    )
+    total = per.agg(F.sum("revenue")).scalar()
+    return per.select(
+        "customer_segment", "revenue", "line_count",
+        F.when(total > 0, percent_of(F.col("revenue"), total, 4, RATIO)).alias("share_pct"),
+    )
+
+
+def region_category_matrix(daily: DataFrame, products: DataFrame, categories: DataFrame,
+                           regions: DataFrame) -> DataFrame:
+    """Revenue, profit and weighted margin per known region and stored category name.
+
+    Daily rows are summed per product and region before the category join.
+    """
+    regs = small_dimension(regions.select(F.col("id").alias("region_id"), F.col("name").alias("region_name")))
+    per = daily.join(regs.select("region_id"), "region_id", "left_semi").groupBy("product_id", "region_id").agg(
+        F.sum("total_revenue").alias("_revenue"), F.sum("gross_profit").alias("_profit"))
+    cats = categorised_products(products, categories, F.col("id").alias("product_id"), "category_id")
+    grid = per.join(cats, "product_id").groupBy("region_id", F.col("category_name").alias("category")).agg(
+        F.sum("_revenue").cast(MONEY).alias("revenue"), F.sum("_profit").cast(MONEY).alias("gross_profit"))
+    return grid.join(regs, "region_id").select(
+        "region_id", "region_name", "category", "revenue", "gross_profit",
+        F.when(F.col("revenue") > 0, percent_of(F.col("gross_profit"), F.col("revenue"), 2, PERCENT))
+        .alias("margin_pct"),
+    )
+

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import cleaning, endpoints, extract, measures, reports, rollups, views
+from tillroll.sources import payloads
 from tillroll.sources.tables import Tables
 
 
@@ -247,6 +248,19 @@ def channel_mix_by_region(spark, tables_dir) -> DataFrame:
     return reports.channel_mix_by_region(t.sales, t.regions)
 
 
+def segment_mix(spark, tables_dir) -> DataFrame:
+    return reports.segment_mix(_t(spark, tables_dir).sales)
+
+
+def region_category_matrix(spark, tables_dir) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return reports.region_category_matrix(t.daily, t.products, t.categories, t.regions)
+
+
+def payload_quality_report(spark, tables_dir) -> DataFrame:
+    return payloads.payload_quality_report(_t(spark, tables_dir).payloads)
+
+
 def late_arrivals_report(spark, tables_dir) -> DataFrame:
     return reports.late_arrivals_report(_t(spark, tables_dir).sales)
 

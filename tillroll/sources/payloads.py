@@ -71,3 +71,32 @@ def rejected_payloads(payloads: DataFrame) -> DataFrame:
     return payloads.select("payload_id", "endpoint", "http_status", reason.alias("reason")).where(
         F.col("reason").isNotNull()
     )
+
+
+def payload_quality_report(payloads: DataFrame) -> DataFrame:
+    """Health of the API landing per endpoint: statuses, unusable bodies, records, repeats.
+
+    ``repeated_bodies`` counts payloads whose body is a copy of another payload's body
+    on the same endpoint.
+    """
+    status_ok = F.coalesce(F.col("http_status").between(200, 299), F.lit(False))
+    records = _records(F.col("body"))
+    per_payload = payloads.select(
+        "endpoint", "body", status_ok.alias("_ok"),
+        F.when(status_ok, F.coalesce(F.size(records), F.lit(0))).otherwise(F.lit(0)).alias("_records"),
+        (status_ok & records.isNull()).alias("_invalid"),
+    )
+    per_endpoint = per_payload.groupBy("endpoint").agg(
+        F.count(F.lit(1)).alias("payloads"),
+        F.count_if("_ok").alias("accepted"),
+        F.count_if(~F.col("_ok")).alias("failed_status"),
+        F.count_if("_invalid").alias("unusable_bodies"),
+        F.sum("_records").cast("bigint").alias("records"),
+    )
+    repeats = payloads.where(F.col("body").isNotNull()).groupBy("endpoint", "body").agg(
+        F.count(F.lit(1)).alias("_copies")
+    ).groupBy("endpoint").agg(F.sum(F.col("_copies") - 1).cast("bigint").alias("repeated_bodies"))
+    return per_endpoint.join(repeats, "endpoint", "left").select(
+        "endpoint", "payloads", "accepted", "failed_status", "unusable_bodies", "records",
+        F.coalesce(F.col("repeated_bodies"), F.lit(0).cast("bigint")).alias("repeated_bodies"),
+    )
