@@ -138,3 +138,19 @@ def test_empty_input_keeps_schema(spark, store_dir):
     out = rollups.daily_metrics(cleaning.transform_sales(lines))
     assert out.count() == 0
     assert [f.name for f in out.schema.fields] == [f.name for f in schemas.DAILY_STORE.fields]
+
+
+def test_measures_follow_their_context(spark, daily_dir):
+    t = Tables(spark, daily_dir)
+    by_region = {r.region_id: r.total_revenue for r in measures.measure_totals(t.daily, by=("region_id",)).collect()}
+    assert by_region == {1: D("590.00"), 2: D("200.00")}
+    february = measures.measure_totals(t.daily, by=(), filters={"month": dt.date(2025, 2, 1)}).collect()
+    assert february[0].total_revenue == D("100.00")
+    mtd = {(r.region_id, r.date): r.revenue_mtd for r in measures.revenue_mtd(t.daily, by=("region_id",)).collect()}
+    assert mtd[(2, dt.date(2025, 1, 31))] == D("100.00") and mtd[(1, dt.date(2025, 1, 31))] == D("290.00")
+    assert mtd[(2, dt.date(2025, 2, 1))] is None
+    growth = {(r.region_id, r.month): r.growth_pct
+              for r in measures.revenue_mom_growth(t.daily, by=("region_id",)).collect()}
+    assert growth[(1, dt.date(2025, 2, 1))] == D("-100.0000")
+    with pytest.raises(ValueError):
+        measures.measure_totals(t.daily, by=("colour",))

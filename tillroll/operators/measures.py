@@ -1,9 +1,10 @@
 """The BI model's measures, evaluated as Spark aggregates.
 
 A BI tool evaluates each measure in a filter context. Here the context becomes plain
-grouping columns, and the time-intelligence measures run on a gap-free calendar
-spine. Every measure first collapses the rollup to one row per day or month, so the
-windows that follow handle a calendar's worth of rows, never the fact table.
+arguments: ``by``, the grouping columns, and ``filters``, values to keep. The
+time-intelligence measures run on a gap-free calendar spine per group. Every measure
+first collapses the rollup to one row per group and day or month, so the windows that
+follow are partitioned by group and handle a calendar's worth of rows each.
 """
 
 from __future__ import annotations
@@ -21,9 +22,41 @@ from tillroll.operators.ranking import dense_rank_desc
 from tillroll.operators.reports import growth_pct
 
 
-def measure_totals(daily: DataFrame) -> DataFrame:
-    """Total revenue, gross profit, total orders and total units per region and month."""
-    return daily.groupBy("region_id", month_start(F.col("metric_date")).alias("month")).agg(
+# Columns a measure can be grouped or filtered by.
+CONTEXT_COLUMNS = ("product_id", "region_id", "date", "month", "year")
+
+
+def _context_column(name: str):
+    """A context column, derived from the rollup's own columns."""
+    return {
+        "product_id": lambda: F.col("product_id"),
+        "region_id": lambda: F.col("region_id"),
+        "date": lambda: F.col("metric_date"),
+        "month": lambda: month_start(F.col("metric_date")),
+        "year": lambda: F.year("metric_date"),
+    }[name]()
+
+
+def in_context(daily: DataFrame, by: tuple[str, ...] = (), filters: dict | None = None) -> DataFrame:
+    """The rollup with the context columns ``by`` added and ``filters`` applied.
+
+    A filter value may be a single value or a list of values; filters on plain
+    columns reach the Parquet scan.
+    """
+    unknown = [c for c in (*by, *(filters or {})) if c not in CONTEXT_COLUMNS]
+    if unknown:
+        raise ValueError(f"unknown context columns {unknown}; use {list(CONTEXT_COLUMNS)}")
+    for col, value in (filters or {}).items():
+        values = list(value) if isinstance(value, (list, tuple, set)) else [value]
+        daily = daily.where(_context_column(col).isin(values))
+    derived = {c: _context_column(c) for c in by if c not in ("product_id", "region_id")}
+    return daily.withColumns(derived) if derived else daily
+
+
+def measure_totals(daily: DataFrame, by: tuple[str, ...] = ("region_id", "month"),
+                   filters: dict | None = None) -> DataFrame:
+    """Total revenue, gross profit, total orders and total units per ``by`` group."""
+    return in_context(daily, by, filters).groupBy(*by).agg(
         F.sum("total_revenue").cast(MONEY).alias("total_revenue"),
         F.sum("gross_profit").cast(MONEY).alias("gross_profit"),
         F.sum("total_orders").cast(LongType()).alias("total_orders"),
@@ -31,9 +64,10 @@ def measure_totals(daily: DataFrame) -> DataFrame:
     )
 
 
-def measure_ratios(daily: DataFrame) -> DataFrame:
+def measure_ratios(daily: DataFrame, by: tuple[str, ...] = ("region_id", "month"),
+                   filters: dict | None = None) -> DataFrame:
     """Weighted margin, mean daily margin, order value, units per order and mean discount."""
-    agg = daily.groupBy("region_id", month_start(F.col("metric_date")).alias("month")).agg(
+    agg = in_context(daily, by, filters).groupBy(*by).agg(
         F.sum("total_revenue").alias("_revenue"),
         F.sum("gross_profit").alias("_profit"),
         F.sum("total_orders").alias("_orders"),
@@ -44,7 +78,7 @@ def measure_ratios(daily: DataFrame) -> DataFrame:
         F.count("avg_discount_pct").alias("_discount_n"),
     )
     return agg.select(
-        "region_id", "month",
+        *by,
         percent_of(F.col("_profit"), F.col("_revenue"), 4, RATIO).alias("profit_margin_pct"),
         mean_of(F.col("_margin_sum"), F.col("_margin_n"), 4, RATIO).alias("avg_profit_margin"),
         round_ratio(F.col("_revenue"), F.col("_orders"), 4, RATIO, num_scale=2, den_scale=0)
@@ -55,96 +89,109 @@ def measure_ratios(daily: DataFrame) -> DataFrame:
     )
 
 
-def daily_revenue(daily: DataFrame) -> DataFrame:
-    """Company revenue for every calendar day of the rollup's span; NULL on days without any."""
-    per_day = daily.groupBy(F.col("metric_date").alias("date")).agg(
+def _groups(daily: DataFrame, by: tuple[str, ...]) -> DataFrame:
+    """One row per ``by`` group present in the rollup (a single empty group when ``by`` is empty)."""
+    if not by:
+        return daily.sparkSession.range(1).select()
+    return daily.select(*by).distinct()
+
+
+def daily_revenue(daily: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Revenue for every calendar day of the rollup's span and every ``by`` group.
+
+    NULL on days without revenue. The calendar is exploded per group, so the spine
+    grows with groups x days, never with the rollup's rows.
+    """
+    scoped = in_context(daily, by)
+    per_day = scoped.groupBy(*by, F.col("metric_date").alias("date")).agg(
         F.sum("total_revenue").cast(MONEY).alias("revenue")
     )
     first = daily.agg(F.min("metric_date")).scalar()
     last = daily.agg(F.max("metric_date")).scalar()
-    days = daily.sparkSession.range(1).select(F.explode(F.sequence(first, last)).alias("date"))
-    return days.join(per_day, "date", "left")
+    days = _groups(scoped, by).select(*by, F.explode(F.sequence(first, last)).alias("date"))
+    return days.join(per_day, [*by, "date"], "left")
 
 
-def monthly_revenue(daily: DataFrame) -> DataFrame:
-    """Company revenue for every calendar month of the rollup's span; NULL when none."""
-    per_month = daily.groupBy(month_start(F.col("metric_date")).alias("month")).agg(
+def monthly_revenue(daily: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Revenue for every calendar month of the rollup's span and every ``by`` group."""
+    scoped = in_context(daily, by)
+    per_month = scoped.groupBy(*by, month_start(F.col("metric_date")).alias("_m")).agg(
         F.sum("total_revenue").cast(MONEY).alias("revenue")
-    )
+    ).withColumnRenamed("_m", "month")
     first = daily.agg(F.min(month_start(F.col("metric_date")))).scalar()
     last = daily.agg(F.max(month_start(F.col("metric_date")))).scalar()
-    months = daily.sparkSession.range(1).select(
-        F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).alias("month")
-    )
-    return months.join(per_month, "month", "left")
+    months = _groups(scoped, by).select(
+        *by, F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    return months.join(per_month, [*by, "month"], "left")
 
 
-def _running(daily: DataFrame, period: str, out: str) -> DataFrame:
-    days = daily_revenue(daily)
-    w = Window.partitionBy(F.trunc("date", period)).orderBy("date").rowsBetween(
+def _running(daily: DataFrame, period: str, out: str, by: tuple[str, ...]) -> DataFrame:
+    days = daily_revenue(daily, by)
+    w = Window.partitionBy(*by, F.trunc("date", period)).orderBy("date").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    return days.select("date", "revenue", F.sum("revenue").over(w).cast(MONEY).alias(out)).orderBy("date")
+    return days.select(*by, "date", "revenue", F.sum("revenue").over(w).cast(MONEY).alias(out)).orderBy(
+        *by, "date")
 
 
-def revenue_mtd(daily: DataFrame) -> DataFrame:
+def revenue_mtd(daily: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Revenue month to date for every day, carried over days without sales."""
-    return _running(daily, "month", "revenue_mtd")
+    return _running(daily, "month", "revenue_mtd", by)
 
 
-def revenue_ytd(daily: DataFrame) -> DataFrame:
+def revenue_ytd(daily: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Revenue year to date for every day."""
-    return _running(daily, "year", "revenue_ytd")
+    return _running(daily, "year", "revenue_ytd", by)
 
 
-def revenue_prev_month(daily: DataFrame) -> DataFrame:
+def revenue_prev_month(daily: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Each month's revenue beside the preceding calendar month's."""
-    months = monthly_revenue(daily)
-    prev = F.lag("revenue").over(Window.orderBy("month"))
-    return months.select("month", "revenue", prev.alias("prev_month_revenue")).orderBy("month")
+    months = monthly_revenue(daily, by)
+    prev = F.lag("revenue").over(Window.partitionBy(*by).orderBy("month"))
+    return months.select(*by, "month", "revenue", prev.alias("prev_month_revenue")).orderBy(*by, "month")
 
 
-def revenue_mom_growth(daily: DataFrame) -> DataFrame:
+def revenue_mom_growth(daily: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Month-over-month revenue growth in percent."""
-    return revenue_prev_month(daily).withColumn(
+    return revenue_prev_month(daily, by).withColumn(
         "growth_pct", growth_pct(F.col("revenue"), F.col("prev_month_revenue"))
     )
 
 
-def revenue_last_year(daily: DataFrame) -> DataFrame:
+def revenue_last_year(daily: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Each month's revenue beside that of the same month a year earlier."""
-    months = monthly_revenue(daily)
-    year_ago = F.lag("revenue", 12).over(Window.orderBy("month"))
-    return months.select("month", "revenue", year_ago.alias("revenue_last_year")).orderBy("month")
+    months = monthly_revenue(daily, by)
+    year_ago = F.lag("revenue", 12).over(Window.partitionBy(*by).orderBy("month"))
+    return months.select(*by, "month", "revenue", year_ago.alias("revenue_last_year")).orderBy(*by, "month")
 
 
-def revenue_yoy_growth(daily: DataFrame) -> DataFrame:
+def revenue_yoy_growth(daily: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Year-over-year revenue growth per month in percent."""
-    return revenue_last_year(daily).withColumn(
+    return revenue_last_year(daily, by).withColumn(
         "growth_pct", growth_pct(F.col("revenue"), F.col("revenue_last_year"))
     )
 
 
-def rolling_daily_mean(daily: DataFrame, days: int, out: str) -> DataFrame:
+def rolling_daily_mean(daily: DataFrame, days: int, out: str, by: tuple[str, ...] = ()) -> DataFrame:
     """Mean of the non-NULL daily revenue over the ``days`` calendar days ending on each date."""
     if days < 1:
         raise ValueError(f"days must be >= 1, got {days}")
-    spine = daily_revenue(daily)
-    w = Window.orderBy(F.unix_date("date")).rangeBetween(-(days - 1), 0)
+    spine = daily_revenue(daily, by)
+    w = Window.partitionBy(*by).orderBy(F.unix_date("date")).rangeBetween(-(days - 1), 0)
     return spine.select(
-        "date", "revenue",
+        *by, "date", "revenue",
         mean_of(F.sum("revenue").over(w), F.count("revenue").over(w), 4, RATIO).alias(out),
-    ).orderBy("date")
+    ).orderBy(*by, "date")
 
 
-def revenue_7d_avg(daily: DataFrame) -> DataFrame:
+def revenue_7d_avg(daily: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Rolling seven-day mean of daily revenue, skipping days without sales."""
-    return rolling_daily_mean(daily, 7, "revenue_7d_avg")
+    return rolling_daily_mean(daily, 7, "revenue_7d_avg", by)
 
 
-def revenue_30d_avg(daily: DataFrame) -> DataFrame:
+def revenue_30d_avg(daily: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Rolling thirty-day mean of daily revenue, skipping days without sales."""
-    return rolling_daily_mean(daily, 30, "revenue_30d_avg")
+    return rolling_daily_mean(daily, 30, "revenue_30d_avg", by)
 
 
 def product_count(products: DataFrame, categories: DataFrame) -> DataFrame:
