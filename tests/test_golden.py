@@ -154,3 +154,19 @@ def test_measures_follow_their_context(spark, daily_dir):
     assert growth[(1, dt.date(2025, 2, 1))] == D("-100.0000")
     with pytest.raises(ValueError):
         measures.measure_totals(t.daily, by=("colour",))
+
+
+def test_bucketed_ranks_equal_plain_windows(spark):
+    from pyspark.sql import Window
+
+    from tillroll.operators.ranking import dense_rank_desc, position_desc
+    # Made-up values with many ties, a negative and a zero.
+    rows = [(i, D(v)) for i, v in enumerate(["5", "5", "3", "-1", "0", "7", "3", "3", "9", "9", "1", "2"] * 5)]
+    df = spark.createDataFrame(rows, "k long, v decimal(18,2)")
+    dense = {r.k: r.rk for r in dense_rank_desc(df, "v", "rk", buckets=4).collect()}
+    plain = {r.k: r.rk for r in df.withColumn("rk", F.dense_rank().over(Window.orderBy(F.col("v").desc()))).collect()}
+    assert dense == plain
+    pos = {r.k: r.p for r in position_desc(df, "v", ["k"], "p", buckets=4).collect()}
+    plain_pos = {r.k: r.p for r in df.withColumn(
+        "p", F.row_number().over(Window.orderBy(F.col("v").desc(), F.col("k")))).collect()}
+    assert pos == plain_pos

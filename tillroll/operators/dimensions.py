@@ -16,7 +16,8 @@ BROADCAST_ROW_LIMIT = 500_000
 _checked: dict[tuple, bool] = {}
 
 
-def _fits(df: DataFrame, max_rows: int) -> bool:
+def row_count_within(df: DataFrame, max_rows: int) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows; memoized per plan and input files."""
     try:
         key = (id(df.sparkSession), df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
     except Exception:
@@ -36,7 +37,7 @@ def small_dimension(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataF
     Without the hint the planner may pick the fact side to broadcast when file sizes
     mislead it; with it, the fact table always streams through the join.
     """
-    if _fits(df, max_rows):
+    if row_count_within(df, max_rows):
         return F.broadcast(df)
     return df
 

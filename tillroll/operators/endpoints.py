@@ -17,6 +17,7 @@ from tillroll.functions.decimals import MONEY, PERCENT, RATIO, dec, mean_of
 from tillroll.functions.labels import discount_band
 from tillroll.operators.dimensions import small_dimension
 from tillroll.operators.extract import sales_in_range
+from tillroll.operators.ranking import position_desc
 from tillroll.operators.views import product_performance, regional_performance
 
 PRODUCT_PAGE_COLUMNS = (
@@ -222,13 +223,10 @@ def category_performance(daily: DataFrame, products: DataFrame, categories: Data
 
 
 def regional_ranking(daily: DataFrame, regions: DataFrame) -> DataFrame:
-    """Every region ranked by lifetime revenue, ties by region id.
-
-    The region table is small and fixed, so the ranking window runs on its rows.
-    """
+    """Every region ranked by lifetime revenue, ties by region id."""
     perf = regional_performance(daily, regions)
-    w = Window.orderBy(F.col("total_revenue").desc(), F.col("region_id"))
-    return perf.select(F.row_number().over(w).cast(IntegerType()).alias("rank"), *perf.columns).orderBy("rank")
+    ranked = position_desc(perf, "total_revenue", ["region_id"], "rank", one_row_per=regions)
+    return ranked.select("rank", *perf.columns).orderBy("rank")
 
 
 KPI_PAGE_COLUMNS = (

@@ -1,10 +1,10 @@
-"""A dense rank over a whole table that never gathers the table into one task.
+"""Ranks over a whole table that never gather the table into one task.
 
 A window without ``partitionBy`` moves every row to a single task. Instead the value
 range is cut into buckets at approximate quantiles (a short list on the driver),
-values are ranked inside their bucket in parallel, and each bucket's rank is offset
-by the number of distinct values in the buckets above it. Equal values always share
-a bucket, so the result is the exact dense rank.
+rows are ranked inside their bucket in parallel, and each bucket's ranks are offset
+by what the buckets above it hold: distinct values for a dense rank, rows for a
+position. Equal values always share a bucket, so the result is exact.
 """
 
 from __future__ import annotations
@@ -12,11 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.operators.dimensions import BROADCAST_ROW_LIMIT, row_count_within
+
 _QUANTILE_ERROR = 0.001
 
 
-def dense_rank_desc(df: DataFrame, value: str, out: str, buckets: int | None = None) -> DataFrame:
-    """Add ``out``: the dense rank of ``value``, highest first (1 is the highest)."""
+def fits_in_one_task(dimension: DataFrame) -> bool:
+    """Whether a dimension is within the row limit that also bounds broadcasts."""
+    return row_count_within(dimension, BROADCAST_ROW_LIMIT)
+
+
+def _bucketed(df: DataFrame, value: str, buckets: int | None) -> DataFrame:
     spark = df.sparkSession
     n = buckets or max(2, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
     probs = [i / n for i in range(1, n)]
@@ -27,15 +33,42 @@ def dense_rank_desc(df: DataFrame, value: str, out: str, buckets: int | None = N
         bucket = F.size(F.filter(F.array(*[F.lit(c) for c in cuts]), lambda c: c > as_double))
     else:
         bucket = F.lit(0)
-    tagged = df.withColumn("_bucket", bucket)
-    per_bucket = tagged.groupBy("_bucket").agg(F.count_distinct(value).alias("_distinct"))
+    return df.withColumn("_bucket", bucket)
+
+
+def _offsets(per_bucket: DataFrame, size: str) -> DataFrame:
     above = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(
-        "_bucket", F.coalesce(F.sum("_distinct").over(above), F.lit(0)).alias("_offset")
-    )
+    return per_bucket.select("_bucket", F.coalesce(F.sum(size).over(above), F.lit(0)).alias("_offset"))
+
+
+def dense_rank_desc(df: DataFrame, value: str, out: str, buckets: int | None = None) -> DataFrame:
+    """Add ``out``: the dense rank of ``value``, highest first (1 is the highest)."""
+    tagged = _bucketed(df, value, buckets)
+    offsets = _offsets(tagged.groupBy("_bucket").agg(F.count_distinct(value).alias("_size")), "_size")
     local = F.dense_rank().over(Window.partitionBy("_bucket").orderBy(F.col(value).desc()))
     return (
         tagged.join(F.broadcast(offsets), "_bucket")
         .withColumn(out, (F.col("_offset") + local).cast("bigint"))
         .drop("_bucket", "_offset")
     )
+
+
+def position_desc(df: DataFrame, value: str, tiebreak: list[str], out: str,
+                  buckets: int | None = None, one_row_per: DataFrame | None = None) -> DataFrame:
+    """Add ``out``: the 1-based position by ``value`` descending, ties by ``tiebreak`` ascending.
+
+    ``one_row_per`` names the table ``df`` has one row per (a dimension). When that
+    table passes the broadcast size check, the rows are few enough for one window;
+    otherwise the bucketed ranking runs.
+    """
+    order = [F.col(value).desc(), *[F.col(c).asc() for c in tiebreak]]
+    if one_row_per is not None and fits_in_one_task(one_row_per):
+        return df.withColumn(out, F.row_number().over(Window.orderBy(*order)).cast("int"))
+    tagged = _bucketed(df, value, buckets)
+    offsets = _offsets(tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size")), "_size")
+    local = F.row_number().over(Window.partitionBy("_bucket").orderBy(*order))
+    return (
+        tagged.join(F.broadcast(offsets), "_bucket")
+        .withColumn(out, (F.col("_offset") + local).cast("int"))
+        .drop("_bucket", "_offset")
+    )

@@ -28,6 +28,7 @@ from tillroll.operators.endpoints import (
     sales_by_period,
     top_products,
 )
+from tillroll.operators.ranking import position_desc
 from tillroll.operators.views import product_performance
 
 MARGIN_BANDS = (("green", "50"), ("orange", "30"))  # band, rounded margin strictly above
@@ -127,11 +128,10 @@ def discount_ladder(sales: DataFrame, product_id: int | None = None) -> DataFram
 def drilldown_options(daily: DataFrame, products: DataFrame, categories: DataFrame,
                       category: str | None = None) -> DataFrame:
     """Picker options: categories by revenue, then up to 200 products of one category."""
-    cats = category_performance(daily, products, categories)
+    cats = position_desc(category_performance(daily, products, categories), "total_revenue",
+                         ["category"], "position", one_row_per=categories)
     cat_rows = cats.select(
-        F.lit("category").alias("level"),
-        F.row_number().over(Window.orderBy(F.col("total_revenue").desc(), F.col("category")))
-        .cast(IntegerType()).alias("position"),
+        F.lit("category").alias("level"), "position",
         F.col("category").alias("label"), F.col("category").alias("value"),
     )
     if not category:
