@@ -143,17 +143,14 @@ def test_stream_restart_resumes_without_double_counting(spark, work_dir, con):
     assert_same_rows(stream.daily(), con, _sql("tillroll.streaming", "stream_daily_metrics"))
 
 
-def test_stream_kpi_refresh_matches_batch_merge(spark, work_dir):
-    root = _fresh_root(work_dir, "stream-kpi")
-    kpis = jobs.stream_kpi_refresh(spark, tables_dir(SCALE), store_root=root)
-    store = Store(spark, root)
-    daily = store.read(refresh.DAILY)
-    months = daily.where("metric_date >= '2026-10-01'").select(F.trunc("metric_date", "month")).distinct().count()
-    assert months >= 1
-    row = kpis.where("kpi_name = 'total_revenue' AND period_start = '2026-11-01'").collect()[0]
-    expected = daily.where("metric_date >= '2026-11-01' AND metric_date < '2026-12-01'").agg(
-        F.sum("total_revenue")).collect()[0][0]
-    assert row.kpi_value == expected
+@pytest.mark.parametrize("scale", [SCALE, "odd"])
+def test_stream_kpi_refresh_matches_reference_sql(spark, work_dir, scale):
+    kpis = jobs.stream_kpi_refresh(spark, tables_dir(scale), store_root=_fresh_root(work_dir, "stream-kpi"))
+    connection = duck_for(scale)
+    try:
+        assert_same_rows(kpis, connection, _sql("tillroll.streaming", "stream_kpi_refresh"))
+    finally:
+        connection.close()
 
 
 @pytest.mark.parametrize("scale", [SCALE, "odd"])
