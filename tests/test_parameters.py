@@ -54,3 +54,18 @@ def test_bad_arguments_raise(spark):
         reads.list_sales(spark, tables_dir("sf0.001"), limit=0)
     with pytest.raises(ValueError):
         reads.sales_by_period(spark, tables_dir("sf0.001"), grain="hourly")
+
+
+def test_results_do_not_depend_on_session_time_zone(spark):
+    from compare import spark_rows
+    before = spark_rows(reads.list_sales(spark, tables_dir("sf0.01"), skip=0))
+    late_before = spark_rows(reads.late_arrivals_report(spark, tables_dir("sf0.01")))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        after = spark_rows(reads.list_sales(spark, tables_dir("sf0.01"), skip=0))
+        late_after = spark_rows(reads.late_arrivals_report(spark, tables_dir("sf0.01")))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert before == after
+    assert sorted(late_before, key=str) == sorted(late_after, key=str)

@@ -1,10 +1,10 @@
-"""Calendar expressions: periods, time features and gap-free spines."""
+"""Calendar expressions: periods, hour floors and parsing of date bounds."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 GRAINS = ("daily", "weekly", "monthly")
@@ -56,20 +56,9 @@ def parse_day(value: str | dt.date | None, what: str) -> dt.date | None:
 
 
 def ts_lit(value: dt.datetime) -> Column:
-    """A wall-clock timestamp literal, comparable with TIMESTAMP_NTZ columns."""
-    return F.lit(value).cast("timestamp_ntz")
+    """A wall-clock timestamp literal, comparable with TIMESTAMP_NTZ columns.
 
-
-def day_spine(bounds: DataFrame, first: str, last: str, name: str = "date") -> DataFrame:
-    """One row per calendar day between the two date columns of a one-row frame.
-
-    The spine grows with the calendar span, not with the data.
+    Built from text, so neither the Python process's nor the session's time zone
+    shifts it.
     """
-    return bounds.select(F.explode(F.sequence(F.col(first), F.col(last))).alias(name))
-
-
-def month_spine(bounds: DataFrame, first: str, last: str, name: str = "month") -> DataFrame:
-    """One row per calendar month (its first day) between two month-start columns."""
-    return bounds.select(
-        F.explode(F.sequence(F.col(first), F.col(last), F.expr("INTERVAL 1 MONTH"))).alias(name)
-    )
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
