@@ -32,6 +32,17 @@ def hour_floor(ts: Column) -> Column:
                                 F.lit(0), F.lit(0))
 
 
+def wall_clock_micros(ts: Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a wall-clock timestamp, in any session time zone.
+
+    The timestamp's fields are read back as a UTC instant, so differences between two
+    wall-clock times never gain or lose a daylight-saving hour.
+    """
+    utc = F.make_timestamp(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts),
+                           F.date_part(F.lit("SECOND"), ts), F.lit("UTC"))
+    return F.unix_micros(utc)
+
+
 def parse_instant(value: str | dt.date | dt.datetime | None, what: str) -> dt.datetime | None:
     """A bound for a timestamp column. A bare date means midnight of that day."""
     if value is None or isinstance(value, dt.datetime):

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegerType, LongType
 
-from tillroll.functions.calendar import hour_floor, month_start
+from tillroll.functions.calendar import hour_floor, month_start, wall_clock_micros
 from tillroll.functions.decimals import KPI_VALUE, MONEY, PERCENT, RATIO, dec, percent_of, round_ratio
 from tillroll.functions.labels import (
     band_order,
@@ -205,7 +205,8 @@ def late_arrivals_report(sales: DataFrame, lookback_days: int = 2) -> DataFrame:
     window_start = F.date_sub(F.to_date(first_run), lookback_days)
     lines = sales.where(created.isNotNull()).select(
         F.to_date("transaction_date").alias("metric_date"), "total_amount",
-        F.timestamp_diff("HOUR", F.col("transaction_date"), created).alias("_delay"),
+        F.floor((wall_clock_micros(created) - wall_clock_micros(F.col("transaction_date")))
+                / F.lit(3_600_000_000)).alias("_delay"),
         (F.col("transaction_date") < window_start.cast("timestamp_ntz")).alias("_late"),
     ).where("_late")
     return lines.groupBy("metric_date").agg(

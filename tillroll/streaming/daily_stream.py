@@ -26,13 +26,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.calendar import wall_clock_micros
 from tillroll.functions.decimals import MONEY, PERCENT, dec, mean_of, percent_of
 from tillroll.operators.cleaning import clamped_discount, expected_total, needs_repair
 from tillroll.operators.dimensions import categorised_products, product_side, small_dimension
 from tillroll.operators.rollups import DAILY_COLUMNS
 from tillroll.sources.schemas import SALES_TRANSACTIONS
 
-_EPOCH = "1970-01-01 00:00:00"
 _MEASURES = ("revenue_cents", "units", "discount_hundredths", "profit_cents")
 _LATENESS_UNITS = {"day": 86_400, "days": 86_400, "hour": 3_600, "hours": 3_600,
                    "minute": 60, "minutes": 60, "second": 1, "seconds": 1}
@@ -76,8 +76,7 @@ def line_contributions(lines: DataFrame, products: DataFrame, categories: DataFr
     profit = total - (F.col("product_cost") * F.col("quantity")).cast(MONEY)
     return on_time.select(
         "transaction_id", "id", "product_id", "region_id",
-        F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), F.col("created_at"))
-        .alias("created_us"),
+        wall_clock_micros(F.col("created_at")).alias("created_us"),
         F.coalesce(valid, F.lit(False)).alias("valid"),
         F.unix_date(F.to_date("transaction_date")).alias("metric_day"),
         (total * 100).cast("long").alias("revenue_cents"),
