@@ -216,45 +216,52 @@ def late_arrivals_report(sales: DataFrame, lookback_days: int = 2) -> DataFrame:
     )
 
 
+OVERVIEW_CARDS = ("Total Revenue", "Total Orders", "Units Sold", "Avg Order Value", "Gross Profit",
+                  "Profit Margin", "Products")
+
+
 def overview_dashboard(daily: DataFrame, products: DataFrame, categories: DataFrame,
-                       regions: DataFrame) -> dict[str, DataFrame]:
-    """Every result of the overview page, as named DataFrames sharing one daily input.
+                       regions: DataFrame) -> dict[str, tuple[DataFrame, list]]:
+    """Every result of the overview page, each with the order the page shows it in.
 
     Callers persist ``daily`` first so the page reads the rollup once.
     """
+    card_order = F.array_position(F.array(*[F.lit(c) for c in OVERVIEW_CARDS]), F.col("label"))
     return {
-        "cards": overview_scorecard(daily, products, regions),
-        "revenue_trend": revenue_trends(daily, grain="monthly"),
-        "top_products": top_products(daily, products, categories, limit=10),
-        "categories": category_margin_bands(daily, products, categories),
-        "regions": regional_ranking(daily, regions),
+        "cards": (overview_scorecard(daily, products, regions), [card_order]),
+        "revenue_trend": (revenue_trends(daily, grain="monthly"), [F.col("period")]),
+        "top_products": (top_products(daily, products, categories, limit=10), [F.col("rank")]),
+        "categories": (category_margin_bands(daily, products, categories),
+                       [F.col("total_revenue").desc(), F.col("category")]),
+        "regions": (regional_ranking(daily, regions), [F.col("rank")]),
     }
 
 
 def product_detail_view(sales: DataFrame, daily: DataFrame, products: DataFrame,
-                        categories: DataFrame, product_id: int) -> dict[str, DataFrame]:
-    """Everything the product page shows for one product, as named DataFrames."""
+                        categories: DataFrame, product_id: int) -> dict[str, tuple[DataFrame, list]]:
+    """Everything the product page shows for one product, each with its display order."""
     return {
-        "scorecard": product_scorecard(daily, products, categories, product_id),
-        "monthly_sales": sales_by_period(sales, "monthly", product_id=product_id),
-        "channel_shares": channel_share(sales, product_id),
-        "discount_ladder": discount_ladder(sales, product_id),
+        "scorecard": (product_scorecard(daily, products, categories, product_id), [F.col("product_id")]),
+        "monthly_sales": (sales_by_period(sales, "monthly", product_id=product_id), [F.col("period")]),
+        "channel_shares": (channel_share(sales, product_id),
+                           [F.col("revenue").desc(), F.col("channel").asc_nulls_first()]),
+        "discount_ladder": (discount_ladder(sales, product_id), [F.col("bin_order")]),
     }
 
 
-def stack_panels(panels: dict[str, DataFrame]) -> DataFrame:
+def stack_panels(panels: dict[str, tuple[DataFrame, list]]) -> DataFrame:
     """Stack named result panels into one table of (panel, row number, row as JSON).
 
-    Each panel keeps its own sort; rows are numbered within the panel.
+    Rows are numbered within each panel in that panel's display order. Every panel is
+    a small, bounded result (cards, a calendar's periods, a top-k, fixed dimensions).
     """
     out = None
-    for name, df in panels.items():
-        rows = df.select(F.to_json(F.struct(*df.columns)).alias("row"), *df.columns)
-        numbered = rows.select(
+    for name, (df, order) in panels.items():
+        numbered = df.select(
             F.lit(name).alias("panel"),
-            F.row_number().over(Window.partitionBy(F.lit(name)).orderBy(*[F.col(c) for c in df.columns]))
-            .cast(IntegerType()).alias("row_number"),
-            "row",
+            F.row_number().over(Window.partitionBy(F.lit(name)).orderBy(*order)).cast(IntegerType())
+            .alias("row_number"),
+            F.to_json(F.struct(*df.columns)).alias("row"),
         )
         out = numbered if out is None else out.unionByName(numbered)
     return out
