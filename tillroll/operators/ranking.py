@@ -37,6 +37,8 @@ def _bucketed(df: DataFrame, value: str, buckets: int | None) -> DataFrame:
 
 
 def _offsets(per_bucket: DataFrame, size: str) -> DataFrame:
+    """Per bucket, the total ``size`` of the buckets above it: one row per bucket, so the
+    result is bounded by the bucket count and is safe to broadcast."""
     above = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     return per_bucket.select("_bucket", F.coalesce(F.sum(size).over(above), F.lit(0)).alias("_offset"))
 
