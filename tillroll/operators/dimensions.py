@@ -30,14 +30,14 @@ def row_count_within(df: DataFrame, max_rows: int) -> bool:
     return fits
 
 
-def small_dimension(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def small_dimension(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Mark ``df`` for broadcast only after checking it holds at most ``max_rows`` rows.
 
     The check reads at most ``max_rows + 1`` rows, so it stays cheap on a large table.
     Without the hint the planner may pick the fact side to broadcast when file sizes
     mislead it; with it, the fact table always streams through the join.
     """
-    if row_count_within(df, max_rows):
+    if row_count_within(df, BROADCAST_ROW_LIMIT if max_rows is None else max_rows):
         return F.broadcast(df)
     return df
 

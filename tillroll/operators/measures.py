@@ -17,12 +17,8 @@ from pyspark.sql.types import IntegerType, LongType
 
 from tillroll.functions.calendar import month_start
 from tillroll.functions.decimals import KPI_VALUE, MONEY, RATIO, dec, mean_of, percent_of, round_ratio
-from tillroll.operators.dimensions import (
-    BROADCAST_ROW_LIMIT,
-    categorised_products,
-    row_count_within,
-    small_dimension,
-)
+from tillroll.operators import dimensions
+from tillroll.operators.dimensions import categorised_products, small_dimension
 from tillroll.operators.ranking import dense_rank_desc
 from tillroll.operators.reports import growth_pct
 
@@ -255,7 +251,7 @@ def product_revenue_share(daily: DataFrame, products: DataFrame, regions: DataFr
     )
     region_total = per.groupBy("region_id").agg(F.sum("revenue").alias("_region_revenue"))
     # One row per known region: as small as the region table, whose size was checked.
-    if row_count_within(regions, BROADCAST_ROW_LIMIT):
+    if dimensions.row_count_within(regions, dimensions.BROADCAST_ROW_LIMIT):
         region_total = F.broadcast(region_total)
     return per.join(region_total, "region_id").select(
         "product_id", "region_id", "revenue",

@@ -12,14 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.dimensions import BROADCAST_ROW_LIMIT, row_count_within
+from tillroll.operators import dimensions
 
 _QUANTILE_ERROR = 0.001
 
 
 def fits_in_one_task(dimension: DataFrame) -> bool:
     """Whether a dimension is within the row limit that also bounds broadcasts."""
-    return row_count_within(dimension, BROADCAST_ROW_LIMIT)
+    return dimensions.row_count_within(dimension, dimensions.BROADCAST_ROW_LIMIT)
 
 
 def _bucketed(df: DataFrame, value: str, buckets: int | None) -> DataFrame:
