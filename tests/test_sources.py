@@ -91,3 +91,15 @@ def test_store_refuses_to_delete_outside_staging(spark):
     store = Store(spark, tempfile.mkdtemp(prefix="tillroll-store-"))
     with pytest.raises(ValueError):
         store.remove_staging(store.path("daily_product_metrics"))
+
+
+def test_store_knows_written_tables_without_success_markers(spark, work_dir):
+    spark.sparkContext._jsc.hadoopConfiguration().set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    try:
+        store = Store(spark, os.path.join(work_dir, "tests", "no-markers"))
+        assert not store.exists("kpi_summary")
+        store.write("kpi_summary", spark.read.schema(schemas.KPI_SUMMARY).parquet(
+            f"{tables_dir('sf0.001')}/kpi_summary.parquet"), staged=False)
+        assert store.exists("kpi_summary")
+    finally:
+        spark.sparkContext._jsc.hadoopConfiguration().set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
