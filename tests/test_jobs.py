@@ -182,3 +182,22 @@ def test_payload_quality_matches_reference_sql(spark, scale):
                          _sql("tillroll.sources", "payload_quality_report"))
     finally:
         connection.close()
+
+
+def test_refresh_report_counts(spark, work_dir, con):
+    from tillroll.operators import rollups
+    from tillroll.plans import reads
+    root = _fresh_root(work_dir, "report")
+    row = jobs.refresh_report(spark, tables_dir(SCALE), store_root=root).collect()[0]
+    body = "\n".join(line for line in _sql("tillroll.operators", "extract_sales").splitlines()
+                     if not line.startswith("--"))
+    lines = con.execute(f"SELECT COUNT(*) FROM ({body})").fetchone()[0]
+    assert row.lines_processed == lines
+    updates = reads.daily_metrics(spark, tables_dir(SCALE))
+    assert row.daily_rows_loaded == updates.count()
+    t = Tables(spark, tables_dir(SCALE))
+    expected_kpis = rollups.monthly_kpis(updates).count() + rollups.category_kpis(updates, t.products, t.categories).count()
+    assert row.kpi_rows_loaded == expected_kpis
+    stored = Store(spark, root).read(refresh.KPIS)
+    assert row.changes_updated == stored.where("previous_value IS NOT NULL").count()
+    assert row.months_touched == updates.select(F.trunc("metric_date", "month")).distinct().count()

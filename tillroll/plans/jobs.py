@@ -142,3 +142,22 @@ def constraint_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Violations of the store's declared rules in the landed tables."""
     t = Tables(spark, tables_dir)
     return constraint_audit({name: t.read(name) for name in AUDITED})
+
+
+REFRESH_REPORT_SCHEMA = (
+    "lines_processed bigint, daily_rows_loaded bigint, kpi_rows_loaded bigint, changes_updated bigint, "
+    "months_touched int"
+)
+
+
+def refresh_report(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Run the nightly full refresh and return what it did as one row.
+
+    The counts are gathered while the refresh writes (no extra pass over the sales).
+    """
+    t = Tables(spark, tables_dir)
+    store = _seeded(spark, t, store_root, "refresh-report")
+    report = refresh.refresh_full(store, t.sales, t.products, t.categories, t.regions)
+    row = (report.lines_processed, report.daily_rows_loaded, report.kpi_rows_loaded,
+           report.changes_updated, len(report.months_touched))
+    return spark.createDataFrame([row], REFRESH_REPORT_SCHEMA)
