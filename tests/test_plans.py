@@ -58,3 +58,16 @@ def test_sales_are_never_the_broadcast_side(spark):
     for part in plan.split("BroadcastExchange")[1:]:
         head = part.split("BroadcastHashJoin")[0]
         assert "sales_transactions" not in head
+
+
+def test_month_partitions_are_pruned(spark, work_dir):
+    from tillroll.sources.conform import conform_and_store
+    from tillroll.sources.store import Store
+    store = Store(spark, f"{work_dir}/tests/pruning")
+    conform_and_store(spark, tables_dir("sf0.001"), store, names=("sales_transactions",))
+    stored = spark.read.schema(store.schema("sales_transactions")).parquet(store.path("sales_transactions"))
+    window = extract.sales_in_range(stored, "2026-10-13", "2026-10-15 12:00:00")
+    plan = window._jdf.queryExecution().sparkPlan().toString()
+    assert "PartitionFilters: [isnotnull(month" in plan and "2026-10-01" in plan
+    full = stored.where("transaction_date >= '2026-10-13' AND transaction_date <= '2026-10-15 12:00:00'")
+    assert sorted(map(tuple, window.collect()), key=str) == sorted(map(tuple, full.collect()), key=str)

@@ -18,13 +18,22 @@ EXTRACT_COLUMNS = SALES_LINE_COLUMNS + (
 
 
 def sales_in_range(sales: DataFrame, date_from=None, date_to=None) -> DataFrame:
-    """Sales lines with ``date_from <= transaction_date <= date_to``; a bare date is midnight."""
+    """Sales lines with ``date_from <= transaction_date <= date_to``; a bare date is midnight.
+
+    Sales stored by month (with a ``month`` partition column) are also pruned to the
+    months the range covers, so whole folders are skipped.
+    """
     lo = parse_instant(date_from, "date_from")
     hi = parse_instant(date_to, "date_to")
+    partitioned = "month" in sales.columns
     if lo is not None:
         sales = sales.where(F.col("transaction_date") >= ts_lit(lo))
+        if partitioned:
+            sales = sales.where(F.col("month") >= F.lit(lo.date().replace(day=1)))
     if hi is not None:
         sales = sales.where(F.col("transaction_date") <= ts_lit(hi))
+        if partitioned:
+            sales = sales.where(F.col("month") <= F.lit(hi.date().replace(day=1)))
     return sales
 
 
