@@ -169,3 +169,15 @@ def test_bucketed_ranks_equal_plain_windows(spark):
     plain_pos = {r.k: r.p for r in df.withColumn(
         "p", F.row_number().over(Window.orderBy(F.col("v").desc(), F.col("k")))).collect()}
     assert pos == plain_pos
+
+
+def test_daily_year_ago_maps_leap_day(spark):
+    # Made-up rollup rows on a leap day and the days around it a year later.
+    rows = [(1, 1, dt.date(2024, 2, 28), D("10.00")), (2, 1, dt.date(2024, 2, 29), D("20.00")),
+            (3, 1, dt.date(2025, 2, 28), D("30.00")), (4, 1, dt.date(2025, 3, 1), D("40.00"))]
+    daily = spark.createDataFrame(rows, "product_id long, region_id long, metric_date date, total_revenue decimal(14,2)")
+    got = {r.date: (r.revenue, r.revenue_last_year, r.growth_pct)
+           for r in measures.revenue_yoy_growth(daily, grain="daily").collect()}
+    assert got[dt.date(2025, 2, 28)] == (D("30.00"), D("10.00"), D("200.0000"))
+    assert got[dt.date(2025, 3, 1)] == (D("40.00"), None, None)
+    assert got[dt.date(2024, 2, 29)][1] is None

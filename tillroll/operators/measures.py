@@ -159,16 +159,28 @@ def revenue_mom_growth(daily: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def revenue_last_year(daily: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
-    """Each month's revenue beside that of the same month a year earlier."""
-    months = monthly_revenue(daily, by)
-    year_ago = F.lag("revenue", 12).over(Window.partitionBy(*by).orderBy("month"))
-    return months.select(*by, "month", "revenue", year_ago.alias("revenue_last_year")).orderBy(*by, "month")
-
+def revenue_last_year(daily: DataFrame, by: tuple[str, ...] = (), grain: str = "monthly") -> DataFrame:
+    """Each period's revenue beside that of the same period a year earlier.
 
-def revenue_yoy_growth(daily: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
-    """Year-over-year revenue growth per month in percent."""
-    return revenue_last_year(daily, by).withColumn(
+    ``grain`` is ``monthly`` (the same calendar month) or ``daily`` (the same date a
+    year earlier, where 29 February looks back to 28 February).
+    """
+    if grain == "monthly":
+        months = monthly_revenue(daily, by)
+        year_ago = F.lag("revenue", 12).over(Window.partitionBy(*by).orderBy("month"))
+        return months.select(*by, "month", "revenue", year_ago.alias("revenue_last_year")).orderBy(
+            *by, "month")
+    if grain == "daily":
+        days = daily_revenue(daily, by)
+        earlier = days.select(*by, F.col("date").alias("_earlier"), F.col("revenue").alias("revenue_last_year"))
+        joined = days.withColumn("_earlier", F.add_months("date", -12)).join(earlier, [*by, "_earlier"], "left")
+        return joined.select(*by, "date", "revenue", "revenue_last_year").orderBy(*by, "date")
+    raise ValueError(f"grain must be 'monthly' or 'daily', got {grain!r}")
+
+
+def revenue_yoy_growth(daily: DataFrame, by: tuple[str, ...] = (), grain: str = "monthly") -> DataFrame:
+    """Year-over-year revenue growth per period in percent."""
+    return revenue_last_year(daily, by, grain).withColumn(
         "growth_pct", growth_pct(F.col("revenue"), F.col("revenue_last_year"))
     )
 
