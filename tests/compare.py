@@ -1,4 +1,4 @@
-"""Comparing a Spark result with reference rows, value by value."""
+"""Comparing a Spark result with rows computed by DuckDB, value by value."""
 
 from __future__ import annotations
 

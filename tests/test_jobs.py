@@ -1,4 +1,4 @@
-"""Writing jobs against their reference SQL, plus rerun, replay and restart properties."""
+"""Writing jobs against their SQL equivalent, plus rerun, replay and restart properties."""
 
 from __future__ import annotations
 
@@ -46,7 +46,7 @@ def _fresh_root(work_dir: str, label: str) -> str:
     ("bootstrap_store", jobs.bootstrap_store),
     ("conform_and_store_tables", jobs.conform_and_store_tables),
 ])
-def test_job_matches_reference_sql(spark, work_dir, scale, name, job):
+def test_job_matches_its_sql(spark, work_dir, scale, name, job):
     df = job(spark, tables_dir(scale), store_root=_fresh_root(work_dir, name))
     connection = duck_for(scale)
     try:
@@ -144,7 +144,7 @@ def test_stream_restart_resumes_without_double_counting(spark, work_dir, con):
 
 
 @pytest.mark.parametrize("scale", [SCALE, "odd"])
-def test_stream_kpi_refresh_matches_reference_sql(spark, work_dir, scale):
+def test_stream_kpi_refresh_matches_its_sql(spark, work_dir, scale):
     kpis = jobs.stream_kpi_refresh(spark, tables_dir(scale), store_root=_fresh_root(work_dir, "stream-kpi"))
     connection = duck_for(scale)
     try:
@@ -154,7 +154,7 @@ def test_stream_kpi_refresh_matches_reference_sql(spark, work_dir, scale):
 
 
 @pytest.mark.parametrize("scale", [SCALE, "odd"])
-def test_constraint_audit_matches_reference_sql(spark, scale):
+def test_constraint_audit_matches_its_sql(spark, scale):
     df = jobs.constraint_audit_job(spark, tables_dir(scale))
     connection = duck_for(scale)
     try:
@@ -164,7 +164,7 @@ def test_constraint_audit_matches_reference_sql(spark, scale):
 
 
 @pytest.mark.parametrize("scale", [SCALE, "odd"])
-def test_payload_ingest_matches_reference_sql(spark, work_dir, scale):
+def test_payload_ingest_matches_its_sql(spark, work_dir, scale):
     df = jobs.ingest_api_payloads_job(spark, tables_dir(scale), store_root=_fresh_root(work_dir, "payloads"))
     connection = duck_for(scale)
     try:
@@ -174,7 +174,7 @@ def test_payload_ingest_matches_reference_sql(spark, work_dir, scale):
 
 
 @pytest.mark.parametrize("scale", [SCALE, "odd"])
-def test_payload_quality_matches_reference_sql(spark, scale):
+def test_payload_quality_matches_its_sql(spark, scale):
     from tillroll.plans import reads
     connection = duck_for(scale)
     try:

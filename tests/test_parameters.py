@@ -1,4 +1,4 @@
-"""Queries with non-default parameters, checked against their reference SQL adapted to them."""
+"""Queries with non-default parameters, checked against their SQL equivalents, adapted to them."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
--- category_kpis: reference SQL (DuckDB) over the landed tables.
+-- category_kpis: the same result in plain SQL (DuckDB) over the landed tables; the tests compare the query with it.
 WITH k AS (
   SELECT CAST(date_trunc('month', d.metric_date) AS DATE) AS period_start, c.name AS dimension_value,
          SUM(d.total_revenue) AS rev

@@ -1,4 +1,4 @@
--- category_margin_bands: reference SQL (DuckDB) over the landed tables.
+-- category_margin_bands: the same result in plain SQL (DuckDB) over the landed tables; the tests compare the query with it.
 WITH per AS (
   SELECT product_id, SUM(total_revenue) AS rev, SUM(total_units_sold) AS units, SUM(total_orders) AS orders,
          SUM(gross_profit) AS gp, SUM(profit_margin) AS msum, COUNT(profit_margin) AS mn

@@ -1,4 +1,4 @@
--- category_share: reference SQL (DuckDB) over the landed tables.
+-- category_share: the same result in plain SQL (DuckDB) over the landed tables; the tests compare the query with it.
 WITH g AS (
   SELECT c.name AS category, CAST(SUM(d.total_revenue) AS DECIMAL(18,2)) AS revenue
   FROM daily_product_metrics d JOIN products p ON d.product_id = p.id JOIN categories c ON p.category_id = c.id

@@ -1,4 +1,4 @@
--- channel_mix_by_region: reference SQL (DuckDB) over the landed tables.
+-- channel_mix_by_region: the same result in plain SQL (DuckDB) over the landed tables; the tests compare the query with it.
 WITH g AS (
   SELECT s.region_id, r.name AS region_name, s.channel, CAST(SUM(s.total_amount) AS DECIMAL(18,2)) AS revenue
   FROM sales_transactions s JOIN regions r ON s.region_id = r.id GROUP BY 1, 2, 3

@@ -1,4 +1,4 @@
--- channel_share: reference SQL (DuckDB) over the landed tables.
+-- channel_share: the same result in plain SQL (DuckDB) over the landed tables; the tests compare the query with it.
 WITH d AS (
   SELECT channel, CAST(SUM(total_amount) AS DECIMAL(18,2)) AS revenue FROM sales_transactions GROUP BY channel
 ), t AS (SELECT SUM(revenue) AS total FROM d)

@@ -1,4 +1,4 @@
--- clean_sales: reference SQL (DuckDB) over the landed tables.
+-- clean_sales: the same result in plain SQL (DuckDB) over the landed tables; the tests compare the query with it.
 WITH ext AS (
   SELECT s.id, s.transaction_id, s.product_id, s.region_id, s.quantity, s.unit_price,
          s.discount_pct, s.total_amount, s.transaction_date, s.channel, s.customer_segment,

@@ -1,4 +1,4 @@
--- daily_metrics_raw: reference SQL (DuckDB) over the landed tables.
+-- daily_metrics_raw: the same result in plain SQL (DuckDB) over the landed tables; the tests compare the query with it.
 WITH lines AS (
   SELECT s.*, p.cost FROM sales_transactions s JOIN products p ON s.product_id = p.id
 ), g AS (

@@ -1,4 +1,4 @@
--- discount_impact: reference SQL (DuckDB) over the landed tables.
+-- discount_impact: the same result in plain SQL (DuckDB) over the landed tables; the tests compare the query with it.
 WITH g AS (
   SELECT CASE WHEN discount_pct <= 0 THEN '0%' WHEN discount_pct <= 5 THEN '1-5%' WHEN discount_pct <= 10 THEN '5-10%'
             WHEN discount_pct <= 15 THEN '10-15%' WHEN discount_pct <= 20 THEN '15-20%' ELSE '20%+' END AS discount_bin, SUM(total_amount) AS s, COUNT(total_amount) AS n, COUNT(*) AS c

@@ -1,4 +1,4 @@
--- get_product: reference SQL (DuckDB) over the landed tables.
+-- get_product: the same result in plain SQL (DuckDB) over the landed tables; the tests compare the query with it.
 SELECT p.id, p.sku, p.name, p.category_id, p.price, p.cost, p.stock_quantity, p.is_active, p.launch_date,
        p.description,
        CASE WHEN c.id IS NULL THEN NULL ELSE {'id': c.id, 'name': c.name, 'description': c.description} END AS category

@@ -1,4 +1,4 @@
--- kpi_changes: reference SQL (DuckDB) over the landed tables.
+-- kpi_changes: the same result in plain SQL (DuckDB) over the landed tables; the tests compare the query with it.
 SELECT cur.kpi_name, cur.kpi_value, cur.kpi_unit, cur.period_type, cur.period_start, cur.period_end,
        cur.dimension_type, cur.dimension_value,
        CAST(CASE WHEN prev.id IS NOT NULL THEN prev.kpi_value ELSE cur.previous_value END AS DECIMAL(24,4)) AS previous_value,

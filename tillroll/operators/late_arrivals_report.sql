@@ -1,4 +1,4 @@
--- late_arrivals_report: reference SQL (DuckDB) over the landed tables.
+-- late_arrivals_report: the same result in plain SQL (DuckDB) over the landed tables; the tests compare the query with it.
 WITH l AS (
   SELECT transaction_date, total_amount, created_at,
          CASE WHEN date_trunc('hour', created_at) = created_at THEN created_at

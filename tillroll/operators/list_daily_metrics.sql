@@ -1,4 +1,4 @@
--- list_daily_metrics: reference SQL (DuckDB) over the landed tables.
+-- list_daily_metrics: the same result in plain SQL (DuckDB) over the landed tables; the tests compare the query with it.
 SELECT product_id, region_id, metric_date, total_revenue, total_units_sold, total_orders,
        avg_order_value, avg_discount_pct, gross_profit, profit_margin
 FROM daily_product_metrics

@@ -1,4 +1,4 @@
--- list_products: reference SQL (DuckDB) over the landed tables.
+-- list_products: the same result in plain SQL (DuckDB) over the landed tables; the tests compare the query with it.
 WITH m AS (
   SELECT p.id, p.sku, p.name, p.category_id, p.price, p.cost, p.stock_quantity, p.is_active, p.launch_date,
          p.description, {'id': c.id, 'name': c.name, 'description': c.description} AS category

@@ -1,4 +1,4 @@
--- list_sales: reference SQL (DuckDB) over the landed tables.
+-- list_sales: the same result in plain SQL (DuckDB) over the landed tables; the tests compare the query with it.
 WITH m AS (
   SELECT id, transaction_id, product_id, region_id, quantity, unit_price, discount_pct, total_amount,
          transaction_date, channel, customer_segment, created_at

@@ -1,4 +1,4 @@
--- measure_ratios: reference SQL (DuckDB) over the landed tables.
+-- measure_ratios: the same result in plain SQL (DuckDB) over the landed tables; the tests compare the query with it.
 WITH g AS (
   SELECT region_id, CAST(date_trunc('month', metric_date) AS DATE) AS month,
          SUM(total_revenue) AS rev, SUM(gross_profit) AS gp, SUM(total_orders) AS orders, SUM(total_units_sold) AS units,

@@ -1,4 +1,4 @@
--- monthly_kpis: reference SQL (DuckDB) over the landed tables.
+-- monthly_kpis: the same result in plain SQL (DuckDB) over the landed tables; the tests compare the query with it.
 WITH m AS (
   SELECT CAST(date_trunc('month', metric_date) AS DATE) AS period_start,
          COALESCE(SUM(total_revenue), 0) AS rev, COALESCE(SUM(total_units_sold), 0) AS units,

@@ -1,4 +1,4 @@
--- monthly_kpis_bootstrap: reference SQL (DuckDB) over the landed tables.
+-- monthly_kpis_bootstrap: the same result in plain SQL (DuckDB) over the landed tables; the tests compare the query with it.
 WITH m AS (
   SELECT CAST(date_trunc('month', metric_date) AS DATE) AS period_start,
          SUM(total_revenue) AS rev, SUM(total_units_sold) AS units, SUM(gross_profit) AS gp,

@@ -1,4 +1,4 @@
--- monthly_trends: reference SQL (DuckDB) over the landed tables.
+-- monthly_trends: the same result in plain SQL (DuckDB) over the landed tables; the tests compare the query with it.
 WITH m AS (
   SELECT CAST(date_trunc('month', metric_date) AS DATE) AS month, SUM(total_revenue) AS rev,
          SUM(total_units_sold) AS units, SUM(total_orders) AS orders, SUM(avg_order_value) AS aov,

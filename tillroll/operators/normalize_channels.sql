@@ -1,4 +1,4 @@
--- normalize_channels: reference SQL (DuckDB) over the landed tables.
+-- normalize_channels: the same result in plain SQL (DuckDB) over the landed tables; the tests compare the query with it.
 SELECT channel,
        CASE WHEN lower(channel) IN ('online', 'retail', 'wholesale', 'marketplace')
             THEN upper(substr(lower(channel), 1, 1)) || substr(lower(channel), 2) ELSE 'Other' END AS canonical_channel,

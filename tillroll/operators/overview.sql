@@ -1,4 +1,4 @@
--- overview: reference SQL (DuckDB) over the landed tables.
+-- overview: the same result in plain SQL (DuckDB) over the landed tables; the tests compare the query with it.
 WITH t AS (
   SELECT COALESCE(SUM(total_revenue), 0) AS rev, COALESCE(SUM(total_orders), 0) AS orders,
          COALESCE(SUM(total_units_sold), 0) AS units, SUM(avg_order_value) AS aov, COUNT(avg_order_value) AS aov_n,

@@ -1,4 +1,4 @@
--- product_revenue_rank: reference SQL (DuckDB) over the landed tables.
+-- product_revenue_rank: the same result in plain SQL (DuckDB) over the landed tables; the tests compare the query with it.
 WITH per AS (SELECT product_id, SUM(total_revenue) AS rev FROM daily_product_metrics GROUP BY 1),
 names AS (
   SELECT p.name AS product_name, CAST(COALESCE(SUM(per.rev), 0) AS DECIMAL(18,2)) AS revenue

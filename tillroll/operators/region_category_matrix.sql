@@ -1,4 +1,4 @@
--- region_category_matrix: reference SQL (DuckDB) over the landed tables.
+-- region_category_matrix: the same result in plain SQL (DuckDB) over the landed tables; the tests compare the query with it.
 WITH g AS (
   SELECT d.region_id, r.name AS region_name, c.name AS category,
          CAST(SUM(d.total_revenue) AS DECIMAL(18,2)) AS revenue, CAST(SUM(d.gross_profit) AS DECIMAL(18,2)) AS gross_profit

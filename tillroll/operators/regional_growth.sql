@@ -1,4 +1,4 @@
--- regional_growth: reference SQL (DuckDB) over the landed tables.
+-- regional_growth: the same result in plain SQL (DuckDB) over the landed tables; the tests compare the query with it.
 WITH monthly AS (
   SELECT d.region_id, CAST(date_trunc('month', d.metric_date) AS DATE) AS month, SUM(d.total_revenue) AS revenue
   FROM daily_product_metrics d WHERE d.region_id IN (SELECT id FROM regions) GROUP BY 1, 2

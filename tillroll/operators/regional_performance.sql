@@ -1,4 +1,4 @@
--- regional_performance: reference SQL (DuckDB) over the landed tables.
+-- regional_performance: the same result in plain SQL (DuckDB) over the landed tables; the tests compare the query with it.
 WITH rper AS (
   SELECT region_id, SUM(total_revenue) AS rev, SUM(total_units_sold) AS units, SUM(total_orders) AS orders,
          SUM(gross_profit) AS gp

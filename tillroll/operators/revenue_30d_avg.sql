@@ -1,4 +1,4 @@
--- revenue_30d_avg: reference SQL (DuckDB) over the landed tables.
+-- revenue_30d_avg: the same result in plain SQL (DuckDB) over the landed tables; the tests compare the query with it.
 WITH bounds AS (SELECT MIN(metric_date) AS lo, MAX(metric_date) AS hi FROM daily_product_metrics),
 days AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS date FROM bounds),
 per_day AS (SELECT metric_date AS date, SUM(total_revenue) AS revenue FROM daily_product_metrics GROUP BY 1),

@@ -1,4 +1,4 @@
--- revenue_last_year: reference SQL (DuckDB) over the landed tables.
+-- revenue_last_year: the same result in plain SQL (DuckDB) over the landed tables; the tests compare the query with it.
 WITH mbounds AS (SELECT MIN(date_trunc('month', metric_date)) AS lo, MAX(date_trunc('month', metric_date)) AS hi FROM daily_product_metrics),
 months AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 MONTH)) AS DATE) AS month FROM mbounds),
 per_month AS (SELECT CAST(date_trunc('month', metric_date) AS DATE) AS month, SUM(total_revenue) AS revenue FROM daily_product_metrics GROUP BY 1),

@@ -1,4 +1,4 @@
--- revenue_trends: reference SQL (DuckDB) over the landed tables.
+-- revenue_trends: the same result in plain SQL (DuckDB) over the landed tables; the tests compare the query with it.
 WITH g AS (
   SELECT CAST(date_trunc('week', metric_date) AS DATE) AS period, COALESCE(SUM(total_revenue), 0) AS rev,
          COALESCE(SUM(total_units_sold), 0) AS units, COALESCE(SUM(total_orders), 0) AS orders,

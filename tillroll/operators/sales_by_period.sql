@@ -1,4 +1,4 @@
--- sales_by_period: reference SQL (DuckDB) over the landed tables.
+-- sales_by_period: the same result in plain SQL (DuckDB) over the landed tables; the tests compare the query with it.
 WITH g AS (
   SELECT CAST(date_trunc('month', transaction_date) AS DATE) AS period, SUM(total_amount) AS rev,
          SUM(quantity) AS units, COUNT(*) AS orders, COUNT(total_amount) AS n

@@ -1,4 +1,4 @@
--- segment_mix: reference SQL (DuckDB) over the landed tables.
+-- segment_mix: the same result in plain SQL (DuckDB) over the landed tables; the tests compare the query with it.
 WITH per AS (
   SELECT customer_segment, CAST(SUM(total_amount) AS DECIMAL(18,2)) AS revenue, CAST(COUNT(*) AS BIGINT) AS line_count
   FROM sales_transactions GROUP BY customer_segment

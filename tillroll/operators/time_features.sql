@@ -1,4 +1,4 @@
--- time_features: reference SQL (DuckDB) over the landed tables.
+-- time_features: the same result in plain SQL (DuckDB) over the landed tables; the tests compare the query with it.
 SELECT id, transaction_date, CAST(transaction_date AS DATE) AS date,
        CAST(year(transaction_date) AS INTEGER) AS year, CAST(month(transaction_date) AS INTEGER) AS month,
        CAST(weekofyear(transaction_date) AS INTEGER) AS week,

@@ -1,8 +1,8 @@
-"""Counting violations of the store's declared keys, not-null, reference and length rules.
+"""Counting violations of the store's declared keys, not-null, foreign-key and length rules.
 
 A database rejects such rows at write time; landed files cannot, so the audit
 reports them instead. Each table is checked in one aggregate pass for row-level
-rules, one grouped count per key rule, and one anti-join per reference.
+rules, one grouped count per key rule, and one anti-join per foreign key.
 """
 
 from __future__ import annotations

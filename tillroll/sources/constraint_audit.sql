@@ -1,4 +1,4 @@
--- constraint_audit: reference SQL (DuckDB) over the landed tables.
+-- constraint_audit: the same result in plain SQL (DuckDB) over the landed tables; the tests compare the query with it.
 SELECT 'categories' AS table_name, 'primary_key(id)' AS rule,
        CAST((SELECT COUNT(*) FROM categories WHERE id IS NULL)
           + COALESCE((SELECT SUM(n) FROM (SELECT COUNT(*) AS n FROM categories WHERE id IS NOT NULL GROUP BY id) WHERE n > 1), 0) AS BIGINT) AS violations

@@ -1,4 +1,4 @@
--- ingest_api_payloads: reference SQL (DuckDB) over the landed tables.
+-- ingest_api_payloads: the same result in plain SQL (DuckDB) over the landed tables; the tests compare the query with it.
 WITH ok AS (
   SELECT payload_id, CAST(body AS JSON) AS body
   FROM api_payloads

@@ -1,4 +1,4 @@
--- payload_quality_report: reference SQL (DuckDB) over the landed tables.
+-- payload_quality_report: the same result in plain SQL (DuckDB) over the landed tables; the tests compare the query with it.
 WITH p AS (
   SELECT endpoint, body, COALESCE(http_status BETWEEN 200 AND 299, false) AS ok,
          body IS NOT NULL AND json_valid(body) AS valid
