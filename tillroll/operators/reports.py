@@ -17,7 +17,6 @@ from tillroll.functions.labels import (
 )
 from tillroll.operators.dimensions import categorised_products, small_dimension
 from tillroll.operators.endpoints import (
-    SORT_KEYS,
     category_performance,
     channel_distribution,
     discount_impact,
@@ -31,7 +30,8 @@ from tillroll.operators.endpoints import (
 from tillroll.operators.ranking import position_desc
 from tillroll.operators.views import product_performance
 
-MARGIN_BANDS = (("green", "50"), ("orange", "30"))  # band, rounded margin strictly above
+# Margin colour bands: the band, and the rounded margin (percent) it must be strictly above.
+MARGIN_BANDS = (("green", "50"), ("orange", "30"))
 
 
 def category_margin_bands(daily: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
@@ -267,15 +267,6 @@ def stack_panels(panels: dict[str, tuple[DataFrame, list]]) -> DataFrame:
     return out
 
 
-__all__ = [
-    "SORT_KEYS", "category_margin_bands", "product_scorecard", "overview_scorecard",
-    "product_comparison", "channel_share", "discount_ladder", "drilldown_options",
-    "price_vs_volume", "regional_growth", "channel_mix_by_region", "late_arrivals_report",
-    "overview_dashboard", "product_detail_view", "stack_panels", "growth_pct", "segment_mix",
-    "region_category_matrix",
-]
-
-
 def segment_mix(sales: DataFrame) -> DataFrame:
     """Revenue, line count and share of raw revenue per raw customer segment (NULL a group).
 
