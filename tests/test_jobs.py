@@ -139,8 +139,13 @@ def test_stream_restart_resumes_without_double_counting(spark, work_dir, con):
     for path in files[2:]:
         os.link(path, os.path.join(landing, os.path.basename(path)))
     stream = run()
-    # Replaying the last batch rewrites its own folders and leaves the result unchanged.
     assert_same_rows(stream.daily(), con, _sql("tillroll.streaming", "stream_daily_metrics"))
+    # Each batch published the rows it changed; the last batch's rows are current values.
+    last = stream.changes(3)
+    assert last.count() > 0
+    current = stream.daily().join(last.select("product_id", "region_id", "metric_date"),
+                                  ["product_id", "region_id", "metric_date"], "left_semi")
+    assert sorted(spark_rows(current), key=str) == sorted(spark_rows(last), key=str)
 
 
 @pytest.mark.parametrize("scale", [SCALE, "odd"])

@@ -13,8 +13,8 @@ Pipeline per micro-batch:
    winner's contribution is emitted with sign -1 and the new one's with +1.
 4. The signed contributions are summed per product, region and day into a delta
    log, written under the batch id so that a replayed batch overwrites itself. The
-   current daily rows of the keys the batch touched are summed from the log and
-   handed to an optional callback (the KPI refresh uses it).
+   current daily rows of the keys the batch touched are summed from the log, written
+   as the batch's changes, and handed to an optional callback (the KPI refresh).
 
 The daily rollup is the sum of the log; sums of integers make every ratio exact.
 """
@@ -31,7 +31,7 @@ from tillroll.functions.decimals import MONEY, PERCENT, dec, mean_of, percent_of
 from tillroll.operators.cleaning import clamped_discount, expected_total, needs_repair
 from tillroll.operators.dimensions import categorised_products, product_side, small_dimension
 from tillroll.operators.rollups import DAILY_COLUMNS
-from tillroll.sources.schemas import SALES_TRANSACTIONS
+from tillroll.sources.schemas import DAILY_STORE, SALES_TRANSACTIONS
 
 _MEASURES = ("revenue_cents", "units", "discount_hundredths", "profit_cents")
 _LATENESS_UNITS = {"day": 86_400, "days": 86_400, "hour": 3_600, "hours": 3_600,
@@ -169,6 +169,7 @@ class DailyStream:
         self.root = root.rstrip("/")
         self.retention_us = _lateness_seconds(retention) * 1_000_000 if retention else None
         self.log_path = f"{self.root}/daily_log"
+        self.changes_path = f"{self.root}/daily_changes"
         self.winners_path = f"{self.root}/winners"
         self.checkpoint = f"{self.root}/checkpoint"
 
@@ -207,17 +208,23 @@ class DailyStream:
         # A replayed batch rewrites its own folder, so the log never counts it twice.
         deltas.write.mode("overwrite").partitionBy("month").parquet(f"{self.log_path}/batch={batch_id}")
         batch.unpersist()
-        if on_change is None:
-            return
         written = self.spark.read.schema(f"{self._LOG_SCHEMA}, month date").parquet(
             f"{self.log_path}/batch={batch_id}")
         months = [r["month"] for r in written.select("month").distinct().collect()]
         if not months:
             return
+        # The current rows of every key this batch touched, written under the batch id.
         keys = written.select("product_id", "region_id", "metric_day")
         current = _sum_log(self._log().where(F.col("month").isin(months)).join(
             keys, ["product_id", "region_id", "metric_day"], "left_semi"))
-        on_change(daily_from_sums(current).select(*DAILY_COLUMNS), batch_id)
+        changed_path = f"{self.changes_path}/batch={batch_id}"
+        daily_from_sums(current).select(*DAILY_COLUMNS).write.mode("overwrite").parquet(changed_path)
+        if on_change is not None:
+            on_change(self.spark.read.schema(DAILY_STORE).parquet(changed_path), batch_id)
+
+    def changes(self, batch_id: int) -> DataFrame:
+        """The daily rows a batch changed, with their values after that batch."""
+        return self.spark.read.schema(DAILY_STORE).parquet(f"{self.changes_path}/batch={batch_id}")
 
     def start(self, contributions: DataFrame,
               on_change: Callable[[DataFrame, int], None] | None = None,
