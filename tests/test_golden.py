@@ -14,6 +14,7 @@ from tillroll.plans import reads
 from tillroll.sources import schemas
 from tillroll.sources.tables import Tables
 
+from conftest import tables_dir as tables_dir_for
 from fixture_tables import write_fixture
 
 
@@ -181,3 +182,15 @@ def test_daily_year_ago_maps_leap_day(spark):
     assert got[dt.date(2025, 2, 28)] == (D("30.00"), D("10.00"), D("200.0000"))
     assert got[dt.date(2025, 3, 1)] == (D("40.00"), None, None)
     assert got[dt.date(2024, 2, 29)][1] is None
+
+
+def test_display_names_per_category_equal_per_line(spark):
+    from tillroll.sources.tables import Tables as T
+    t = T(spark, tables_dir_for("sf0.01"))
+    lines = extract.extract_sales(t.sales, t.products, t.categories, t.regions)
+    per_line = cleaning.transform_sales(lines)
+    per_category = cleaning.transform_sales(lines, t.categories)
+    key = ["id", "transaction_id"]
+    a = sorted(map(tuple, per_line.select(*key, "category_name", "channel").collect()), key=str)
+    b = sorted(map(tuple, per_category.select(*key, "category_name", "channel").collect()), key=str)
+    assert a == b

@@ -13,6 +13,7 @@ from pyspark.sql.types import DecimalType, IntegerType
 
 from tillroll.functions.decimals import MONEY, PERCENT, dec, percent_of
 from tillroll.functions.text import canonical_channel, display_name
+from tillroll.operators.dimensions import small_dimension
 from tillroll.operators.extract import EXTRACT_COLUMNS
 
 RECONCILE_TOLERANCE = "0.01"
@@ -177,22 +178,35 @@ def transaction_profit(lines: DataFrame) -> DataFrame:
     )
 
 
-def normalize_names(lines: DataFrame) -> DataFrame:
-    """Display form of the category name and canonical form of the channel."""
-    return lines.withColumns({
-        "category_name": display_name(F.col("category_name")),
-        "channel": canonical_channel(F.col("channel")),
-    })
+def normalize_names(lines: DataFrame, categories: DataFrame | None = None) -> DataFrame:
+    """Display form of the category name and canonical form of the channel.
+
+    With ``categories``, each display name is computed once per category and joined
+    on ``category_id`` (the line's category name is that category's stored name),
+    instead of running the text rules on every line.
+    """
+    lines = lines.withColumn("channel", canonical_channel(F.col("channel")))
+    if categories is None:
+        return lines.withColumn("category_name", display_name(F.col("category_name")))
+    names = categories.select(F.col("id").alias("category_id"),
+                              display_name(F.col("name")).alias("_display_name"))
+    columns = [F.col("_display_name").alias("category_name") if c == "category_name" else F.col(c)
+               for c in lines.columns]
+    return lines.join(small_dimension(names), "category_id", "inner").select(*columns)
 
 
 TRANSFORM_COLUMNS = EXTRACT_COLUMNS + TIME_FEATURES + PROFIT_COLUMNS
 
 
-def transform_sales(lines: DataFrame) -> DataFrame:
-    """Clean, normalise names, add time features and profit: 27 columns out."""
+def transform_sales(lines: DataFrame, categories: DataFrame | None = None) -> DataFrame:
+    """Clean, normalise names, add time features and profit: 27 columns out.
+
+    Pass the ``categories`` the lines were joined to, so display names are computed
+    per category rather than per line.
+    """
     return (
         lines.transform(clean_sales)
-        .transform(normalize_names)
+        .transform(normalize_names, categories)
         .transform(time_features)
         .transform(transaction_profit)
         .select(*TRANSFORM_COLUMNS)

@@ -74,7 +74,8 @@ def transaction_profit(spark, tables_dir) -> DataFrame:
 
 
 def transform_sales(spark, tables_dir) -> DataFrame:
-    return cleaning.transform_sales(_lines(_t(spark, tables_dir)))
+    t = _t(spark, tables_dir)
+    return cleaning.transform_sales(_lines(t), t.categories)
 
 
 # Rollups and KPIs ----------------------------------------------------------------
