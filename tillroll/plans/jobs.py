@@ -12,13 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import transform_sales
 from tillroll.operators.extract import extract_sales, sales_in_range
-from tillroll.operators.rollups import (
-    category_kpis,
-    daily_metrics,
-    monthly_kpis,
-    upsert_daily_metrics,
-    upsert_kpis,
-)
+from tillroll.operators.rollups import category_kpis, daily_metrics, monthly_kpis, upsert_kpis
 from tillroll.plans import refresh
 from tillroll.session import new_run_dir
 from tillroll.sources.audit import AUDITED, constraint_audit
@@ -73,10 +67,7 @@ def upsert_daily_metrics_job(spark: SparkSession, tables_dir: str, store_root: s
     lines = extract_sales(sales_in_range(t.sales, since), t.products, t.categories, t.regions)
     updates, path = store.stage(store.with_month(refresh.DAILY, daily_metrics(transform_sales(lines))),
                                 "daily_updates")
-    months = [r["month"] for r in updates.select("month").distinct().collect()]
-    if months:
-        merged = upsert_daily_metrics(store.read(refresh.DAILY, months), updates.drop("month"))
-        store.replace_months(refresh.DAILY, merged)
+    refresh.merge_daily_updates(store, updates)
     store.remove_staging(path)
     return store.read(refresh.DAILY)
 

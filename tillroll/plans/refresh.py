@@ -103,14 +103,11 @@ def apply_daily_updates(store: Store, staged: DataFrame, products: DataFrame,
     recomputed. Applying the same updates again leaves both tables unchanged.
     ``per_month`` (row counts by month) saves a pass when the caller has it.
     """
-    if per_month is None:
-        per_month = {r["month"]: r["count"] for r in staged.groupBy("month").count().collect()}
+    per_month = merge_daily_updates(store, staged, per_month)
     if not per_month:
         return RefreshReport(0, 0, 0, 0)
     months = sorted(per_month)
     fresh = staged.drop("month")
-    merged = upsert_daily_metrics(store.read(DAILY, months), fresh)
-    store.replace_months(DAILY, merged)
 
     basis = store.read(DAILY, months) if kpis_from_merged else fresh
     kpi_updates = monthly_kpis(basis).unionByName(category_kpis(basis, products, categories))
@@ -118,6 +115,20 @@ def apply_daily_updates(store: Store, staged: DataFrame, products: DataFrame,
     return RefreshReport(0, int(sum(per_month.values())), n_kpis, changes, tuple(months))
 
 
+def merge_daily_updates(store: Store, staged: DataFrame, per_month: dict | None = None) -> dict:
+    """Merge staged daily rows (with their ``month``) into the stored daily table.
+
+    Only the months present in the updates are read, merged and rewritten; returns the
+    update row count per month (empty when there were no updates).
+    """
+    if per_month is None:
+        per_month = {r["month"]: r["count"] for r in staged.groupBy("month").count().collect()}
+    if per_month:
+        merged = upsert_daily_metrics(store.read(DAILY, sorted(per_month)), staged.drop("month"))
+        store.replace_months(DAILY, merged)
+    return per_month
+
+
 def refresh_full(store: Store, sales: DataFrame, products: DataFrame, categories: DataFrame,
                  regions: DataFrame) -> RefreshReport:
     """Clean and roll up all sales, merge into the daily table, refresh KPIs and changes.
