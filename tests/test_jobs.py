@@ -206,3 +206,13 @@ def test_refresh_report_counts(spark, work_dir, con):
     stored = Store(spark, root).read(refresh.KPIS)
     assert row.changes_updated == stored.where("previous_value IS NOT NULL").count()
     assert row.months_touched == updates.select(F.trunc("metric_date", "month")).distinct().count()
+
+
+@pytest.mark.parametrize("scale", [SCALE, "odd"])
+def test_refresh_report_matches_its_sql(spark, work_dir, scale):
+    df = jobs.refresh_report(spark, tables_dir(scale), store_root=_fresh_root(work_dir, "report-sql"))
+    connection = duck_for(scale)
+    try:
+        assert_same_rows(df, connection, _sql("tillroll.plans", "refresh_report"))
+    finally:
+        connection.close()
