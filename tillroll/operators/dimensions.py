@@ -14,6 +14,7 @@ BROADCAST_ROW_LIMIT = 500_000
 # Outcomes of size checks, per session, keyed by the plan and the files it reads;
 # rewritten tables get new file names, so a stale answer is never reused.
 _checked: dict[tuple, bool] = {}
+_MAX_REMEMBERED = 1024
 
 
 def row_count_within(df: DataFrame, max_rows: int) -> bool:
@@ -26,6 +27,8 @@ def row_count_within(df: DataFrame, max_rows: int) -> bool:
         return _checked[key]
     fits = df.limit(max_rows + 1).count() <= max_rows
     if key is not None:
+        if len(_checked) >= _MAX_REMEMBERED:
+            _checked.clear()
         _checked[key] = fits
     return fits
 
