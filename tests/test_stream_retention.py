@@ -1,0 +1,50 @@
+"""The stream's dedup keeps winners for good unless a retention window is given."""
+
+from __future__ import annotations
+
+import datetime as dt
+import os
+import tempfile
+import time
+from decimal import Decimal as D
+
+import pyarrow.parquet as pq
+
+from tillroll.sources import schemas
+from tillroll.sources.tables import Tables
+from tillroll.streaming.daily_stream import DailyStream, line_contributions, read_sales_stream
+
+from fixture_tables import write_fixture
+
+
+def _line(line_id: int, txn: str, when: dt.datetime):
+    # Made-up sales line of the fixture's product 1 in region 1.
+    return (line_id, txn, 1, 1, 1, D("100.00"), D("0.00"), D("100.00"), when, "online", "consumer", when)
+
+
+def _run(spark, retention, work_dir):
+    tables = write_fixture(spark, tempfile.mkdtemp(prefix="tillroll-retention-"))
+    landing = tempfile.mkdtemp(prefix="tillroll-retention-landing-")
+    t = Tables(spark, tables)
+    first = dt.datetime(2025, 1, 1, 10, 0)
+    batches = [
+        [_line(1, "t-1", first)],
+        [_line(2, "t-2", first + dt.timedelta(days=40))],
+        [_line(1, "t-1", first)],  # an exact copy of line 1, landing 40 days later
+    ]
+    root = f"{work_dir}/tests/retention-{retention}-{time.time_ns()}"
+    for i, rows in enumerate(batches):
+        table = spark.createDataFrame(rows, schemas.SALES_TRANSACTIONS).toArrow()
+        pq.write_table(table, os.path.join(landing, f"batch-{i}.parquet"))
+        lines = read_sales_stream(spark, landing, files_per_batch=1)
+        stream = DailyStream(spark, root, retention)
+        stream.start(line_contributions(lines, t.products, t.categories, t.regions)).awaitTermination()
+    return {r.metric_date: r.total_orders for r in stream.daily().collect()}
+
+
+def test_copies_never_count_twice_by_default(spark, work_dir):
+    assert _run(spark, None, work_dir)[dt.date(2025, 1, 1)] == 1
+
+
+def test_retention_bounds_state(spark, work_dir):
+    assert _run(spark, "30 days", work_dir)[dt.date(2025, 1, 1)] == 2
