@@ -4,8 +4,9 @@ The Jaccard distance is a metric, so a pivot document splits others by their dis
 triangle inequality says which of them can still be close across a border. Unrelated texts are all at
 distance 1 from one another, though, where no pivot tells them apart. Documents are therefore first
 brought together by agreement: the n-gram space is cut into more parts than two similar documents
-can differ in, so they hold exactly the same n-grams in at least one part. Documents
-that agree on a part form a region, and regions are joined with pivots.
+can differ in, so they hold exactly the same n-grams in at least one part. Of the documents
+that agree on a part, the first is the pivot, and all that meet a pivot form its region. Regions
+are then divided by further pivots, with copies of the documents near a border, and joined.
 """
 
 from __future__ import annotations
@@ -200,8 +201,8 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), id_c
     """Group documents connected by links between similar n-gram sets. No link is missed.
 
     Documents with equal sets are one set from the start. Sets that agree on a part of the n-gram
-    space meet in a region; regions with the same members are joined once, and one with more than ``REGION`` sets
-    is dealt out as pairs of blocks to many tasks. Only documents in a region with another have their text read again.
+    space meet in the region of the smallest of them; one with more than ``REGION`` sets is dealt
+    out as pairs of blocks to many tasks. Only documents in a region with another have their text read again.
 
     Returns ``id_col`` (a whole number), ``n_shingles`` (size of the set), ``set_id`` (the smallest id with the same
     set) and ``component_id`` (the smallest id reachable by links, itself included), one row per input row.
@@ -237,19 +238,18 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), id_c
     first = linkable.join(sets, [linkable["_set"] == sets["_set"], linkable["_id"] == sets["set_id"]], "left_semi")
     held = first.dropDuplicates(["_id"]).select("_id", F.explode("_cells").alias("_cell"))
 
-    shared = (held.groupBy("_cell").agg(F.count(F.lit(1)).alias("_n"), F.sum(F.xxhash64("_id").bitwiseAND((1 << 40) - 1)).alias("_who"),
-                                        F.bit_xor(F.xxhash64("_id", F.lit(1))).alias("_mask")).filter("_n > 1"))
-    regions = written(shared.groupBy("_who", "_mask", "_n").agg(F.min("_cell").alias("_cell")).select("_cell", "_n"), "jaccard")
-    near = F.broadcast(slots_of(regions, "_cell"))
-    met = (held.withColumn("_slot", slot_of("_cell")).join(near, "_slot", "left_semi").drop("_slot").join(regions, "_cell"))
-    blocks_of = F.ceil(F.col("_n") / REGION)
+    pivots = written(held.groupBy("_cell").agg(F.min("_id").alias("_pivot"), F.max("_id").alias("_last"))
+                     .filter("_pivot < _last").select("_cell", "_pivot"), "jaccard")
+    near = F.broadcast(slots_of(pivots, "_cell"))
+    met = written(held.withColumn("_slot", slot_of("_cell")).join(near, "_slot", "left_semi").join(pivots, "_cell")
+                  .select("_pivot", "_id").distinct(), "jaccard")
+    sizes = met.groupBy("_pivot").agg(F.ceil(F.count(F.lit(1)) / REGION).alias("_blocks"))
     own = F.pmod(F.xxhash64("_id"), "_blocks")
-    dealt = met.withColumn("_blocks", blocks_of).withColumn("_other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1)))
-    region = F.when(F.col("_blocks") == 1, F.col("_cell")).otherwise(
-        F.xxhash64("_cell", F.least(own, "_other"), F.greatest(own, "_other")))
-    dealt = written(dealt.select(region.alias("_region"), "_id"), "jaccard")
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1))
+    dealt = met.join(sizes, "_pivot").withColumn("_other", other).select(
+        F.xxhash64("_pivot", F.least(own, "_other"), F.greatest(own, "_other")).alias("_region"), "_id")
 
-    texts = rows_with_ids(rows, "_id", dealt, "_id").dropDuplicates(["_id"]).mapInArrow(members, "_id long, _members binary")
+    texts = rows_with_ids(rows, "_id", met, "_id").dropDuplicates(["_id"]).mapInArrow(members, "_id long, _members binary")
     together = dealt.join(texts, "_id").select("_region", "_id", "_members").repartition("_region").sortWithinPartitions("_region")
     links = together.mapInArrow(lambda batches: region_links(batches, similarity), "a long, b long")
     groups = components(links)
