@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.words import Words, blocks, mix
 
-FIT_ROWS = 5000
+FIT_ROWS = 3000
 FIT_BYTES = 32768
 FEATURE_BITS = 20
 PREFIXES = (None, 4, 6)
@@ -24,7 +24,7 @@ def features(words: Words) -> np.ndarray:
     columns = []
     for kind, first in enumerate(PREFIXES):
         hashed = mix(words.hashes(first) + np.uint64(kind))
-        columns.append((hashed >> np.uint64(64 - FEATURE_BITS)).astype(np.int64))
+        columns.append((hashed >> np.uint64(64 - FEATURE_BITS)).astype(np.int32))
     return np.stack(columns)
 
 
@@ -91,12 +91,12 @@ class Chain:
                 break
         return forward, backward
 
-    def marginals(self, words: Words) -> np.ndarray:
-        """The probability that each word lies in a toxic span."""
-        out = np.zeros(len(words.starts))
+    def marginals(self, found: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """The probability that each word lies in a toxic span, from its features and the documents' borders."""
+        out = np.zeros(found.shape[1])
         if len(out):
-            at = Segments(words.rows)
-            odds = np.exp(np.clip(self.weights[features(words)].sum(axis=0) + self.bias, -100, 100))
+            at = Segments(rows)
+            odds = np.exp(np.clip(sum(self.weights[column] for column in found) + self.bias, -100, 100))
             forward, backward = self.ratios(odds, at)
             toxic = forward * backward
             out[at.index[at.inside]] = (toxic / (1 + toxic))[at.inside]
@@ -126,7 +126,7 @@ def label_words(found: np.ndarray, rows: np.ndarray, toxic: np.ndarray) -> np.nd
     size, share = 1 << FEATURE_BITS, toxic.mean()
     marked = np.zeros(found.shape[1], dtype=bool)
     for column in found:
-        pairs = np.unique(column * len(toxic) + document)
+        pairs = np.unique(column.astype(np.int64) * len(toxic) + document)
         feature, owner = pairs // len(toxic), pairs % len(toxic)
         seen = np.bincount(feature, minlength=size).astype(float)
         bad = np.bincount(feature, weights=toxic[owner], minlength=size)
@@ -150,11 +150,14 @@ def fit_chain(texts: list[str], toxic: list[int], steps: int = 50) -> Chain:
         share = (labels.sum() + 0.5) / (len(labels) + 1)
         chain.slope, chain.offset = 0.0, float(np.log(share / (1 - share)))
         return chain
-    block = next(blocks(pa.array(texts, pa.string()), limit=1 << 40))
-    words = block.words()
-    found = features(words)
-    tagged = label_words(found, words.rows, labels)
-    at = Segments(words.rows)
+    held, lengths = [], []
+    for block in blocks(pa.array(texts, pa.string())):
+        words = block.words()
+        held.append(features(words))
+        lengths.append(np.diff(words.rows))
+    found, rows = np.concatenate(held, axis=1), np.append(0, np.cumsum(np.concatenate(lengths)))
+    tagged = label_words(found, rows, labels)
+    at = Segments(rows)
     holds = (tagged[at.index] & at.inside).any(axis=0)
     chosen = np.flatnonzero(holds | (np.arange(len(holds)) % 16 == 0))
     importance = np.where(holds[chosen], 1.0, 16.0)
@@ -162,7 +165,8 @@ def fit_chain(texts: list[str], toxic: list[int], steps: int = 50) -> Chain:
     part.size, part.inside, part.index = at.size[chosen], at.inside[:, chosen], at.index[:, chosen]
     part.first = part.last = np.ones(len(chosen), dtype=bool)
     used, local = np.unique(found[:, part.index[part.inside]], return_inverse=True)
-    local = local.reshape(len(PREFIXES), -1)
+    local = local.reshape(len(PREFIXES), -1).astype(np.int32)
+    del found, at
     truth = tagged[part.index] & part.inside
     importance = np.broadcast_to(importance, part.inside.shape)
     total = (importance * part.inside).sum()
@@ -189,7 +193,8 @@ def fit_chain(texts: list[str], toxic: list[int], steps: int = 50) -> Chain:
     chain.bias, chain.moves = float(values[0]), values[1:5].copy()
     chain.weights[used] = values[5:]
 
-    strength = evidence(chain.marginals(words), words.rows)
+    strength = np.concatenate([evidence(chain.marginals(columns, edges), edges) for columns, edges in
+                               zip(held, (np.append(0, np.cumsum(n)) for n in lengths))])
     smoothed = np.where(labels > 0, 1 - 1 / (labels.sum() + 2), 1 / (len(labels) - labels.sum() + 2))
     slope, offset = 1.0, 0.0
     for _ in range(50):  # Newton steps of a logistic regression on one variable
@@ -237,7 +242,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
             for block in blocks(batch.column("_text")):
                 words = block.words()
                 rows = len(block.offsets) - 1
-                marginals = chain.value.marginals(words)
+                marginals = chain.value.marginals(features(words), words.rows)
                 scores = chain.value.scores(marginals, words.rows)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(scores), pa.array((scores >= 0.5).astype(np.int32)), toxic_spans(words, marginals),
