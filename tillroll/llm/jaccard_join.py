@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import rows_with_ids, slot_of, slots_of, written
+from tillroll.llm.common import rows_with_ids, rows_without_ids, slot_of, slots_of, written
 from tillroll.llm.components import components
 from tillroll.llm.words import Words, blocks, mix
 
@@ -236,8 +236,9 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), id_c
     profiles = written(rows.mapInArrow(profile, "_id long, n_shingles long, _set binary, _cells array<long>"), "jaccard")
     linkable = profiles.filter("_set IS NOT NULL AND _id IS NOT NULL")
     sets = linkable.groupBy("_set").agg(F.min("_id").alias("set_id"))
-    first = linkable.join(sets, [linkable["_set"] == sets["_set"], linkable["_id"] == sets["set_id"]], "left_semi")
-    held = first.dropDuplicates(["_id"]).select("_id", F.explode("_cells").alias("_cell"))
+    later = linkable.select("_id", "_set").join(sets, "_set").filter("_id <> set_id").select("_id")
+    held = (rows_without_ids(linkable.select("_id", "_cells"), "_id", written(later, "jaccard"), "_id")
+            .select("_id", F.explode("_cells").alias("_cell")))
 
     pivots = written(held.groupBy("_cell").agg(F.min("_id").alias("_pivot"), F.max("_id").alias("_last"))
                      .filter("_pivot < _last").select("_cell", "_pivot"), "jaccard")
