@@ -103,3 +103,22 @@ def test_store_knows_written_tables_without_success_markers(spark, work_dir):
         assert store.exists("kpi_summary")
     finally:
         spark.sparkContext._jsc.hadoopConfiguration().set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+
+
+def test_payload_bodies_are_read_strictly(spark):
+    """Made-up bodies: white space before an array, text after the value, and a stray array element."""
+    from tillroll.sources.payloads import ingest_api_payloads
+    bodies = ['\n[{"id":1}]', '{"id":1} xyz', '[{"id":1}] zz', '[{"id":1}, 5]', '{"id":1,"quantity":5.0}', '{"items":[{"id":"7"}]}', "", None]
+    rows = [(i, "/sales", None, 200, body) for i, body in enumerate(bodies)]
+    payloads = spark.createDataFrame(rows, "payload_id long, endpoint string, received_at timestamp, http_status int, body string")
+    found = {(r.payload_id, r.position, r.id, r.quantity) for r in ingest_api_payloads(payloads).collect()}
+    assert found == {(0, 1, 1, None), (3, 1, 1, None), (4, 1, 1, 5), (5, 1, 7, None)}
+
+
+def test_revenue_by_region_keeps_the_null_region(spark):
+    import datetime as dt
+    from decimal import Decimal
+    from tillroll.operators.measures import revenue_mtd
+    daily = spark.createDataFrame([(1, None, dt.date(2026, 1, 1), Decimal("5.00")), (1, 2, dt.date(2026, 1, 1), Decimal("7.00"))],
+                                  "product_id long, region_id long, metric_date date, total_revenue decimal(14,2)")
+    assert {r.region_id: r.revenue for r in revenue_mtd(daily, by=("region_id",)).collect()} == {None: Decimal("5.00"), 2: Decimal("7.00")}

@@ -1,4 +1,4 @@
-"""The stream's dedup keeps winners for good unless a retention window is given."""
+"""The stream gives the same tables however the lines are split into batches."""
 
 from __future__ import annotations
 
@@ -10,7 +10,9 @@ from decimal import Decimal as D
 
 import pyarrow.parquet as pq
 
+from tillroll.plans import jobs
 from tillroll.sources import schemas
+from tillroll.sources.store import Store
 from tillroll.sources.tables import Tables
 from tillroll.streaming.daily_stream import DailyStream, line_contributions, read_sales_stream
 
@@ -22,7 +24,7 @@ def _line(line_id: int, txn: str, when: dt.datetime):
     return (line_id, txn, 1, 1, 1, D("100.00"), D("0.00"), D("100.00"), when, "online", "consumer", when)
 
 
-def _run(spark, retention, work_dir):
+def _run(spark, work_dir):
     tables = write_fixture(spark, tempfile.mkdtemp(prefix="tillroll-retention-"))
     landing = tempfile.mkdtemp(prefix="tillroll-retention-landing-")
     t = Tables(spark, tables)
@@ -32,19 +34,40 @@ def _run(spark, retention, work_dir):
         [_line(2, "t-2", first + dt.timedelta(days=40))],
         [_line(1, "t-1", first)],  # an exact copy of line 1, landing 40 days later
     ]
-    root = f"{work_dir}/tests/retention-{retention}-{time.time_ns()}"
+    root = f"{work_dir}/tests/copies-{time.time_ns()}"
     for i, rows in enumerate(batches):
         table = spark.createDataFrame(rows, schemas.SALES_TRANSACTIONS).toArrow()
         pq.write_table(table, os.path.join(landing, f"batch-{i}.parquet"))
         lines = read_sales_stream(spark, landing, files_per_batch=1)
-        stream = DailyStream(spark, root, retention)
+        stream = DailyStream(spark, root)
         stream.start(line_contributions(lines, t.products, t.categories, t.regions)).awaitTermination()
     return {r.metric_date: r.total_orders for r in stream.daily().collect()}
 
 
-def test_copies_never_count_twice_by_default(spark, work_dir):
-    assert _run(spark, None, work_dir)[dt.date(2025, 1, 1)] == 1
+def test_copies_never_count_twice(spark, work_dir):
+    assert _run(spark, work_dir)[dt.date(2025, 1, 1)] == 1
 
 
-def test_retention_bounds_state(spark, work_dir):
-    assert _run(spark, "30 days", work_dir)[dt.date(2025, 1, 1)] == 2
+def test_tables_do_not_depend_on_the_batches(spark, work_dir):
+    """A retry recorded earlier lands later, under another product: the first line is taken back."""
+    first = dt.datetime(2025, 1, 1, 10, 0)
+    early = _line(2, "t-1", first)
+    lines = [_line(1, "t-1", first + dt.timedelta(minutes=5)), (*early[:2], 2, *early[3:]),
+             _line(3, "t-3", first + dt.timedelta(days=40)), _line(4, "t-4", first + dt.timedelta(days=1))]
+    results = []
+    for files in (1, 4):
+        tables = write_fixture(spark, tempfile.mkdtemp(prefix="tillroll-batches-"))
+        landing = os.path.join(tables, "sales_transactions.parquet")
+        os.rename(landing, f"{tables}/unused.parquet")
+        os.mkdir(landing)
+        store = f"{work_dir}/tests/batches-{files}-{time.time_ns()}"
+        size = len(lines) // files
+        for i in range(files):
+            table = spark.createDataFrame(lines[i * size:(i + 1) * size], schemas.SALES_TRANSACTIONS).toArrow()
+            pq.write_table(table, os.path.join(landing, f"batch-{i}.parquet"))
+            if i % 2:  # every second file starts a new run over the same store
+                jobs.stream_kpi_refresh(spark, tables, store)
+        kpis = jobs.stream_kpi_refresh(spark, tables, store)
+        daily = Store(spark, store).read("daily_product_metrics")
+        results.append([sorted(map(str, df.collect())) for df in (kpis, daily)])
+    assert results[0] == results[1]

@@ -244,8 +244,8 @@ def list_kpis(kpis: DataFrame, kpi_name: str | None = None, period_type: str | N
         if value:
             df = df.where(F.col(col) == F.lit(value))
     order = [F.col("period_start").desc(), F.col("dimension_type").asc_nulls_first(),
-             F.col("dimension_value").asc_nulls_first()]
-    return df.select(*KPI_PAGE_COLUMNS).orderBy(*order).limit(limit)
+             F.col("dimension_value").asc_nulls_first(), F.col("id")]
+    return df.orderBy(*order).limit(limit).select(*KPI_PAGE_COLUMNS)
 
 
 DAILY_PAGE_COLUMNS = (

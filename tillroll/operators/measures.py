@@ -97,6 +97,14 @@ def _groups(daily: DataFrame, by: tuple[str, ...]) -> DataFrame:
     return daily.select(*by).distinct()
 
 
+def _beside(left: DataFrame, right: DataFrame, by: tuple[str, ...], on: str) -> DataFrame:
+    """Left join on ``on`` and the context columns, where a NULL group meets itself."""
+    keys = [*by, on]
+    named = right.withColumnsRenamed({k: f"_right_{k}" for k in keys})
+    match = [F.col(k).eqNullSafe(F.col(f"_right_{k}")) for k in by] + [F.col(on) == F.col(f"_right_{on}")]
+    return left.join(named, match, "left").drop(*[f"_right_{k}" for k in keys])
+
+
 def daily_revenue(daily: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Revenue for every calendar day of the rollup's span and every ``by`` group.
 
@@ -110,7 +118,7 @@ def daily_revenue(daily: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     first = daily.agg(F.min("metric_date")).scalar()
     last = daily.agg(F.max("metric_date")).scalar()
     days = _groups(scoped, by).select(*by, F.explode(F.sequence(first, last)).alias("date"))
-    return days.join(per_day, [*by, "date"], "left")
+    return _beside(days, per_day, by, "date")
 
 
 def monthly_revenue(daily: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
@@ -123,7 +131,7 @@ def monthly_revenue(daily: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     last = daily.agg(F.max(month_start(F.col("metric_date")))).scalar()
     months = _groups(scoped, by).select(
         *by, F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).alias("month"))
-    return months.join(per_month, [*by, "month"], "left")
+    return _beside(months, per_month, by, "month")
 
 
 def _running(daily: DataFrame, period: str, out: str, by: tuple[str, ...]) -> DataFrame:
@@ -173,7 +181,7 @@ def revenue_last_year(daily: DataFrame, by: tuple[str, ...] = (), grain: str = "
     if grain == "daily":
         days = daily_revenue(daily, by)
         earlier = days.select(*by, F.col("date").alias("_earlier"), F.col("revenue").alias("revenue_last_year"))
-        joined = days.withColumn("_earlier", F.add_months("date", -12)).join(earlier, [*by, "_earlier"], "left")
+        joined = _beside(days.withColumn("_earlier", F.add_months("date", -12)), earlier, by, "_earlier")
         return joined.select(*by, "date", "revenue", "revenue_last_year").orderBy(*by, "date")
     raise ValueError(f"grain must be 'monthly' or 'daily', got {grain!r}")
 

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import DecimalType, LongType
 
 from tillroll.functions.decimals import KPI_VALUE, MONEY, PERCENT, dec, mean_of, percent_of
 from tillroll.functions.calendar import month_start
 from tillroll.operators.dimensions import categorised_products, product_side
 from tillroll.sources.schemas import DAILY_STORE, KPI_ROW, KPI_STORE
 
+WIDE_PERCENT = DecimalType(36, 2)
 DAILY_COLUMNS = tuple(f.name for f in DAILY_STORE.fields)
 KPI_COLUMNS = tuple(f.name for f in KPI_ROW.fields)
 KPI_STORE_COLUMNS = tuple(f.name for f in KPI_STORE.fields)
@@ -47,21 +48,20 @@ def daily_metrics_raw(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Bootstrap rollup from raw lines joined to products only, without cleaning.
 
     NULL and unknown regions form their own groups, the discount mean skips NULLs,
-    and the margin is NULL at zero revenue.
+    and the margin is NULL at zero revenue. Lines are summed before the join, so a best
+    seller reaches it as one row per region and day.
     """
     costs = products.select(F.col("id").alias("product_id"), F.col("cost").alias("_cost"))
-    lines = sales.select("product_id", "region_id", "quantity", "total_amount", "discount_pct",
-                         "transaction_date").join(product_side(costs), "product_id", "inner")
-    agg = lines.groupBy("product_id", "region_id",
+    sums = sales.where(F.col("product_id").isNotNull()).groupBy("product_id", "region_id",
                         F.to_date("transaction_date").alias("metric_date")).agg(
         F.sum("total_amount").alias("_revenue"),
         F.sum("quantity").alias("_units"),
         F.count(F.lit(1)).alias("_orders"),
         F.sum("discount_pct").alias("_discount_sum"),
         F.count("discount_pct").alias("_discount_n"),
-        F.sum(F.col("quantity") * F.col("_cost")).alias("_cogs"),
     )
-    profit = (F.col("_revenue") - F.col("_cogs")).cast(MONEY)
+    agg = sums.join(product_side(costs), "product_id", "inner")
+    profit = (F.col("_revenue") - F.col("_units") * F.col("_cost")).cast(MONEY)
     return agg.select(
         "product_id", "region_id", "metric_date",
         F.col("_revenue").cast(MONEY).alias("total_revenue"),
@@ -154,7 +154,7 @@ def kpi_changes(kpis: DataFrame) -> DataFrame:
 
     The match is an equi-join on the series columns and the shifted month; plain
     equality means a NULL dimension never matches. Rows without a match keep their
-    stored previous value and change.
+    stored previous value and change. A change too large for the column is NULL.
     """
     cur = kpis.select(*KPI_STORE_COLUMNS).alias("cur")
     prev = kpis.select(
@@ -175,12 +175,12 @@ def kpi_changes(kpis: DataFrame) -> DataFrame:
     pv = F.col("_prev_value")
     change = F.when(
         pv.isNotNull() & (pv != 0) & F.col("cur.kpi_value").isNotNull(),
-        percent_of(F.col("cur.kpi_value") - pv, pv, 2, PERCENT, part_scale=4, whole_scale=4),
+        percent_of(F.col("cur.kpi_value") - pv, pv, 2, WIDE_PERCENT, part_scale=4, whole_scale=4),
     )
     return joined.select(
         *[F.col(f"cur.{c}") for c in KPI_COLUMNS],
         F.when(matched, pv).otherwise(F.col("cur.previous_value")).cast(KPI_VALUE).alias("previous_value"),
-        F.when(matched, change).otherwise(F.col("cur.change_pct")).cast(PERCENT).alias("change_pct"),
+        F.when(matched, change.try_cast(PERCENT)).otherwise(F.col("cur.change_pct")).alias("change_pct"),
     )
 
 

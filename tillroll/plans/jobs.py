@@ -101,7 +101,7 @@ def ingest_api_payloads_job(spark: SparkSession, tables_dir: str,
 
 
 def stream_daily_metrics(spark: SparkSession, tables_dir: str, store_root: str | None = None,
-                         lateness: str = "3 days", retention: str | None = None) -> DataFrame:
+                         lateness: str = "3 days", files_per_batch: int = 1) -> DataFrame:
     """Stream the sales lines through the daily rollup until all are consumed; return it.
 
     Progress is checkpointed under the store folder, so running again with the same
@@ -109,22 +109,22 @@ def stream_daily_metrics(spark: SparkSession, tables_dir: str, store_root: str |
     """
     t = Tables(spark, tables_dir)
     root = store_root or new_run_dir(spark, "daily-stream")
-    lines = read_sales_stream(spark, f"{tables_dir}/sales_transactions.parquet")
+    lines = read_sales_stream(spark, f"{tables_dir}/sales_transactions.parquet", files_per_batch)
     contributions = line_contributions(lines, t.products, t.categories, t.regions, lateness)
-    stream = DailyStream(spark, root, retention)
+    stream = DailyStream(spark, root)
     stream.start(contributions).awaitTermination()
     return stream.daily()
 
 
 def stream_kpi_refresh(spark: SparkSession, tables_dir: str, store_root: str | None = None,
-                       lateness: str = "3 days", retention: str | None = None) -> DataFrame:
+                       lateness: str = "3 days", files_per_batch: int = 1) -> DataFrame:
     """Stream the sales lines, applying each batch to the stored daily and KPI tables."""
     t = Tables(spark, tables_dir)
     store = _seeded(spark, t, store_root, "kpi-stream")
-    lines = read_sales_stream(spark, f"{tables_dir}/sales_transactions.parquet")
+    lines = read_sales_stream(spark, f"{tables_dir}/sales_transactions.parquet", files_per_batch)
     contributions = line_contributions(lines, t.products, t.categories, t.regions, lateness)
-    stream = DailyStream(spark, f"{store.root}/stream", retention)
-    callback = StreamKpiRefresh(store, t.products, t.categories)
+    stream = DailyStream(spark, f"{store.root}/stream")
+    callback = StreamKpiRefresh(store, stream, t.products, t.categories)
     stream.start(contributions, on_change=callback).awaitTermination()
     return store.read(refresh.KPIS)
 

@@ -143,8 +143,9 @@ def list_sales(spark, tables_dir, product_id=None, region_id=1, channel="online"
                                 customer_segment, date_from, date_to, skip, limit)
 
 
-def sales_by_period(spark, tables_dir, grain="monthly") -> DataFrame:
-    return endpoints.sales_by_period(_t(spark, tables_dir).sales, grain)
+def sales_by_period(spark, tables_dir, grain="monthly", product_id=None, region_id=None,
+                    date_from=None, date_to=None) -> DataFrame:
+    return endpoints.sales_by_period(_t(spark, tables_dir).sales, grain, product_id, region_id, date_from, date_to)
 
 
 def distinct_channels(spark, tables_dir) -> DataFrame:

@@ -32,11 +32,14 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, named by ``spark.checkpoint.dir``.
 
     Jobs that write intermediate or result tables put them under it, so they
-    survive the loss of any executor. When the session names none, a folder under
-    the SQL warehouse (shared storage on a cluster) becomes the checkpoint folder.
+    survive the loss of any executor. When a local session names none, a folder under
+    the SQL warehouse becomes the checkpoint folder; on a cluster that could be each
+    machine's own disk, so there the setting is required.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not configured:
+        if spark.sparkContext.master.split("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         configured = f"{warehouse}/_checkpoints"
         spark.sparkContext.setCheckpointDir(configured)

@@ -41,7 +41,7 @@ MAX_LENGTH = {
                     ("dimension_type", 50), ("dimension_value", 100)),
 }
 UUID_COLUMNS = {"sales_transactions": ("transaction_id",)}
-UUID_PATTERN = "^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
+UUID_PATTERN = "^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\\z"
 
 AUDITED = ("categories", "regions", "products", "sales_transactions", "daily_product_metrics",
            "kpi_summary")

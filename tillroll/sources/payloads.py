@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
 from tillroll.sources.schemas import SALES_TRANSACTIONS
 
@@ -20,21 +20,23 @@ RECORD_FIELDS = (
     "total_amount", "transaction_date", "channel", "customer_segment",
 )
 _TEXT_RECORD = StructType([StructField(f, StringType(), True) for f in RECORD_FIELDS])
-_TEXT_ARRAY = ArrayType(_TEXT_RECORD)
-_ITEMS_OBJECT = StructType([StructField("items", _TEXT_ARRAY, True)])
+_TEXTS = ArrayType(StringType())
+_ITEMS_OBJECT = StructType([StructField("items", _TEXTS, True)])
 _TYPES = {f.name: f.dataType for f in SALES_TRANSACTIONS.fields}
 
 
 def _records(body):
-    keys = F.json_object_keys(body)
-    is_object = keys.isNotNull()
-    has_items = F.array_contains(keys, "items")
-    stripped = F.ltrim(body)
-    return (
-        F.when(is_object & has_items, F.from_json(body, _ITEMS_OBJECT).getField("items"))
-        .when(is_object, F.array(F.from_json(body, _TEXT_RECORD)))
-        .when(stripped.startswith("["), F.from_json(body, _TEXT_ARRAY))
-    )
+    """The records of a body as an array; NULL unless the whole body is one JSON array or object.
+
+    Inside brackets of its own, a body followed by anything else is no longer valid JSON.
+    """
+    whole = F.from_json(F.concat(F.lit("["), body, F.lit("]")), _TEXTS)
+    value = F.when(F.size(whole) == 1, F.get(whole, F.lit(0)))
+    has_items = F.array_contains(F.json_object_keys(value), "items")
+    parts = (F.when(value.startswith("["), F.from_json(value, _TEXTS))
+             .when(value.startswith("{") & has_items, F.from_json(value, _ITEMS_OBJECT).getField("items"))
+             .when(value.startswith("{"), F.array(value)))
+    return F.transform(parts, lambda part: F.when(part.startswith("{"), F.from_json(part, _TEXT_RECORD)))
 
 
 def _typed(field: str):
@@ -42,6 +44,9 @@ def _typed(field: str):
     target = _TYPES[field]
     if isinstance(target, StringType):
         return raw.alias(field)
+    if isinstance(target, (IntegerType, LongType)):
+        number = raw.try_cast("decimal(38,6)")  # 5.0 is the whole number 5
+        return F.coalesce(raw.try_cast(target), F.when(number == F.floor(number), number.try_cast(target))).alias(field)
     return raw.try_cast(target).alias(field)
 
 

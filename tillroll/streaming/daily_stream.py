@@ -14,7 +14,7 @@ Pipeline per micro-batch:
 4. The signed contributions are summed per product, region and day into a delta
    log, written under the batch id so that a replayed batch overwrites itself. The
    current daily rows of the keys the batch touched are summed from the log, written
-   as the batch's changes, and handed to an optional callback (the KPI refresh).
+   as the batch's changes, and the months they lie in go to an optional callback (the KPI refresh).
 
 The daily rollup is the sum of the log; sums of integers make every ratio exact.
 """
@@ -152,10 +152,7 @@ class DailyStream:
     batch replayed after a failure therefore rewrites exactly what it wrote before.
     A transaction's current winner is its earliest recorded version in the log.
 
-    By default winners are kept for good, which makes the dedup exact however late a
-    copy lands. ``retention`` (e.g. ``"30 days"``) instead ignores winners recorded
-    that long before the newest line seen, bounding the state like a watermark; a
-    copy landing later than that would count again.
+    Winners are kept for good, which makes the dedup exact however late a copy lands.
     """
 
     _LOG_SCHEMA = ("product_id long, region_id long, metric_day int, orders long, revenue_cents long, "
@@ -164,10 +161,9 @@ class DailyStream:
                       "region_id long, metric_day int, revenue_cents long, units long, "
                       "discount_hundredths long, profit_cents long")
 
-    def __init__(self, spark: SparkSession, root: str, retention: str | None = None):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.retention_us = _lateness_seconds(retention) * 1_000_000 if retention else None
         self.log_path = f"{self.root}/daily_log"
         self.changes_path = f"{self.root}/daily_changes"
         self.winners_path = f"{self.root}/winners"
@@ -183,21 +179,19 @@ class DailyStream:
             return self.spark.createDataFrame([], self._WINNER_SCHEMA)
         log = self.spark.read.schema(f"{self._WINNER_SCHEMA}, batch long").parquet(self.winners_path)
         log = log.where(F.col("batch") < batch_id)
-        if self.retention_us is not None:
-            newest = log.agg(F.max("created_us")).scalar()
-            log = log.where(F.col(_KEY).isNull() | (F.col("created_us") >= newest - F.lit(self.retention_us)))
         keys = batch.select(_KEY).distinct()
         mine = log.join(keys, log[_KEY].eqNullSafe(keys[_KEY]), "left_semi")
         w = Window.partitionBy(_KEY).orderBy("created_us", "id")
         return (mine.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1)
                 .select(*_WINNER_COLS))
 
-    def daily(self) -> DataFrame:
-        """The current daily rollup: the sum of the log per product, region and day."""
-        return daily_from_sums(_sum_log(self._log())).select(*DAILY_COLUMNS)
+    def daily(self, months: list | None = None) -> DataFrame:
+        """The current daily rollup, of some months or all: the sum of the log per product, region and day."""
+        log = self._log() if months is None else self._log().where(F.col("month").isin(months))
+        return daily_from_sums(_sum_log(log)).select(*DAILY_COLUMNS)
 
     def _apply(self, batch: DataFrame, batch_id: int,
-               on_change: Callable[[DataFrame, int], None] | None) -> None:
+               on_change: Callable[[list, int], None] | None) -> None:
         batch = batch.persist()
         changes, new_winners = first_recorded_changes(batch, self._winners(batch, batch_id))
         new_winners.write.mode("overwrite").parquet(f"{self.winners_path}/batch={batch_id}")
@@ -220,14 +214,14 @@ class DailyStream:
         changed_path = f"{self.changes_path}/batch={batch_id}"
         daily_from_sums(current).select(*DAILY_COLUMNS).write.mode("overwrite").parquet(changed_path)
         if on_change is not None:
-            on_change(self.spark.read.schema(DAILY_STORE).parquet(changed_path), batch_id)
+            on_change(months, batch_id)
 
     def changes(self, batch_id: int) -> DataFrame:
         """The daily rows a batch changed, with their values after that batch."""
         return self.spark.read.schema(DAILY_STORE).parquet(f"{self.changes_path}/batch={batch_id}")
 
     def start(self, contributions: DataFrame,
-              on_change: Callable[[DataFrame, int], None] | None = None,
+              on_change: Callable[[list, int], None] | None = None,
               trigger: dict | None = None):
         """Start the streaming query; ``trigger`` defaults to processing what is available."""
         writer = (contributions.writeStream
