@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import rows_with_ids, rows_without_ids, slot_of, slots_of, written
+from tillroll.llm.common import rows_without_ids, slot_of, slots_of, written
 from tillroll.llm.components import components
 from tillroll.llm.words import Words, blocks, mix
 
@@ -174,27 +174,51 @@ def join_region(sets: list[np.ndarray], similarity: Similarity) -> np.ndarray:
     return group
 
 
-def region_links(rows: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
-    """Links found in each region. Rows (region, id, members) arrive sorted by region."""
-    region, ids, sets = None, [], []
-    found: list[tuple[int, int]] = []
+def outline(members: np.ndarray) -> bytes:
+    """How many n-grams of a set lie in each 256th of their space, 255 at most.
+
+    Two sets differ in at least as many n-grams as their outlines do in total, so outlines
+    can rule a pair out but never lose one.
+    """
+    return np.minimum(np.bincount((members >> np.uint64(56)).astype(np.int64), minlength=256), 255).astype(np.uint8).tobytes()
 
-    def close() -> None:
-        if len(ids) > 1:
-            group = join_region(sets, similarity)
-            found.extend((ids[i], ids[g]) for i, g in enumerate(group) if ids[i] != ids[g])
 
-    for batch in rows:
-        for key, owner, members in zip(*(batch.column(i).to_pylist() for i in range(3))):
+def regions_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[int], list[bytes], list[int]]]:
+    """Rows (region, id, bytes, size), sorted by region, as one tuple of lists per region."""
+    region, held = None, ([], [], [])
+    for batch in batches:
+        for key, *row in zip(*(column.to_pylist() for column in batch.columns)):
             if key != region:
-                close()
-                region, ids, sets = key, [], []
-            ids.append(owner)
-            sets.append(np.frombuffer(members, dtype=np.uint64))
-        yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.int64()) for i in range(2)], names=["a", "b"])
-        found.clear()
-    close()
-    yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.int64()) for i in range(2)], names=["a", "b"])
+                if len(held[0]) > 1:
+                    yield region, *held
+                region, held = key, ([], [], [])
+            for values, value in zip(held, row):
+                values.append(value)
+    if len(held[0]) > 1:
+        yield region, *held
+
+
+def possible_partners(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
+    """The members of each region whose outline allows a link with another member."""
+    for region, ids, outlines, sizes in regions_of(batches):
+        counts = np.frombuffer(b"".join(outlines), dtype=np.uint8).reshape(len(ids), 256).astype(np.int16)
+        sizes, kept = np.array(sizes), np.zeros(len(ids), dtype=bool)
+        for i in range(len(ids) - 1):
+            apart = np.abs(counts[i + 1:] - counts[i]).sum(axis=1, dtype=np.int64)
+            near = apart <= (sizes[i + 1:] + sizes[i]) * (100 - similarity.percent) // (100 + similarity.percent)
+            kept[i] |= near.any()
+            kept[i + 1:] |= near
+        found = np.array(ids)[kept]
+        if len(found):
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), region)), pa.array(found)], names=["_region", "_id"])
+
+
+def region_links(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
+    """The links found in each region, each from a document to the first of its group."""
+    for _, ids, packed, _ in regions_of(batches):
+        group = join_region([np.frombuffer(members, dtype=np.uint64) for members in packed], similarity)
+        ends = np.array(ids), np.array(ids)[group]
+        yield pa.RecordBatch.from_arrays([pa.array(end[ends[0] != ends[1]]) for end in ends], names=["a", "b"])
 
 
 def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), id_col: str = "doc_id",
@@ -203,7 +227,8 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), id_c
 
     Documents with equal sets are one set from the start. Sets that agree on a part of the n-gram
     space meet in the region of the smallest of them; one with more than ``REGION`` sets is dealt
-    out as pairs of blocks to many tasks. Only documents in a region with another have their text read again.
+    out as pairs of blocks to many tasks. Outlines of 256 counts rule out most members; only the others
+    have their text read again and their whole sets compared.
 
     Returns ``id_col`` (a whole number), ``n_shingles`` (size of the set), ``set_id`` (the smallest id with the same
     set) and ``component_id`` (the smallest id reachable by links, itself included), one row per input row.
@@ -223,7 +248,8 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), id_c
                                                   pa.array(np.concatenate(held).view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(1).slice(block.first, len(sets)), pa.array([len(s) for s in sets], pa.int64()),
-                     pa.array(keys, pa.binary()), listed], names=["_id", "n_shingles", "_set", "_cells"])
+                     pa.array(keys, pa.binary()), listed, pa.array([outline(s) for s in sets], pa.binary())],
+                    names=["_id", "n_shingles", "_set", "_cells", "_outline"])
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -233,7 +259,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), id_c
                 yield pa.RecordBatch.from_arrays([batch.column(1).slice(block.first, len(packed)), pa.array(packed, pa.binary())],
                                                  names=["_id", "_members"])
 
-    profiles = written(rows.mapInArrow(profile, "_id long, n_shingles long, _set binary, _cells array<long>"), "jaccard")
+    profiles = written(rows.mapInArrow(profile, "_id long, n_shingles long, _set binary, _cells array<long>, _outline binary"), "jaccard")
     linkable = profiles.filter("_set IS NOT NULL AND _id IS NOT NULL")
     sets = linkable.groupBy("_set").agg(F.min("_id").alias("set_id"))
     later = linkable.select("_id", "_set").join(sets, "_set").filter("_id <> set_id").select("_id")
@@ -251,9 +277,15 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), id_c
     dealt = met.join(sizes, "_pivot").withColumn("_other", other).select(
         F.xxhash64("_pivot", F.least(own, "_other"), F.greatest(own, "_other")).alias("_region"), "_id")
 
-    texts = rows_with_ids(rows, "_id", met, "_id").dropDuplicates(["_id"]).mapInArrow(members, "_id long, _members binary")
-    together = dealt.join(texts, "_id").select("_region", "_id", "_members").repartition("_region").sortWithinPartitions("_region")
-    links = together.mapInArrow(lambda batches: region_links(batches, similarity), "a long, b long")
+    by_region = lambda df: df.repartition("_region").sortWithinPartitions("_region")
+    outlined = dealt.join(linkable.select("_id", "_outline", "n_shingles"), "_id").select("_region", "_id", "_outline", "n_shingles")
+    possible = written(by_region(outlined).mapInArrow(lambda batches: possible_partners(batches, similarity),
+                                                      "_region long, _id long"), "jaccard")
+    wanted = F.broadcast(slots_of(possible, "_id"))
+    packed = (rows.withColumn("_slot", slot_of("_id")).join(wanted, "_slot", "left_semi").select("_text", "_id")
+              .mapInArrow(members, "_id long, _members binary"))
+    together = possible.join(packed, "_id").select("_region", "_id", "_members", F.lit(0).alias("_size"))
+    links = by_region(together).mapInArrow(lambda batches: region_links(batches, similarity), "a long, b long")
     groups = components(links)
 
     named = (linkable.select("_id", "n_shingles", "_set").join(sets, "_set")
