@@ -27,7 +27,6 @@ from tillroll.llm.components import components
 from tillroll.llm.words import Words, blocks, mix
 
 REGION = 2048
-CELL_SLOTS = 1 << 22
 LEAF = 24
 PIVOTS = 8
 RETRIES = 6
@@ -268,9 +267,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), id_c
 
     pivots = written(held.groupBy("_cell").agg(F.min("_id").alias("_pivot"), F.max("_id").alias("_last"))
                      .filter("_pivot < _last").select("_cell", "_pivot"), "jaccard")
-    near = F.broadcast(slots_of(pivots, "_cell", slots=CELL_SLOTS))
-    met = written(held.withColumn("_slot", slot_of("_cell", slots=CELL_SLOTS)).join(near, "_slot", "left_semi").join(pivots, "_cell")
-                  .select("_pivot", "_id").distinct(), "jaccard")
+    met = written(held.join(pivots, "_cell").select("_pivot", "_id").distinct(), "jaccard")
     sizes = met.groupBy("_pivot").agg(F.ceil(F.count(F.lit(1)) / REGION).alias("_blocks"))
     own = F.pmod(F.xxhash64("_id"), "_blocks")
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1))
