@@ -5,44 +5,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is ever broadcast on our say-so. Larger sides
-# are left to the optimizer: a sort-merge join, converted to a broadcast join at
-# run time by adaptive execution when the real size is small, and split by its
-# skew-join rule when one key (such as the best-selling product) is hot.
-BROADCAST_ROW_LIMIT = 500_000
+# Largest dimension, in bytes of the files behind it, that is ever broadcast on our
+# say-so. Dimension rows have unique ids, so they take only a few times as much in
+# memory. Larger sides are left to the optimizer: a sort-merge join, converted to a
+# broadcast join at run time by adaptive execution when the real size is small, and
+# split by its skew-join rule when one key (such as the best-selling product) is hot.
+BROADCAST_FILE_BYTES = 32 << 20
 
-# Outcomes of size checks, per session, keyed by the plan and the files it reads;
-# rewritten tables get new file names, so a stale answer is never reused.
-_checked: dict[tuple, bool] = {}
-_MAX_REMEMBERED = 1024
 
+def files_within(df: DataFrame, max_bytes: int) -> bool:
+    """Whether the files that ``df`` reads hold at most ``max_bytes``.
 
-def row_count_within(df: DataFrame, max_rows: int) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows; memoized per plan and input files."""
-    try:
-        key = (id(df.sparkSession), df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
-    except Exception:
-        key = None
-    if key is not None and key in _checked:
-        return _checked[key]
-    fits = df.limit(max_rows + 1).count() <= max_rows
-    if key is not None:
-        if len(_checked) >= _MAX_REMEMBERED:
-            _checked.clear()
-        _checked[key] = fits
-    return fits
+    Asks the file system each time and starts no Spark job. A table that comes from no
+    files has no known size and is never within the limit.
+    """
+    context = df.sparkSession.sparkContext
+    files, size = df.inputFiles(), 0
+    for file in files:
+        path = context._jvm.org.apache.hadoop.fs.Path(context._jvm.java.net.URI(file))
+        size += path.getFileSystem(context._jsc.hadoopConfiguration()).getFileStatus(path).getLen()
+        if size > max_bytes:
+            return False
+    return bool(files)
 
 
-def small_dimension(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it holds at most ``max_rows`` rows.
+def small_dimension(df: DataFrame) -> DataFrame:
+    """Mark ``df`` for broadcast only after checking the size of the files it reads.
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap on a large table.
     Without the hint the planner may pick the fact side to broadcast when file sizes
     mislead it; with it, the fact table always streams through the join.
     """
-    if row_count_within(df, BROADCAST_ROW_LIMIT if max_rows is None else max_rows):
-        return F.broadcast(df)
-    return df
+    return F.broadcast(df) if files_within(df, BROADCAST_FILE_BYTES) else df
 
 
 def categorised_products(products: DataFrame, categories: DataFrame, *cols: str) -> DataFrame:
@@ -60,5 +53,5 @@ def categorised_products(products: DataFrame, categories: DataFrame, *cols: str)
 
 
 def product_side(products: DataFrame) -> DataFrame:
-    """A product-keyed dimension, broadcast when its row count is within the limit."""
+    """A product-keyed dimension, broadcast when its files are within the limit."""
     return small_dimension(products)

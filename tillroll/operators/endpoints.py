@@ -225,7 +225,7 @@ def category_performance(daily: DataFrame, products: DataFrame, categories: Data
 def regional_ranking(daily: DataFrame, regions: DataFrame) -> DataFrame:
     """Every region ranked by lifetime revenue, ties by region id."""
     perf = regional_performance(daily, regions)
-    ranked = position_desc(perf, "total_revenue", ["region_id"], "rank", one_row_per=regions)
+    ranked = position_desc(perf, "total_revenue", ["region_id"], "rank")
     return ranked.select("rank", *perf.columns).orderBy("rank")
 
 

@@ -1,10 +1,10 @@
 """Ranks over a whole table that never gather the table into one task.
 
 A window without ``partitionBy`` moves every row to a single task. Instead the value
-range is cut into buckets at approximate quantiles (a short list on the driver),
-rows are ranked inside their bucket in parallel, and each bucket's ranks are offset
-by what the buckets above it hold: distinct values for a dense rank, rows for a
-position. Equal values always share a bucket, so the result is exact.
+range is cut into buckets at approximate quantiles, rows are ranked inside their bucket
+in parallel, and each bucket's ranks are offset by what the buckets above it hold:
+distinct values for a dense rank, rows for a position. Equal values always share a
+bucket, so the result is exact. NULL values rank last.
 """
 
 from __future__ import annotations
@@ -12,28 +12,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators import dimensions
-
-_QUANTILE_ERROR = 0.001
-
-
-def fits_in_one_task(dimension: DataFrame) -> bool:
-    """Whether a dimension is within the row limit that also bounds broadcasts."""
-    return dimensions.row_count_within(dimension, dimensions.BROADCAST_ROW_LIMIT)
+_QUANTILE_ACCURACY = 1000
 
 
 def _bucketed(df: DataFrame, value: str, buckets: int | None) -> DataFrame:
-    spark = df.sparkSession
-    n = buckets or max(2, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
-    probs = [i / n for i in range(1, n)]
-    cuts = sorted(set(df.stat.approxQuantile(value, probs, _QUANTILE_ERROR)))
-    as_double = F.col(value).cast("double")
-    if cuts:
-        # Number of cut points strictly above the value: 0 for the highest values.
-        bucket = F.size(F.filter(F.array(*[F.lit(c) for c in cuts]), lambda c: c > as_double))
-    else:
-        bucket = F.lit(0)
-    return df.withColumn("_bucket", bucket)
+    n = buckets or max(2, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
+    cuts = df.agg(F.percentile_approx(value, [i / n for i in range(1, n)], _QUANTILE_ACCURACY)).scalar()
+    # Number of cut points strictly above the value: 0 for the highest values.
+    above = F.size(F.filter("_cuts", lambda cut: cut > F.col(value)))
+    bucket = F.when(F.col(value).isNull(), F.lit(n)).otherwise(above)
+    return df.withColumn("_cuts", cuts).withColumn("_bucket", bucket).drop("_cuts")
 
 
 def _offsets(per_bucket: DataFrame, size: str) -> DataFrame:
@@ -56,16 +44,9 @@ def dense_rank_desc(df: DataFrame, value: str, out: str, buckets: int | None = N
 
 
 def position_desc(df: DataFrame, value: str, tiebreak: list[str], out: str,
-                  buckets: int | None = None, one_row_per: DataFrame | None = None) -> DataFrame:
-    """Add ``out``: the 1-based position by ``value`` descending, ties by ``tiebreak`` ascending.
-
-    ``one_row_per`` names the table ``df`` has one row per (a dimension). When that
-    table passes the broadcast size check, the rows are few enough for one window;
-    otherwise the bucketed ranking runs.
-    """
+                  buckets: int | None = None) -> DataFrame:
+    """Add ``out``: the 1-based position by ``value`` descending, ties by ``tiebreak`` ascending."""
     order = [F.col(value).desc(), *[F.col(c).asc() for c in tiebreak]]
-    if one_row_per is not None and fits_in_one_task(one_row_per):
-        return df.withColumn(out, F.row_number().over(Window.orderBy(*order)).cast("int"))
     tagged = _bucketed(df, value, buckets)
     offsets = _offsets(tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size")), "_size")
     local = F.row_number().over(Window.partitionBy("_bucket").orderBy(*order))
