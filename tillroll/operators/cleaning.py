@@ -44,9 +44,14 @@ def fill_defaults(lines: DataFrame) -> DataFrame:
     })
 
 
+def is_valid():
+    """Whether a line's quantity, total and unit price are all above 0 (NULL when unknown)."""
+    return (F.col("quantity") > 0) & (F.col("total_amount") > 0) & (F.col("unit_price") > 0)
+
+
 def drop_invalid(lines: DataFrame) -> DataFrame:
     """Keep lines whose quantity, total and unit price are all above 0."""
-    return lines.where((F.col("quantity") > 0) & (F.col("total_amount") > 0) & (F.col("unit_price") > 0))
+    return lines.where(is_valid())
 
 
 def clamped_discount(d):
@@ -101,30 +106,32 @@ def amount_check(lines: DataFrame, tolerance: str = RECONCILE_TOLERANCE) -> Data
     )
 
 
-def clean_with_flags(lines: DataFrame) -> DataFrame:
-    """Dedup, defaults, validation, clamping and reconciliation, keeping ``_repaired``."""
+def clean_sales(lines: DataFrame) -> DataFrame:
+    """The cleaned sales lines the rollups use, with the extract's seventeen columns."""
     return (
         lines.transform(dedup_transactions)
         .transform(fill_defaults)
         .transform(drop_invalid)
         .transform(clamp_discount)
         .transform(reconcile_amounts)
+        .select(*EXTRACT_COLUMNS)
     )
 
 
-def clean_sales(lines: DataFrame) -> DataFrame:
-    """The cleaned sales lines the rollups use, with the extract's seventeen columns."""
-    return clean_with_flags(lines).select(*EXTRACT_COLUMNS)
-
-
 def cleaning_report(lines: DataFrame) -> DataFrame:
-    """One row: rows in, rows out, rows removed and totals repaired by cleaning."""
-    rows_in = lines.agg(F.count(F.lit(1))).scalar()
-    cleaned = clean_with_flags(lines).agg(
-        F.count(F.lit(1)).alias("rows_out"),
-        F.count_if(F.col("_repaired")).alias("amounts_repaired"),
-    ).withColumn("rows_in", rows_in)
-    return cleaned.select(
+    """One row: rows in, rows out, rows removed and totals repaired by cleaning.
+
+    One pass: each transaction's lines are counted while its earliest line is picked.
+    """
+    earliest = F.min(F.struct("transaction_date", "id", "quantity", "unit_price", "total_amount", "discount_pct"))
+    transactions = lines.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("_lines"), earliest.alias("_first"))
+    checked = reconcile_amounts(transactions.select("_lines", "_first.*").withColumn("_valid", is_valid()))
+    counts = checked.agg(
+        F.coalesce(F.sum("_lines"), F.lit(0)).alias("rows_in"),
+        F.count_if("_valid").alias("rows_out"),
+        F.count_if(F.col("_valid") & F.col("_repaired")).alias("amounts_repaired"),
+    )
+    return counts.select(
         "rows_in", "rows_out", (F.col("rows_in") - F.col("rows_out")).alias("rows_removed"),
         "amounts_repaired",
     )

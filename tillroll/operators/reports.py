@@ -129,7 +129,7 @@ def drilldown_options(daily: DataFrame, products: DataFrame, categories: DataFra
                       category: str | None = None) -> DataFrame:
     """Picker options: categories by revenue, then up to 200 products of one category."""
     cats = position_desc(category_performance(daily, products, categories), "total_revenue",
-                         ["category"], "position", one_row_per=categories)
+                         ["category"], "position")
     cat_rows = cats.select(
         F.lit("category").alias("level"), "position",
         F.col("category").alias("label"), F.col("category").alias("value"),
@@ -276,7 +276,8 @@ def segment_mix(sales: DataFrame) -> DataFrame:
         F.sum("total_amount").cast(MONEY).alias("revenue"),
         F.count(F.lit(1)).alias("line_count"),
     )
-    total = per.agg(F.sum("revenue")).scalar()
+    # Reading the line count here too keeps both uses of ``per`` alike, so Spark computes it once.
+    total = per.where(F.col("line_count") > 0).agg(F.sum("revenue")).scalar()
     return per.select(
         "customer_segment", "revenue", "line_count",
         F.when(total > 0, percent_of(F.col("revenue"), total, 4, RATIO)).alias("share_pct"),

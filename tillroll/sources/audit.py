@@ -2,12 +2,12 @@
 
 A database rejects such rows at write time; landed files cannot, so the audit
 reports them instead. Each table is checked in one aggregate pass for row-level
-rules, one grouped count per key rule, and one anti-join per foreign key.
+rules, one grouped count per key rule, and one grouped count for all foreign keys.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The rules as declared for each table.
@@ -47,55 +47,49 @@ AUDITED = ("categories", "regions", "products", "sales_transactions", "daily_pro
            "kpi_summary")
 
 
-def _shared_rows(df: DataFrame, cols: tuple[str, ...]) -> DataFrame:
-    """Rows whose key, with no part NULL, appears more than once (one-row count)."""
-    keyed = df.select(*cols).where(" AND ".join(f"`{c}` IS NOT NULL" for c in cols))
-    groups = keyed.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    return groups.agg(F.coalesce(F.sum(F.when(F.col("_n") > 1, F.col("_n"))), F.lit(0)).alias("v"))
+def _violations(name: str, df: DataFrame, counts: dict[str, Column]) -> DataFrame:
+    """One ``(table_name, rule, violations)`` row per counter, all from one pass over ``df``."""
+    counted = df.agg(*[F.coalesce(count, F.lit(0)).cast("bigint").alias(f"c{i}")
+                       for i, count in enumerate(counts.values())])
+    return counted.select(F.inline(F.array(*[
+        F.struct(F.lit(name).alias("table_name"), F.lit(rule).alias("rule"), F.col(f"c{i}").alias("violations"))
+        for i, rule in enumerate(counts)
+    ])))
 
 
-def _row(table: str, rule: str, counted: DataFrame) -> DataFrame:
-    return counted.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
-                          F.col("v").cast("bigint").alias("violations"))
+def _row_rules(name: str) -> dict[str, Column]:
+    rules = {f"not_null({col})": F.col(col).isNull() for col in NOT_NULL.get(name, ())}
+    for col, limit in MAX_LENGTH.get(name, ()):
+        rules[f"max_length({col},{limit})"] = F.length(F.col(col)) > limit
+    for col in UUID_COLUMNS.get(name, ()):
+        rules[f"uuid({col})"] = ~F.col(col).rlike(UUID_PATTERN)
+    return {rule: F.count_if(broken) for rule, broken in rules.items()}
 
 
 def audit_table(name: str, df: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
-    """``(table_name, rule, violations)`` rows for one table."""
-    parts = []
-    null_ids = df.where(F.col(PRIMARY_KEY).isNull()).agg(F.count(F.lit(1)).alias("n"))
-    pk = _shared_rows(df, (PRIMARY_KEY,)).withColumn("v", F.col("v") + null_ids.scalar())
-    parts.append(_row(name, f"primary_key({PRIMARY_KEY})", pk))
+    """``(table_name, rule, violations)`` rows for one table.
+
+    Key rules count rows per key value first, so a hot value (the best-selling product)
+    is combined on every task and joins see each value once.
+    """
+    rows = F.count(F.lit(1)).alias("_n")
+    n = F.col("_n")
+    repeated = F.sum(F.when(F.col(PRIMARY_KEY).isNull() | (n > 1), n))
+    out = _violations(name, df.groupBy(PRIMARY_KEY).agg(rows), {f"primary_key({PRIMARY_KEY})": repeated})
     if name in UNIQUE:
         cols = UNIQUE[name]
-        parts.append(_row(name, f"unique({','.join(cols)})", _shared_rows(df, cols)))
-    # Row-level rules in a single pass over the table.
-    checks = []
-    for col in NOT_NULL.get(name, ()):
-        checks.append((f"not_null({col})", F.col(col).isNull()))
-    for col, limit in MAX_LENGTH.get(name, ()):
-        checks.append((f"max_length({col},{limit})", F.length(F.col(col)) > limit))
-    for col in UUID_COLUMNS.get(name, ()):
-        checks.append((f"uuid({col})", F.col(col).isNotNull() & ~F.col(col).rlike(UUID_PATTERN)))
-    if checks:
-        counts = df.agg(*[F.count_if(F.coalesce(cond, F.lit(False))).alias(f"c{i}")
-                          for i, (_, cond) in enumerate(checks)])
-        stacked = counts.select(F.inline(F.array(*[
-            F.struct(F.lit(rule).alias("rule"), F.col(f"c{i}").alias("v"))
-            for i, (rule, _) in enumerate(checks)
-        ])))
-        parts.append(stacked.select(F.lit(name).alias("table_name"), "rule",
-                                    F.col("v").cast("bigint").alias("violations")))
-    for col, parent in FOREIGN_KEYS.get(name, ()):
-        # Count rows per referenced value first: the join then sees each value once,
-        # and a hot value (the best-selling product) is combined on every task.
-        ids = tables[parent].select(F.col("id").alias(col))
-        per_value = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
-        orphans = per_value.join(ids, col, "left_anti")
-        parts.append(_row(name, f"foreign_key({col})",
-                          orphans.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("v"))))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        keyed = df.where(" AND ".join(f"`{c}` IS NOT NULL" for c in cols)).groupBy(*cols).agg(rows)
+        out = out.unionByName(_violations(name, keyed, {f"unique({','.join(cols)})": F.sum(F.when(n > 1, n))}))
+    if _row_rules(name):
+        out = out.unionByName(_violations(name, df, _row_rules(name)))
+    if name in FOREIGN_KEYS:
+        per_value, orphans = df.groupBy(*[col for col, _ in FOREIGN_KEYS[name]]).agg(rows), {}
+        for col, parent in FOREIGN_KEYS[name]:
+            known = tables[parent].select(F.col("id").alias(f"_known_{col}")).distinct()
+            per_value = per_value.join(known, F.col(col) == F.col(f"_known_{col}"), "left")
+            unknown = F.col(col).isNotNull() & F.col(f"_known_{col}").isNull()
+            orphans[f"foreign_key({col})"] = F.sum(F.when(unknown, n))
+        out = out.unionByName(_violations(name, per_value, orphans))
     return out
 
 
