@@ -23,19 +23,32 @@ from tillroll.operators.ranking import dense_rank_desc
 from tillroll.operators.reports import growth_pct
 
 
-# Columns a measure can be grouped or filtered by.
-CONTEXT_COLUMNS = ("product_id", "region_id", "date", "month", "year")
+# Columns a measure can be grouped or filtered by; ``category`` needs ``with_category`` first.
+PERIOD_COLUMNS = ("date", "month", "year")
+CONTEXT_COLUMNS = ("product_id", "region_id", "category", *PERIOD_COLUMNS)
 
 
-def _context_column(name: str):
-    """A context column, derived from the rollup's own columns."""
-    return {
-        "product_id": lambda: F.col("product_id"),
-        "region_id": lambda: F.col("region_id"),
-        "date": lambda: F.col("metric_date"),
-        "month": lambda: month_start(F.col("metric_date")),
-        "year": lambda: F.year("metric_date"),
-    }[name]()
+def with_category(daily: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
+    """The rollup with each row's stored category name, NULL for unknown or uncategorised products."""
+    named = categorised_products(products, categories, F.col("id").alias("product_id"), "category_id")
+    names = named.groupBy("product_id").agg(F.min("category_name").alias("category"))
+    return daily.join(small_dimension(names), "product_id", "left")
+
+
+def _context_column(name: str, day: str = "metric_date"):
+    """A context column, derived from the table's own columns."""
+    derived = {"date": F.col, "month": lambda d: month_start(F.col(d)), "year": F.year}
+    return derived[name](day) if name in derived else F.col(name)
+
+
+def _filtered(df: DataFrame, filters: dict, day: str = "metric_date") -> DataFrame:
+    """Rows whose context columns hold one of the wanted values, None standing for NULL."""
+    for name, value in filters.items():
+        values = list(value) if isinstance(value, (list, tuple, set)) else [value]
+        column = _context_column(name, day)
+        wanted = column.isin([v for v in values if v is not None])
+        df = df.where(wanted | column.isNull() if None in values else wanted)
+    return df
 
 
 def in_context(daily: DataFrame, by: tuple[str, ...] = (), filters: dict | None = None) -> DataFrame:
@@ -47,13 +60,25 @@ def in_context(daily: DataFrame, by: tuple[str, ...] = (), filters: dict | None
     unknown = [c for c in (*by, *(filters or {})) if c not in CONTEXT_COLUMNS]
     if unknown:
         raise ValueError(f"unknown context columns {unknown}; use {list(CONTEXT_COLUMNS)}")
-    for col, value in (filters or {}).items():
-        values = list(value) if isinstance(value, (list, tuple, set)) else [value]
-        daily = daily.where(_context_column(col).isin(values))
-    derived = {c: _context_column(c) for c in by if c not in ("product_id", "region_id")}
+    daily = _filtered(daily, filters or {})
+    derived = {c: _context_column(c) for c in by if c in PERIOD_COLUMNS}
     return daily.withColumns(derived) if derived else daily
 
 
+def _rows_in_context(daily: DataFrame, by: tuple[str, ...], filters: dict | None) -> DataFrame:
+    """The rollup in context but for filters on periods, which ``_shown`` applies to the result."""
+    return in_context(daily, by, {c: v for c, v in (filters or {}).items() if c not in PERIOD_COLUMNS})
+
+
+def _shown(periods: DataFrame, by: tuple[str, ...], filters: dict | None) -> DataFrame:
+    """The periods that the filters name, in order. Applied last, since hidden periods still count in the others' values."""
+    period = "date" if "date" in periods.columns else "month"
+    named = {c: v for c, v in (filters or {}).items() if c in PERIOD_COLUMNS}
+    if period == "month" and "date" in named:
+        raise ValueError("a monthly measure takes no filter on date; use month or year")
+    return _filtered(periods, named, period).orderBy(*by, period)
+
+
 def measure_totals(daily: DataFrame, by: tuple[str, ...] = ("region_id", "month"),
                    filters: dict | None = None) -> DataFrame:
     """Total revenue, gross profit, total orders and total units per ``by`` group."""
@@ -105,13 +130,13 @@ def _beside(left: DataFrame, right: DataFrame, by: tuple[str, ...], on: str) ->
     return left.join(named, match, "left").drop(*[f"_right_{k}" for k in keys])
 
 
-def daily_revenue(daily: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+def daily_revenue(daily: DataFrame, by: tuple[str, ...] = (), filters: dict | None = None) -> DataFrame:
     """Revenue for every calendar day of the rollup's span and every ``by`` group.
 
     NULL on days without revenue. The calendar is exploded per group, so the spine
     grows with groups x days, never with the rollup's rows.
     """
-    scoped = in_context(daily, by)
+    scoped = _rows_in_context(daily, by, filters)
     per_day = scoped.groupBy(*by, F.col("metric_date").alias("date")).agg(
         F.sum("total_revenue").cast(MONEY).alias("revenue")
     )
@@ -121,9 +146,9 @@ def daily_revenue(daily: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     return _beside(days, per_day, by, "date")
 
 
-def monthly_revenue(daily: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+def monthly_revenue(daily: DataFrame, by: tuple[str, ...] = (), filters: dict | None = None) -> DataFrame:
     """Revenue for every calendar month of the rollup's span and every ``by`` group."""
-    scoped = in_context(daily, by)
+    scoped = _rows_in_context(daily, by, filters)
     per_month = scoped.groupBy(*by, month_start(F.col("metric_date")).alias("_m")).agg(
         F.sum("total_revenue").cast(MONEY).alias("revenue")
     ).withColumnRenamed("_m", "month")
@@ -134,85 +159,121 @@ def monthly_revenue(daily: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     return _beside(months, per_month, by, "month")
 
 
-def _running(daily: DataFrame, period: str, out: str, by: tuple[str, ...]) -> DataFrame:
-    days = daily_revenue(daily, by)
+def _running(daily: DataFrame, period: str, out: str, by: tuple[str, ...], filters: dict | None) -> DataFrame:
+    days = daily_revenue(daily, by, filters)
     w = Window.partitionBy(*by, F.trunc("date", period)).orderBy("date").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    return days.select(*by, "date", "revenue", F.sum("revenue").over(w).cast(MONEY).alias(out)).orderBy(
-        *by, "date")
+    return _shown(days.select(*by, "date", "revenue", F.sum("revenue").over(w).cast(MONEY).alias(out)), by, filters)
 
 
-def revenue_mtd(daily: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+def revenue_mtd(daily: DataFrame, by: tuple[str, ...] = (), filters: dict | None = None) -> DataFrame:
     """Revenue month to date for every day, carried over days without sales."""
-    return _running(daily, "month", "revenue_mtd", by)
+    return _running(daily, "month", "revenue_mtd", by, filters)
 
 
-def revenue_ytd(daily: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+def revenue_ytd(daily: DataFrame, by: tuple[str, ...] = (), filters: dict | None = None) -> DataFrame:
     """Revenue year to date for every day."""
-    return _running(daily, "year", "revenue_ytd", by)
+    return _running(daily, "year", "revenue_ytd", by, filters)
 
 
-def revenue_prev_month(daily: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+def revenue_prev_month(daily: DataFrame, by: tuple[str, ...] = (), filters: dict | None = None) -> DataFrame:
     """Each month's revenue beside the preceding calendar month's."""
-    months = monthly_revenue(daily, by)
+    months = monthly_revenue(daily, by, filters)
     prev = F.lag("revenue").over(Window.partitionBy(*by).orderBy("month"))
-    return months.select(*by, "month", "revenue", prev.alias("prev_month_revenue")).orderBy(*by, "month")
+    return _shown(months.select(*by, "month", "revenue", prev.alias("prev_month_revenue")), by, filters)
 
 
-def revenue_mom_growth(daily: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+def revenue_mom_growth(daily: DataFrame, by: tuple[str, ...] = (), filters: dict | None = None) -> DataFrame:
     """Month-over-month revenue growth in percent."""
-    return revenue_prev_month(daily, by).withColumn(
+    return revenue_prev_month(daily, by, filters).withColumn(
         "growth_pct", growth_pct(F.col("revenue"), F.col("prev_month_revenue"))
     )
 
 
-def revenue_last_year(daily: DataFrame, by: tuple[str, ...] = (), grain: str = "monthly") -> DataFrame:
+def revenue_last_year(daily: DataFrame, by: tuple[str, ...] = (), grain: str = "monthly",
+                      filters: dict | None = None) -> DataFrame:
     """Each period's revenue beside that of the same period a year earlier.
 
     ``grain`` is ``monthly`` (the same calendar month) or ``daily`` (the same date a
     year earlier, where 29 February looks back to 28 February).
     """
     if grain == "monthly":
-        months = monthly_revenue(daily, by)
+        months = monthly_revenue(daily, by, filters)
         year_ago = F.lag("revenue", 12).over(Window.partitionBy(*by).orderBy("month"))
-        return months.select(*by, "month", "revenue", year_ago.alias("revenue_last_year")).orderBy(
-            *by, "month")
+        return _shown(months.select(*by, "month", "revenue", year_ago.alias("revenue_last_year")), by, filters)
     if grain == "daily":
-        days = daily_revenue(daily, by)
+        days = daily_revenue(daily, by, filters)
         earlier = days.select(*by, F.col("date").alias("_earlier"), F.col("revenue").alias("revenue_last_year"))
         joined = _beside(days.withColumn("_earlier", F.add_months("date", -12)), earlier, by, "_earlier")
-        return joined.select(*by, "date", "revenue", "revenue_last_year").orderBy(*by, "date")
+        return _shown(joined.select(*by, "date", "revenue", "revenue_last_year"), by, filters)
     raise ValueError(f"grain must be 'monthly' or 'daily', got {grain!r}")
 
 
-def revenue_yoy_growth(daily: DataFrame, by: tuple[str, ...] = (), grain: str = "monthly") -> DataFrame:
+def revenue_yoy_growth(daily: DataFrame, by: tuple[str, ...] = (), grain: str = "monthly",
+                       filters: dict | None = None) -> DataFrame:
     """Year-over-year revenue growth per period in percent."""
-    return revenue_last_year(daily, by, grain).withColumn(
+    return revenue_last_year(daily, by, grain, filters).withColumn(
         "growth_pct", growth_pct(F.col("revenue"), F.col("revenue_last_year"))
     )
 
 
-def rolling_daily_mean(daily: DataFrame, days: int, out: str, by: tuple[str, ...] = ()) -> DataFrame:
+def rolling_daily_mean(daily: DataFrame, days: int, out: str, by: tuple[str, ...] = (),
+                       filters: dict | None = None) -> DataFrame:
     """Mean of the non-NULL daily revenue over the ``days`` calendar days ending on each date."""
     if days < 1:
         raise ValueError(f"days must be >= 1, got {days}")
-    spine = daily_revenue(daily, by)
+    spine = daily_revenue(daily, by, filters)
     w = Window.partitionBy(*by).orderBy(F.unix_date("date")).rangeBetween(-(days - 1), 0)
-    return spine.select(
+    return _shown(spine.select(
         *by, "date", "revenue",
         mean_of(F.sum("revenue").over(w), F.count("revenue").over(w), 4, RATIO).alias(out),
-    ).orderBy(*by, "date")
+    ), by, filters)
 
 
-def revenue_7d_avg(daily: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+def revenue_7d_avg(daily: DataFrame, by: tuple[str, ...] = (), filters: dict | None = None) -> DataFrame:
     """Rolling seven-day mean of daily revenue, skipping days without sales."""
-    return rolling_daily_mean(daily, 7, "revenue_7d_avg", by)
+    return rolling_daily_mean(daily, 7, "revenue_7d_avg", by, filters)
 
 
-def revenue_30d_avg(daily: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+def revenue_30d_avg(daily: DataFrame, by: tuple[str, ...] = (), filters: dict | None = None) -> DataFrame:
     """Rolling thirty-day mean of daily revenue, skipping days without sales."""
-    return rolling_daily_mean(daily, 30, "revenue_30d_avg", by)
+    return rolling_daily_mean(daily, 30, "revenue_30d_avg", by, filters)
+
+
+def time_measures(daily: DataFrame, by: tuple[str, ...] = (), filters: dict | None = None) -> DataFrame:
+    """All time measures side by side: one row per ``by`` group and calendar month of the rollup's span.
+
+    The running and rolling ones are as of the month's last day, or the rollup's latest day if earlier.
+    Everything comes from one daily spine per group.
+    """
+    days = daily_revenue(daily, by, filters).withColumns(
+        {"month": month_start(F.col("date")), "_year": F.year("date")})
+
+    def to_date(*within: str):
+        return Window.partitionBy(*by, *within).orderBy("date").rowsBetween(
+            Window.unboundedPreceding, Window.currentRow)
+
+    def mean_over(length: int):
+        w = Window.partitionBy(*by).orderBy(F.unix_date("date")).rangeBetween(-(length - 1), 0)
+        return mean_of(F.sum("revenue").over(w), F.count("revenue").over(w), 4, RATIO)
+
+    ends = days.select(
+        *by, "month", F.sum("revenue").over(to_date("month")).cast(MONEY).alias("revenue"),
+        F.sum("revenue").over(to_date("_year")).cast(MONEY).alias("revenue_ytd"),
+        mean_over(7).alias("revenue_7d_avg"), mean_over(30).alias("revenue_30d_avg"),
+        (F.lead("date").over(Window.partitionBy(*by, "month").orderBy("date")).isNull()).alias("_last"),
+    ).where("_last")
+    months = Window.partitionBy(*by).orderBy("month")
+    beside = ends.withColumns({"prev_month_revenue": F.lag("revenue").over(months),
+                               "revenue_last_year": F.lag("revenue", 12).over(months)})
+    return _shown(beside.select(
+        *by, "month", "revenue", "prev_month_revenue",
+        growth_pct(F.col("revenue"), F.col("prev_month_revenue")).alias("mom_growth_pct"),
+        "revenue_last_year",
+        growth_pct(F.col("revenue"), F.col("revenue_last_year")).alias("yoy_growth_pct"),
+        "revenue_ytd", "revenue_7d_avg", "revenue_30d_avg",
+    ), by, filters)
 
 
 def product_count(products: DataFrame, categories: DataFrame) -> DataFrame:
@@ -271,7 +332,7 @@ def product_revenue_share(daily: DataFrame, products: DataFrame, regions: DataFr
     )
     region_total = per.groupBy("region_id").agg(F.sum("revenue").alias("_region_revenue"))
     # One row per known region: as small as the region table, whose size was checked.
-    if dimensions.row_count_within(regions, dimensions.BROADCAST_ROW_LIMIT):
+    if dimensions.files_within(regions, dimensions.BROADCAST_FILE_BYTES):
         region_total = F.broadcast(region_total)
     return per.join(region_total, "region_id").select(
         "product_id", "region_id", "revenue",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType
 
@@ -227,3 +227,30 @@ def upsert_kpis(target: DataFrame, updates: DataFrame) -> DataFrame:
         F.when(in_t, F.col("t.previous_value")).cast(KPI_VALUE).alias("previous_value"),
         F.when(in_t, F.col("t.change_pct")).cast(PERCENT).alias("change_pct"),
     )
+
+
+def rollup_drift(stored: DataFrame, computed: DataFrame) -> DataFrame:
+    """Per month, how far stored daily rows have drifted from freshly computed ones.
+
+    Rows meet on product, region and day, NULL equal to NULL. A stored row differs when any
+    measure does; stored rows sharing a key each count. Rows without a day are in a month of NULL.
+    """
+    key = DAILY_COLUMNS[:3]
+    measures = F.struct(*[F.col(c).cast("decimal(38,4)").alias(c) for c in DAILY_COLUMNS[3:]])
+    sides = [rows.select(*key, "total_revenue", measures.alias("_measures"), F.lit(is_stored).alias("_stored"))
+             for rows, is_stored in ((stored, True), (computed, False))]
+    same_key = Window.partitionBy(*key)
+    other = F.max(F.when(~F.col("_stored"), F.col("_measures"))).over(same_key)
+    rows = sides[0].unionByName(sides[1]).withColumns(
+        {"_computed": other, "_has_stored": F.max("_stored").over(same_key)})
+    is_stored, matched = F.col("_stored"), F.col("_computed").isNotNull()
+    revenue = lambda side: F.coalesce(F.sum(F.when(side, F.col("total_revenue"))), dec("0.00")).cast(MONEY)
+    return rows.groupBy(month_start(F.col("metric_date")).alias("month")).agg(
+        F.count_if(is_stored).alias("stored_rows"),
+        F.count_if(~is_stored).alias("computed_rows"),
+        F.count_if(is_stored & ~matched).alias("only_stored"),
+        F.count_if(~is_stored & ~F.col("_has_stored")).alias("only_computed"),
+        F.count_if(is_stored & matched & ~F.col("_measures").eqNullSafe(F.col("_computed"))).alias("differing"),
+        revenue(is_stored).alias("stored_revenue"),
+        revenue(~is_stored).alias("computed_revenue"),
+    )

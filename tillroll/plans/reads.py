@@ -89,6 +89,11 @@ def daily_metrics_raw(spark, tables_dir) -> DataFrame:
     return rollups.daily_metrics_raw(t.sales, t.products)
 
 
+def rollup_drift_report(spark, tables_dir) -> DataFrame:
+    computed = daily_metrics(spark, tables_dir)
+    return rollups.rollup_drift(_t(spark, tables_dir).daily, computed)
+
+
 def monthly_kpis(spark, tables_dir) -> DataFrame:
     return rollups.monthly_kpis(_t(spark, tables_dir).daily)
 
@@ -350,6 +355,12 @@ def revenue_yoy_growth(spark, tables_dir) -> DataFrame:
     return measures.revenue_yoy_growth(_t(spark, tables_dir).daily)
 
 
+def time_measures_by_category(spark, tables_dir, filters=None) -> DataFrame:
+    t = _t(spark, tables_dir)
+    daily = measures.with_category(t.daily, t.products, t.categories)
+    return measures.time_measures(daily, ("category", "region_id"), filters)
+
+
 def discount_revenue_impact(spark, tables_dir) -> DataFrame:
     return measures.discount_revenue_impact(_t(spark, tables_dir).sales)
 
