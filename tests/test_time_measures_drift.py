@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.calendar import month_start
 from tillroll.operators import dimensions, measures, rollups
 from tillroll.operators.ranking import position_desc
-from tillroll.plans import jobs, reads
+from tillroll.plans import reads
 from tillroll.sources.store import Store
 from tillroll.sources.tables import Tables
 
@@ -71,9 +71,8 @@ def test_drift_counts_each_kind_of_difference(spark):
     assert _rows(report) == [(dt.date(2025, 1, 1), 6, 5, 1, 1, 2, Decimal("96.00"), Decimal("107.00"))]
 
 
-def test_a_store_just_rebuilt_has_not_drifted(spark, work_dir):
-    sales = tables_dir("sf0.001")
-    rebuilt = reads.daily_metrics(spark, sales)
+def test_equal_rollups_show_no_drift(spark):
+    rebuilt = reads.daily_metrics(spark, tables_dir("sf0.001"))
     report = rollups.rollup_drift(rebuilt, rebuilt).agg(
         F.sum("only_stored"), F.sum("only_computed"), F.sum("differing"), F.sum("stored_rows")).first()
     assert tuple(report)[:3] == (0, 0, 0) and report[3] == rebuilt.count()
