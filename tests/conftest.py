@@ -11,7 +11,7 @@ import pytest
 from tillroll.session import build_session
 
 TABLES = ("categories", "regions", "products", "sales_transactions", "daily_product_metrics",
-          "kpi_summary", "api_payloads")
+          "kpi_summary", "api_payloads", "sync_payloads")
 
 
 def tables_dir(scale: str) -> str:

@@ -70,6 +70,7 @@ def write_fixture(spark: SparkSession, folder: str, daily_rows=None, kpi_rows=No
         "daily_product_metrics": daily_rows or [],
         "kpi_summary": kpi_rows or [],
         "api_payloads": [],
+        "sync_payloads": [],
     }
     for name, rows in data.items():
         df = spark.createDataFrame(rows, schemas.LANDED[name])

@@ -45,6 +45,10 @@ def _fresh_root(work_dir: str, label: str) -> str:
     ("upsert_kpis", jobs.upsert_kpis_job),
     ("bootstrap_store", jobs.bootstrap_store),
     ("conform_and_store_tables", jobs.conform_and_store_tables),
+    ("payload_reconciliation", jobs.payload_reconciliation_job),
+    ("payload_backfill", jobs.payload_backfill),
+    ("sales_outliers", jobs.sales_outliers),
+    ("kpi_all_periods", jobs.kpi_all_periods),
 ])
 def test_job_matches_its_sql(spark, work_dir, scale, name, job):
     df = job(spark, tables_dir(scale), store_root=_fresh_root(work_dir, name))
@@ -55,6 +59,31 @@ def test_job_matches_its_sql(spark, work_dir, scale, name, job):
         connection.close()
 
 
+def test_backfill_adds_or_quarantines_each_missing_sale_once(spark, work_dir):
+    root = _fresh_root(work_dir, "backfill")
+    store, folder = Store(spark, root), tables_dir(SCALE)
+    first = spark_rows(jobs.payload_backfill(spark, folder, store_root=root))
+    lines = store.read("sales_transactions").count()
+    missing = {r.sale_id for r in jobs.payload_reconciliation_job(spark, folder).where("status = 'missing'").collect()}
+    quarantined = {r.id: r.faulty_columns for r in spark.read.parquet(store.path("quarantined_sales")).collect()}
+    added = {r.id for r in store.read("sales_transactions").join(
+        Tables(spark, folder).sales.select("id"), "id", "left_anti").collect()}
+    assert quarantined and all(quarantined.values())
+    assert added | set(quarantined) == missing and not added & set(quarantined)
+    second = spark_rows(jobs.payload_backfill(spark, folder, store_root=root))
+    assert sorted(first, key=str) == sorted(second, key=str)
+    assert store.read("sales_transactions").count() == lines
+
+
+def test_outliers_and_other_lines_are_the_cleaned_lines(spark, work_dir):
+    from tillroll.plans import reads
+    root = _fresh_root(work_dir, "outliers")
+    outliers = {r.id for r in jobs.sales_outliers(spark, tables_dir(SCALE), store_root=root).collect()}
+    others = {r.id for r in spark.read.parquet(f"{root}/regular_sales").collect()}
+    cleaned = {r.id for r in reads.clean_sales(spark, tables_dir(SCALE)).collect()}
+    assert outliers and not outliers & others and outliers | others == cleaned
+
+
 def test_full_refresh_rerun_changes_nothing(spark, work_dir):
     root = _fresh_root(work_dir, "rerun")
     first = spark_rows(jobs.full_refresh(spark, tables_dir(SCALE), store_root=root))

@@ -118,6 +118,29 @@ def clean_sales(lines: DataFrame) -> DataFrame:
     )
 
 
+def total_fences(lines: DataFrame) -> DataFrame:
+    """Per product, the totals beyond which a line counts as an outlier: 1.5 quartile distances outside the quartiles.
+
+    Quartiles are exact, interpolated linearly between neighbouring totals. Lines are first
+    counted per product and total, so a best seller's repeated totals are combined where they are read.
+    """
+    counts = lines.groupBy("product_id", "total_amount").agg(F.count(F.lit(1)).alias("_n"))
+    product = Window.partitionBy("product_id")
+    ranked = counts.withColumns({"_upto": F.sum("_n").over(product.orderBy("total_amount")),
+                                 "_all": F.sum("_n").over(product)})
+
+    def four_times_quartile(number: int):
+        steps = (F.col("_all") - 1) * number
+        at = lambda place: F.min(F.when(F.col("_upto") > place, F.col("total_amount")))
+        part = (steps % 4).cast("int")
+        return at(F.shiftright(steps, 2)) * (4 - part) + at(F.shiftright(steps + 3, 2)) * part
+
+    fence = lambda near, far: ((F.col(near) * 5 - F.col(far) * 3) * dec("0.125")).cast("decimal(18,5)")
+    return ranked.groupBy("product_id", "_all").agg(
+        four_times_quartile(1).alias("_q1"), four_times_quartile(3).alias("_q3"),
+    ).select("product_id", fence("_q1", "_q3").alias("lower_fence"), fence("_q3", "_q1").alias("upper_fence"))
+
+
 def cleaning_report(lines: DataFrame) -> DataFrame:
     """One row: rows in, rows out, rows removed and totals repaired by cleaning.
 

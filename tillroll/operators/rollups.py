@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType
 
 from tillroll.functions.decimals import KPI_VALUE, MONEY, PERCENT, dec, mean_of, percent_of
 from tillroll.functions.calendar import month_start
-from tillroll.operators.dimensions import categorised_products, product_side
+from tillroll.operators.dimensions import categorised_products, product_side, small_dimension
 from tillroll.sources.schemas import DAILY_STORE, KPI_ROW, KPI_STORE
 
 WIDE_PERCENT = DecimalType(36, 2)
@@ -16,6 +18,16 @@ DAILY_COLUMNS = tuple(f.name for f in DAILY_STORE.fields)
 KPI_COLUMNS = tuple(f.name for f in KPI_ROW.fields)
 KPI_STORE_COLUMNS = tuple(f.name for f in KPI_STORE.fields)
 
+# The company-wide KPIs: name, measure and unit.
+OVERALL_KPIS = (
+    ("total_revenue", "revenue", "USD"),
+    ("total_units_sold", "units", "units"),
+    ("total_orders", "orders", "orders"),
+    ("gross_profit", "profit", "USD"),
+    ("avg_order_value", "order_value", "USD"),
+)
+PERIODS = ("daily", "weekly", "monthly", "yearly")
+
 
 def daily_metrics(transformed: DataFrame) -> DataFrame:
     """One row per product, region and day from transformed sales lines.
@@ -74,7 +86,7 @@ def daily_metrics_raw(sales: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def _kpi_rows(monthly: DataFrame, specs: list[tuple[str, str, str]], dimension_type: str,
+def _kpi_rows(monthly: DataFrame, specs: Sequence[tuple[str, str, str]], dimension_type: str,
               dimension_value) -> DataFrame:
     """Turn one row per month (and dimension) into one KPI row per (name, value column)."""
     rows = F.inline(F.array(*[
@@ -104,14 +116,7 @@ def monthly_kpis(daily: DataFrame) -> DataFrame:
         F.when(F.col("orders") != 0, mean_of(F.col("revenue"), F.col("orders"), 4, KPI_VALUE))
         .otherwise(dec("0").cast(KPI_VALUE)),
     )
-    specs = [
-        ("total_revenue", "revenue", "USD"),
-        ("total_units_sold", "units", "units"),
-        ("total_orders", "orders", "orders"),
-        ("gross_profit", "profit", "USD"),
-        ("avg_order_value", "order_value", "USD"),
-    ]
-    return _kpi_rows(monthly, specs, "overall", F.lit("all"))
+    return _kpi_rows(monthly, OVERALL_KPIS, "overall", F.lit("all"))
 
 
 def monthly_kpis_bootstrap(daily: DataFrame) -> DataFrame:
@@ -149,6 +154,55 @@ def category_kpis(daily: DataFrame, products: DataFrame, categories: DataFrame)
                      F.col("category_name"))
 
 
+def all_period_kpis(daily: DataFrame, products: DataFrame, categories: DataFrame, regions: DataFrame) -> DataFrame:
+    """The company-wide KPIs per day, week, month and year, overall and per category, region and product.
+
+    Each row carries the value of the period just before it and the change from it. A daily row whose
+    category, region or product is unknown is left out of that dimension only. Rows are summed per day and
+    dimension value first; the longer periods are built from those sums.
+    """
+    cats = categories.select(F.col("id").alias("category_id"), F.col("name").alias("_category"))
+    prods = products.select(F.col("id").alias("product_id"), F.col("sku").alias("_product"), "category_id").join(
+        small_dimension(cats), "category_id", "left").drop("category_id")
+    regs = regions.select(F.col("id").alias("region_id"), F.col("name").alias("_region"))
+    named = daily.join(product_side(prods), "product_id", "left").join(small_dimension(regs), "region_id", "left")
+    dimensions = [("overall", F.lit("all")), *((name, F.col(f"_{name}")) for name in ("category", "region", "product"))]
+    series = F.inline(F.array(*[F.struct(F.lit(name).alias("dimension_type"), value.alias("dimension_value"))
+                                for name, value in dimensions]))
+    stored = {"revenue": "total_revenue", "units": "total_units_sold", "orders": "total_orders", "profit": "gross_profit"}
+    per_day = named.select("metric_date", *[F.col(c).alias(m) for m, c in stored.items()], series).where(
+        F.col("dimension_value").isNotNull()).groupBy("dimension_type", "dimension_value", "metric_date").agg(
+        *[F.sum(m).alias(m) for m in stored])
+
+    day = F.col("metric_date")
+    week, month, year = (F.trunc(day, unit) for unit in ("week", "month", "year"))
+    spans = [(day, day, F.date_sub(day, 1)), (week, F.date_add(week, 6), F.date_sub(week, 7)),
+             (month, F.last_day(month), F.add_months(month, -1)),
+             (year, F.date_sub(F.add_months(year, 12), 1), F.add_months(year, -12))]
+    periods = F.inline(F.array(*[
+        F.struct(F.lit(name).alias("period_type"), start.alias("period_start"), end.alias("period_end"), before.alias("_before"))
+        for name, (start, end, before) in zip(PERIODS, spans)]))
+    key = ("dimension_type", "dimension_value", "period_type", "period_start", "period_end", "_before")
+    totals = per_day.select("dimension_type", "dimension_value", *stored, periods).groupBy(*key).agg(
+        *[F.coalesce(F.sum(m), F.lit(0)).alias(m) for m in stored])
+    order_value = F.when(F.col("orders") != 0, mean_of(F.col("revenue"), F.col("orders"), 4, KPI_VALUE)).otherwise(F.lit(0))
+    values = F.struct(*[value.cast(KPI_VALUE).alias(m) for m, value in
+                        (*((m, F.col(m)) for m in stored), ("order_value", order_value))])
+
+    one_series = Window.partitionBy("dimension_type", "dimension_value", "period_type").orderBy("period_start")
+    valued = totals.select(*key, values.alias("_now")).withColumn("_last", F.lag(F.struct("period_start", "_now")).over(one_series))
+    previous = F.when(F.col("_last.period_start") == F.col("_before"), F.col("_last._now"))
+    rows = F.inline(F.array(*[
+        F.struct((F.when(F.col("dimension_type") == "category", "category_revenue").otherwise(name)
+                  if measure == "revenue" else F.lit(name)).alias("kpi_name"),
+                 F.col("_now").getField(measure).alias("kpi_value"), F.lit(unit).alias("kpi_unit"),
+                 previous.getField(measure).alias("previous_value"))
+        for name, measure, unit in OVERALL_KPIS]))
+    change = percent_of(F.col("kpi_value") - F.col("previous_value"), F.col("previous_value"), 2, WIDE_PERCENT,
+                        part_scale=4, whole_scale=4)
+    return valued.select(*key, rows).select(*KPI_COLUMNS, "previous_value", change.try_cast(MONEY).alias("change_pct"))
+
+
 def kpi_changes(kpis: DataFrame) -> DataFrame:
     """Set previous value and change from the same series one calendar month earlier.
 

@@ -10,14 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.cleaning import transform_sales
+from tillroll.operators.cleaning import EXTRACT_COLUMNS, clean_sales, total_fences, transform_sales
 from tillroll.operators.extract import extract_sales, sales_in_range
-from tillroll.operators.rollups import category_kpis, daily_metrics, monthly_kpis, upsert_kpis
+from tillroll.operators.rollups import all_period_kpis, category_kpis, daily_metrics, monthly_kpis, upsert_kpis
 from tillroll.plans import refresh
 from tillroll.session import new_run_dir
 from tillroll.sources.audit import AUDITED, constraint_audit
 from tillroll.sources.conform import conform_and_store
 from tillroll.sources.payloads import ingest_api_payloads, rejected_payloads
+from tillroll.sources.reconcile import missing_sales, payload_reconciliation
 from tillroll.sources.store import Store
 from tillroll.sources.tables import Tables
 from tillroll.streaming.daily_stream import DailyStream, line_contributions, read_sales_stream
@@ -100,6 +101,63 @@ def ingest_api_payloads_job(spark: SparkSession, tables_dir: str,
     return spark.read.parquet(store.path("api_sale_records")).orderBy(F.col("payload_id"), F.col("position"))
 
 
+def payload_reconciliation_job(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """List the sales on which the API's pages and the landed lines disagree, and the records without an id."""
+    t = Tables(spark, tables_dir)
+    store = _store(spark, store_root, "reconciliation")
+    payload_reconciliation(t.sync_payloads, t.sales).write.mode("overwrite").parquet(store.path("payload_differences"))
+    ingest_api_payloads(t.sync_payloads).where(F.col("id").isNull()).write.mode("overwrite").parquet(
+        store.path("payload_records_without_id"))
+    return spark.read.parquet(store.path("payload_differences"))
+
+
+def payload_backfill(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Add the sales that only the API reported to the stored lines and run the full refresh over them.
+
+    Unusable records go to ``quarantined_sales`` with the names of their faulty columns. A
+    second run over the same store adds nothing. Returns the merged daily table.
+    """
+    t = Tables(spark, tables_dir)
+    store = _seeded(spark, t, store_root, "backfill")
+    if not store.exists("sales_transactions"):
+        store.write("sales_transactions", t.sales, staged=False)
+    missing, path = store.stage(
+        missing_sales(t.sync_payloads, store.read("sales_transactions"), t.products, t.regions), "missing_sales")
+    usable = F.size("faulty_columns") == 0
+    missing.where(~usable).write.mode("overwrite").parquet(store.path("quarantined_sales"))
+    store.append("sales_transactions", missing.where(usable))
+    store.remove_staging(path)
+    refresh.refresh_full(store, store.read("sales_transactions"), t.products, t.categories, t.regions)
+    return store.read(refresh.DAILY)
+
+
+def sales_outliers(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Set cleaned lines with an unusual total for their product apart from the others; return them.
+
+    The other lines are written to ``regular_sales``, the outliers to ``sales_outliers``.
+    """
+    t = Tables(spark, tables_dir)
+    store = _store(spark, store_root, "outliers")
+    cleaned, cleaned_path = store.stage(clean_sales(extract_sales(t.sales, t.products, t.categories, t.regions)), "cleaned")
+    fences, fences_path = store.stage(total_fences(cleaned), "fences")
+    lines = cleaned.join(fences, "product_id")
+    regular = F.col("total_amount").between(F.col("lower_fence"), F.col("upper_fence"))
+    lines.where(regular).select(*EXTRACT_COLUMNS).write.mode("overwrite").parquet(store.path("regular_sales"))
+    lines.where(~regular).select("id", "product_id", "total_amount", "lower_fence", "upper_fence").write.mode(
+        "overwrite").parquet(store.path("sales_outliers"))
+    for path in (cleaned_path, fences_path):
+        store.remove_staging(path)
+    return spark.read.parquet(store.path("sales_outliers"))
+
+
+def kpi_all_periods(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Write the KPIs of every period and dimension to ``kpi_all_periods`` and return them."""
+    t = Tables(spark, tables_dir)
+    store = _store(spark, store_root, "kpi-periods")
+    all_period_kpis(t.daily, t.products, t.categories, t.regions).write.mode("overwrite").parquet(store.path("kpi_all_periods"))
+    return spark.read.parquet(store.path("kpi_all_periods"))
+
+
 def stream_daily_metrics(spark: SparkSession, tables_dir: str, store_root: str | None = None,
                          lateness: str = "3 days", files_per_batch: int = 1) -> DataFrame:
     """Stream the sales lines through the daily rollup until all are consumed; return it.

@@ -54,13 +54,16 @@ def accepted(payloads: DataFrame) -> DataFrame:
     return payloads.where(F.col("http_status").between(200, 299))
 
 
-def ingest_api_payloads(payloads: DataFrame) -> DataFrame:
-    """One typed row per sale record of every successful payload, with its 1-based position."""
-    parsed = accepted(payloads).select("payload_id", _records(F.col("body")).alias("records"))
-    exploded = parsed.select("payload_id", F.posexplode("records").alias("pos", "r"))
+def ingest_api_payloads(payloads: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One typed row per sale record of every successful payload, with its 1-based position.
+
+    ``keep`` names further payload columns to carry to each record.
+    """
+    parsed = accepted(payloads).select("payload_id", *keep, _records(F.col("body")).alias("records"))
+    exploded = parsed.select("payload_id", *keep, F.posexplode("records").alias("pos", "r"))
     return exploded.where(F.col("r").isNotNull()).select(
         "payload_id", (F.col("pos") + 1).cast("int").alias("position"),
-        *[_typed(f) for f in RECORD_FIELDS],
+        *[_typed(f) for f in RECORD_FIELDS], *keep,
     )
 
 

@@ -83,6 +83,7 @@ LANDED = {
     "daily_product_metrics": DAILY_PRODUCT_METRICS,
     "kpi_summary": KPI_SUMMARY,
     "api_payloads": API_PAYLOADS,
+    "sync_payloads": API_PAYLOADS,
 }
 
 # The daily rollup as the refresh jobs keep it: natural key and widened measures.

@@ -58,3 +58,7 @@ class Tables:
     @property
     def payloads(self) -> DataFrame:
         return self.read("api_payloads")
+
+    @property
+    def sync_payloads(self) -> DataFrame:
+        return self.read("sync_payloads")
