@@ -23,7 +23,7 @@ from tillroll.llm.packing import pack_documents
 from tillroll.llm.toxicity import score_toxicity
 from tillroll.llm.url_filter import judge_urls
 from tillroll.llm.vector_search import top_matches
-from tillroll.llm.warc import derived_records
+from tillroll.llm.warc import derive, derived_records
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -204,6 +204,21 @@ def test_warc_derivatives(spark):
     assert "outlink: /x" in found[0].content and found[1].content == "T\na & b\nc"
 
 
+def test_warc_headers_are_all_kept_in_any_case():
+    # A made-up response record.
+    page = b"HTTP/1.1 200 OK\r\nset-cookie: a=1\r\nSet-Cookie: b=2\r\nServer: caf\xe9\r\n folded\r\n\r\n<p>x"
+    record = (b"WARC/1.1\r\nwarc-type: response\r\nwarc-record-id: <urn:uuid:1>\r\nWARC-IP-Address: 192.0.2.1\r\n"
+              b"WARC-Payload-Digest: sha1:P\r\nWARC-Concurrent-To: <a>\r\nWARC-Concurrent-To: <b>\r\n\r\n" + page + b"\r\n\r\n")
+    metadata, conversion = derive(record)
+    lines = metadata[9].split("\r\n")
+    assert [line for line in lines if line.startswith("source-header: ")] == [
+        "source-header: warc-type: response", "source-header: warc-record-id: <urn:uuid:1>", "source-header: WARC-IP-Address: 192.0.2.1",
+        "source-header: WARC-Payload-Digest: sha1:P", "source-header: WARC-Concurrent-To: <a>", "source-header: WARC-Concurrent-To: <b>"]
+    assert [line for line in lines if line.startswith("http-header: ")] == [
+        "http-header: set-cookie: a=1", "http-header: Set-Cookie: b=2", "http-header: Server: caf\u00e9 folded"]
+    assert metadata[0] == "<urn:uuid:1>" and conversion[9] == "x"
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     labels = none.select("doc_id", F.lit(1).alias("toxic"))

@@ -30,16 +30,34 @@ def digest(block: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(block).digest()).decode()
 
 
-def fields(head: bytes) -> dict[str, str]:
-    """Header lines by name; names keep their spelling, a repeated name keeps its first value."""
-    found: dict[str, str] = {}
-    for line in head.decode("utf-8", "replace").split("\r\n")[1:]:
+def decoded(line: bytes) -> str:
+    """A header line as UTF-8 or, where it is not, as Latin-1, which loses no byte."""
+    try:
+        return line.decode()
+    except UnicodeDecodeError:
+        return line.decode("latin-1")
+
+
+def headers(head: bytes) -> list[tuple[str, str]]:
+    """All header lines after the first as (name, value), repeats included, in their order and spelling.
+
+    A line that starts with a blank continues the value before it.
+    """
+    found: list[tuple[str, str]] = []
+    for line in map(decoded, re.split(rb"\r?\n", head)[1:]):
         name, colon, value = line.partition(":")
-        if colon:
-            found.setdefault(name.strip(), value.strip())
+        if line[:1] in (" ", "\t") and found:
+            found[-1] = (found[-1][0], f"{found[-1][1]} {line.strip()}".strip())
+        elif colon:
+            found.append((name.strip(), value.strip()))
     return found
 
 
+def by_name(lines: list[tuple[str, str]]) -> dict[str, str]:
+    """The first value of each header by its name in lower case."""
+    return {name.lower(): value for name, value in reversed(lines)}
+
+
 def plain_text(page: str) -> str:
     """The visible text of an HTML page, one line per block element."""
     text = TAG.sub("", BREAK.sub("\n", HIDDEN.sub(" ", page)))
@@ -48,26 +66,28 @@ def plain_text(page: str) -> str:
 
 def build(kind: str, source: dict[str, str], content_type: str, block: bytes) -> tuple:
     """One derived record: its columns and its bytes in WARC/1.1 form. The id follows from the source's id and kind."""
-    origin = source.get("WARC-Record-ID", "")
+    origin = source.get("warc-record-id", "")
     record_id = f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{origin} {kind}')}>"
     named = {"WARC-Type": kind, "WARC-Record-ID": record_id, "WARC-Refers-To": origin,
-             **{name: source[name] for name in COPIED if name in source},
+             **{name: source[name.lower()] for name in COPIED if name.lower() in source},
              "WARC-Block-Digest": digest(block), "Content-Type": content_type, "Content-Length": str(len(block))}
     head = "WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in named.items()) + "\r\n"
-    return (origin, record_id, kind, origin, source.get("WARC-Target-URI"), source.get("WARC-Date"), content_type,
+    return (origin, record_id, kind, origin, source.get("warc-target-uri"), source.get("warc-date"), content_type,
             len(block), named["WARC-Block-Digest"], block.decode("utf-8", "replace"), head.encode() + block + b"\r\n\r\n")
 
 
 def derive(record: bytes | None) -> list[tuple]:
     """The metadata and conversion records of one response record; none for any other record."""
     head, found, block = (record or b"").partition(b"\r\n\r\n")
-    source = fields(head)
-    if not found or source.get("WARC-Type") != "response":
+    source_lines = headers(head)
+    source = by_name(source_lines)
+    if not found or source.get("warc-type") != "response":
         return []
-    length = source.get("Content-Length", "")
+    length = source.get("content-length", "")
     block = block[: int(length)] if length.isdigit() else block.removesuffix(b"\r\n\r\n")
     http, _, body = block.partition(b"\r\n\r\n")
-    answered = {k.lower(): v for k, v in fields(http).items()}
+    http_lines = headers(http)
+    answered = by_name(http_lines)
     status = http.split(b"\r\n", 1)[0].decode("latin-1").split(" ")
     kind = answered.get("content-type", "")
     charset = CHARSET.search(kind)
@@ -77,9 +97,11 @@ def derive(record: bytes | None) -> list[tuple]:
         page = body.decode("utf-8", "replace")
     title = TITLE.search(page)
     about = [("http-status", status[1] if len(status) > 1 else ""), ("http-content-type", kind),
-             ("payload-digest", digest(body)), ("source-block-digest", source.get("WARC-Block-Digest", "")),
+             ("payload-digest", digest(body)), ("source-block-digest", source.get("warc-block-digest", "")),
              ("title", " ".join(html.unescape(title[1]).split()) if title else "")]
     about += [("outlink", " ".join(html.unescape(a or b or c).split())) for a, b, c in LINK.findall(page)]
+    about += [("source-header", f"{name}: {value}") for name, value in source_lines]
+    about += [("http-header", f"{name}: {value}") for name, value in http_lines]
     lines = "".join(f"{name}: {value}\r\n" for name, value in about if value)
     return [build("metadata", source, "application/warc-fields", lines.encode()),
             build("conversion", source, "text/plain", plain_text(page).encode())]
@@ -91,7 +113,8 @@ def derived_records(responses: DataFrame, id_col: str = "page_id", record_col: s
     ``record_col`` holds one whole record as bytes. Each response gives two rows, which keep ``id_col``,
     refer to it by its id, copy its target address and date, and carry their own digest, text and
     record bytes. The metadata record lists the HTTP status and type, payload and source digests, title
-    and links. Null, truncated or other records give no rows; an empty page gives an empty conversion.
+    and links, then every header of the source record (``source-header``) and of its HTTP response (``http-header``),
+    repeats included. Header names are matched in any case. Null, truncated or other records give no rows; an empty page gives an empty conversion.
     Repeated records give repeated rows. Other columns are ignored.
     """
     names = ["_id", *(part.split()[0] for part in OUT.split(", "))]
