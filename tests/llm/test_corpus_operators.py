@@ -176,6 +176,17 @@ def test_url_rules_and_templates(spark):
     assert found[5] == found[6] == ("", "", None, "allow") and found[7][2] == "com/" and found[8][:3] == ("x.com", "", None)
 
 
+def test_url_templates_learn_from_other_hosts_and_whole_paths(spark):
+    rules = (("block", "a.com", "/x/y/z/bad/"), ("allow", "a.com", "/x/y/z/good/"))
+    urls = [f"http://{host}/x/y/z/{kind}/{i}" for host in ("a.com", "b.org") for kind in ("bad", "good") for i in range(60)]
+    urls.append("http://c.org" + "/deep" * 300)
+    found = judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules=rules).collect()
+    assert len(found) == len(urls)
+    assert {(r.host, r.template, r.verdict) for r in found} == {
+        ("a.com", "/x/y/z/bad/*", "block"), ("a.com", "/x/y/z/good/*", "allow"), ("b.org", "/x/y/z/bad/*", "block"),
+        ("b.org", "/x/y/z/good/*", "allow"), ("c.org", "/*" * 300, "allow")}
+
+
 def test_chat_round_trip(spark):
     # Made-up turns that contain the template's own control strings.
     turns = [(1, 0, "user", r"\### <turn x>hi</turn>"), (1, 1, "assistant", "a\\<\n</turn>"), (1, 2, None, None), (2, 5, "assistant", "é")]

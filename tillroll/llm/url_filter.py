@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,6 @@ HOST_RULES = (
     ("block", "net", "/es/"),
     ("block", "net", "/fr/"),
 )
-DEPTH = 3
 LITERAL_SHARE = 0.02
 SMOOTHING = 10.0
 REJECT_PURITY = 0.8
@@ -38,20 +38,46 @@ def longest_rule(host: Column, path: Column, rules: tuple[tuple[str, str, str],
                         for v, h, p in ordered])
 
 
+def templates(pages: DataFrame, literal_share: float) -> DataFrame:
+    """Add each page's ``template`` from its ``host`` and ``_segments``, one level of all paths at a time.
+
+    A page that is alone in its node has no siblings further down, so the rest of its path is ``*`` at once.
+    """
+    node, finished, level = ["host", "template"], [], 0
+    active = pages.withColumn("template", F.lit(""))
+    while True:
+        longer = F.size("_segments") > level
+        finished.append(active.filter(~longer))
+        if active.filter(longer).isEmpty():
+            return reduce(DataFrame.unionByName, finished).drop("_segments")
+        segment = F.get("_segments", F.lit(level))
+        counts = active.groupBy(*node, segment.alias("_segment")).agg(F.count(F.lit(1)).alias("_n"))
+        totals = counts.groupBy(*node).agg(F.sum("_n").alias("_all")).filter("_all > 1")
+        literal = (counts.filter("_n > 1 AND _segment IS NOT NULL").join(totals, node)
+                   .filter(F.col("_n") >= F.col("_all") * literal_share).groupBy(*node).agg(F.collect_list("_segment").alias("_literal")))
+        step = F.when(F.array_contains("_literal", segment), F.concat(F.lit("/"), segment)).otherwise("/*")
+        rest = F.repeat(F.lit("/*"), F.size("_segments") - level)
+        moved = written(active.filter(longer).join(totals.join(literal, node, "left"), node, "left")
+                        .withColumn("template", F.concat("template", F.when(F.col("_all").isNull(), rest).otherwise(step)))
+                        .withColumn("_alone", F.col("_all").isNull()).drop("_all", "_literal"), "url-filter")
+        finished.append(moved.filter("_alone").drop("_alone"))
+        active, level = moved.filter("NOT _alone").drop("_alone"), level + 1
+
+
 def judge_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
-               rules: tuple[tuple[str, str, str], ...] = HOST_RULES, depth: int = DEPTH,
+               rules: tuple[tuple[str, str, str], ...] = HOST_RULES,
                literal_share: float = LITERAL_SHARE, smoothing: float = SMOOTHING,
                reject_purity: float = REJECT_PURITY) -> DataFrame:
     """Judge each URL by the longest rule that fits it, else by its path template.
 
-    Pages that a rule decides are the labels. Level by level below each host, a path
-    segment stays literal when it holds at least ``literal_share`` of its parent's pages
+    Pages that a rule decides are the labels. Level by level below each host, down to the end of
+    every path, a segment stays literal when it holds at least ``literal_share`` of its parent's pages
     (so a parent keeps at most 1 / literal_share literal children) and becomes ``*``
     otherwise. Sibling templates whose share of blocked labels does not differ from their
     parent's by two standard errors are merged and judged together. A template is blocked
-    when its share of blocked labels, smoothed with ``smoothing`` labels at the rate of all
-    pages, reaches ``reject_purity``; a template without labels therefore stays allowed unless most
-    labels are blocks.
+    when its share of blocked labels reaches ``reject_purity``. That share is smoothed with ``smoothing``
+    labels at the rate of its parent, the parent's at the rate of the node above and so on up to the
+    host, the host's at the rate of the same template on other hosts, and that at the rate of all pages.
 
     Returns ``id_col``, ``host``, ``path``, ``rule`` (null if none fits), ``verdict`` and
     ``template``. URLs that are null or have no ``://`` have an empty host and path. One row per
@@ -62,20 +88,8 @@ def judge_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     read = read.withColumn("_rule", longest_rule(F.col("host"), F.col("path"), rules))
     segments = F.filter(F.split("path", "/"), lambda s: s != "")
     read = written(read.select("_id", "host", "path", "_rule.rule", F.col("_rule.verdict").alias("_ruled"),
-                               *[F.coalesce(F.get(segments, F.lit(i)), F.lit("")).alias(f"_s{i}")
-                                 for i in range(depth)]), "url-filter")
-    rows = read.withColumn("template", F.lit(""))
-    for i in range(depth):
-        parent, segment = ["host", "template"], f"_s{i}"
-        counts = rows.groupBy(*parent, segment).agg(F.count(F.lit(1)).alias("_n"))
-        totals = counts.groupBy(*parent).agg(F.sum("_n").alias("_all"))
-        literal = (counts.join(totals, parent).filter(F.col("_n") >= F.col("_all") * literal_share)
-                   .filter((F.col("_n") > 1) & (F.col(segment) != "")).select(*parent, segment, F.lit(True).alias("_literal")))
-        step = (F.when(F.col(segment) == "", "").when(F.col("_literal"), F.concat(F.lit("/"), segment))
-                .otherwise("/*"))
-        rows = (rows.join(literal, [*parent, segment], "left")
-                .withColumn("_parent", F.col("template")).withColumn("template", F.concat("template", step)).drop("_literal"))
-    rows = rows.withColumn("_parent", F.regexp_replace("template", "/[^/]*$", ""))
+                               segments.alias("_segments")), "url-filter")
+    rows = templates(read, literal_share).withColumn("_parent", F.regexp_replace("template", "/[^/]*$", ""))
 
     blocked = F.sum(F.when(F.col("_ruled") == "block", 1).otherwise(0))
     leaves = rows.groupBy("host", "_parent", "template").agg(blocked.alias("_b"), F.count("_ruled").alias("_n"))
@@ -86,10 +100,22 @@ def judge_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     leaves = leaves.join(parents, ["host", "_parent"]).withColumn("_branch", F.when(similar, "").otherwise(F.col("template")))
     merged = leaves.groupBy("host", "_parent", "_branch").agg(F.sum("_b").alias("_mb"), F.sum("_n").alias("_mn"))
     prior = read.select(F.coalesce(F.avg(F.when(F.col("_ruled") == "block", 1.0)
-                                         .when(F.col("_ruled").isNotNull(), 0.0)), F.lit(0.0))).scalar()
-    purity = (F.col("_mb") + smoothing * prior) / (F.col("_mn") + smoothing)
-    judged = (leaves.join(merged, ["host", "_parent", "_branch"])
-              .select("host", "template", F.when(purity >= reject_purity, "block").otherwise("allow").alias("_judged")))
+                                         .when(F.col("_ruled").isNotNull(), 0.0)), F.lit(0.0))).first()[0]
+    above = F.transform(F.sequence(F.lit(1), F.greatest(F.size(F.split("template", "/")) - 1, F.lit(1))),
+                        lambda i: F.array_join(F.slice(F.split("template", "/"), 1, i), "/"))
+    below = leaves.select("host", "template", "_b", "_n", F.posexplode(above).alias("_level", "_node"))
+    nodes = below.groupBy("host", "_node").agg(F.sum("_b").alias("_nb"), F.sum("_n").alias("_nn")).filter("_nn > 0")
+    chains = (below.select("host", "template", "_level", "_node").join(nodes, ["host", "_node"]).groupBy("host", "template")
+              .agg(F.sort_array(F.collect_list(F.struct("_level", "_nb", "_nn"))).alias("_chain")))
+    everywhere = leaves.groupBy("template").agg(F.sum("_b").alias("_eb"), F.sum("_n").alias("_en")).filter("_en > 0")
+
+    smoothed = lambda b, n, rate: (b + smoothing * rate) / (n + smoothing)
+    elsewhere = smoothed(F.coalesce(F.col("_eb") - F.col("_b"), F.lit(0)), F.coalesce(F.col("_en") - F.col("_n"), F.lit(0)), F.lit(prior))
+    inherited = F.coalesce(F.aggregate("_chain", elsewhere, lambda rate, node: smoothed(node["_nb"], node["_nn"], rate)), elsewhere)
+    judged = (leaves.join(merged, ["host", "_parent", "_branch"]).join(chains, ["host", "template"], "left")
+              .join(everywhere, "template", "left").withColumn("_inherited", inherited)
+              .select("host", "template", F.when(smoothed(F.col("_mb"), F.col("_mn"), F.col("_inherited")) >= reject_purity, "block")
+                      .otherwise("allow").alias("_judged")))
     return rows.join(judged, ["host", "template"]).select(
         F.col("_id").alias(id_col), "host", "path", "rule",
         F.coalesce("_ruled", "_judged").alias("verdict"), "template")
