@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tillroll.llm import jaccard_join
 from tillroll.llm.chat_format import conversation_digests, format_conversations, read_turns
 from tillroll.llm.chat_template import TemplateError, compile_template, parse
 from tillroll.llm.exact_dedup import exact_duplicates
@@ -75,6 +76,24 @@ def test_near_duplicates(docs, texts, similarity):
     assert found == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+@pytest.mark.parametrize("region", [2048, 16])
+def test_every_link_is_counted_once(spark, monkeypatch, region):
+    monkeypatch.setattr(jaccard_join, "REGION", region)
+    draw, similarity = random.Random(8), Similarity(2, 80)
+    rows = []
+    for group in range(3):
+        words = [f"g{group}w{i}" for i in range(60)]
+        for _ in range(40):
+            changed = {draw.randrange(60) for _ in range(draw.randint(0, 5))}
+            rows.append(" ".join("new" + str(draw.random()) if i in changed else w for i, w in enumerate(words)))
+    rows += rows[:5] + [None, ""]
+    sets = [set(itertools.pairwise(words_of(t))) for t in rows]
+    expected = {i: sum(i != j and bool(a) and 100 * len(a & b) >= 80 * len(a | b) for j, b in enumerate(sets)) for i, a in enumerate(sets)}
+    table = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    found = near_duplicates(table, similarity, count_links=True).collect()
+    assert {r.doc_id: r.n_links for r in found} == expected and len(found) == len(rows)
+
+
 def test_regions_with_many_close_sets_are_joined_exactly():
     draw, similarity = np.random.default_rng(3), Similarity(3, 80)
     centres = [draw.integers(0, 1 << 60, 60) for _ in range(6)]

@@ -132,25 +132,31 @@ def distances(pivot: np.ndarray, members: np.ndarray, borders: np.ndarray) -> tu
     return shared, len(pivot) + np.diff(borders) - shared
 
 
-def join_region(sets: list[np.ndarray], similarity: Similarity) -> np.ndarray:
+def join_region(sets: list[np.ndarray], similarity: Similarity, pairs: np.ndarray | None = None) -> np.ndarray:
     """For each set the number of the group of linked sets it belongs to. Exact.
 
     Pivots divide a region into Voronoi cells: each set goes to its nearest pivot, and also to any
     pivot not more than twice the linking distance further away, since only such sets can have a partner on the other
     side. Cells are joined the same way until they are small or no longer shrink; then every set is
-    compared with the rest of its cell. Links with sets already in the same group are not looked for.
+    compared with the rest of its cell. Links with sets already in the same group are not looked for, unless
+    ``pairs`` is given: a symmetric matrix of the pairs to compare, of which only the linked ones stay true.
     """
     numbered = np.unique(np.concatenate(sets), return_inverse=True)[1]
     borders = np.append(0, np.cumsum([len(s) for s in sets]))
     group = np.arange(len(sets))
     reach = 1 - similarity.percent / 100
+    near = None if pairs is None else np.zeros_like(pairs)
 
     def compare(pivot: int, others: np.ndarray) -> np.ndarray:
         picked = np.append(0, np.cumsum(borders[others + 1] - borders[others]))
         at = np.repeat(borders[others] - picked[:-1], np.diff(picked)) + np.arange(picked[-1])
         shared, united = distances(numbered[borders[pivot]: borders[pivot + 1]], numbered[at], picked)
-        for near in np.unique(group[others[similarity.linked(shared, united)]]):
-            group[(group == near) | (group == group[pivot])] = min(near, group[pivot])
+        linked = others[similarity.linked(shared, united)]
+        if near is not None:
+            near[pivot, linked] = near[linked, pivot] = True
+        for other in np.unique(group[linked]):
+            if other != group[pivot]:
+                group[(group == other) | (group == group[pivot])] = min(other, group[pivot])
         return 1 - shared / united
 
     waiting = [np.arange(len(sets))]
@@ -165,11 +171,13 @@ def join_region(sets: list[np.ndarray], similarity: Similarity) -> np.ndarray:
                 waiting += [rest[own] for own in inside if own.sum() > 1]
                 continue
             region = rest
-        while len(region) > 1 and (group[region] != group[region[0]]).any():
+        while len(region) > 1 and (pairs is not None or (group[region] != group[region[0]]).any()):
             pivot, region = region[0], region[1:]
-            others = region[group[region] != group[pivot]]
+            others = region[group[region] != group[pivot] if pairs is None else pairs[pivot, region] & ~near[pivot, region]]
             if len(others):
                 compare(pivot, others)
+    if pairs is not None:
+        pairs &= near
     return group
 
 
@@ -182,15 +190,15 @@ def outline(members: np.ndarray) -> bytes:
     return np.minimum(np.bincount((members >> np.uint64(56)).astype(np.int64), minlength=256), 255).astype(np.uint8).tobytes()
 
 
-def regions_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[int], list[bytes], list[int]]]:
-    """Rows (region, id, bytes, size), sorted by region, as one tuple of lists per region."""
-    region, held = None, ([], [], [])
+def regions_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Rows (region, id, further columns), sorted by region, as one tuple of the region and a list per column."""
+    region, held = None, ([],)
     for batch in batches:
         for key, *row in zip(*(column.to_pylist() for column in batch.columns)):
             if key != region:
                 if len(held[0]) > 1:
                     yield region, *held
-                region, held = key, ([], [], [])
+                region, held = key, tuple([] for _ in row)
             for values, value in zip(held, row):
                 values.append(value)
     if len(held[0]) > 1:
@@ -198,8 +206,8 @@ def regions_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[in
 
 
 def possible_partners(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
-    """The members of each region whose outline allows a link with another member."""
-    for region, ids, outlines, sizes in regions_of(batches):
+    """The members of each region whose outline allows a link with another member, with their further columns."""
+    for region, ids, outlines, sizes, *further in regions_of(batches):
         counts = np.frombuffer(b"".join(outlines), dtype=np.uint8).reshape(len(ids), 256).astype(np.int16)
         sizes, kept = np.array(sizes), np.zeros(len(ids), dtype=bool)
         for i in range(len(ids) - 1):
@@ -209,7 +217,9 @@ def possible_partners(batches: Iterator[pa.RecordBatch], similarity: Similarity)
             kept[i + 1:] |= near
         found = np.array(ids)[kept]
         if len(found):
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), region)), pa.array(found)], names=["_region", "_id"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), region)), pa.array(found),
+                                              *[pa.array(np.array(values)[kept]) for values in further]],
+                                             names=["_region", "_id", "_pivot", "_side"][: 2 + len(further)])
 
 
 def region_links(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
@@ -220,8 +230,38 @@ def region_links(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> I
         yield pa.RecordBatch.from_arrays([pa.array(end[ends[0] != ends[1]]) for end in ends], names=["a", "b"])
 
 
+def own_pairs(pivot: int, sides: list[int], met: list[list[int]]) -> np.ndarray:
+    """Which pairs of a region's members belong to it, so that each pair of sets belongs to one region.
+
+    That is the region of the smallest pivot both have met. Where it is dealt out as pairs of blocks, ``sides`` holds
+    each member's block, and two members of one block belong to the region of that block alone, whose sides are -1.
+    """
+    sides = np.array(sides)
+    own = (sides[:, None] != sides) | (sides[:, None] == -1)
+    smaller: dict[int, list[int]] = {}
+    for i, pivots in enumerate(met):
+        for other in pivots:
+            if other < pivot:
+                smaller.setdefault(other, []).append(i)
+    for members in smaller.values():
+        if len(members) > 1:
+            own[np.ix_(members, members)] = False
+    np.fill_diagonal(own, False)
+    return own
+
+
+def region_counts(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
+    """For each document the first of its group in the region and the number of documents its own links there lead to."""
+    for _, ids, packed, pivots, sides, copies, met in regions_of(batches):
+        pairs, copies = own_pairs(pivots[0], sides, met), np.array(copies)
+        if pairs.any():
+            group = join_region([np.frombuffer(members, dtype=np.uint64) for members in packed], similarity, pairs)
+            linked = np.array([copies[row].sum() for row in pairs])
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(np.array(ids)[group]), pa.array(linked)], names=["a", "b", "n"])
+
+
 def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), id_col: str = "doc_id",
-                    text_col: str = "text") -> DataFrame:
+                    text_col: str = "text", count_links: bool = False) -> DataFrame:
     """Group documents connected by links between similar n-gram sets. No link is missed.
 
     Documents with equal sets are one set from the start. Sets that agree on a part of the n-gram
@@ -231,6 +271,8 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), id_c
 
     Returns ``id_col`` (a whole number), ``n_shingles`` (size of the set), ``set_id`` (the smallest id with the same
     set) and ``component_id`` (the smallest id reachable by links, itself included), one row per input row.
+    With ``count_links`` also ``n_links``, the number of other documents that are similar to this one, copies included;
+    every pair of different sets that may be similar is then compared, also within a group.
     Texts that are null or have no words are linked with nothing. Rows with a null id keep null ids, linked
     with nothing. An empty table gives no rows.
     """
@@ -260,7 +302,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), id_c
 
     profiles = written(rows.mapInArrow(profile, "_id long, n_shingles long, _set binary, _cells array<long>, _outline binary"), "jaccard")
     linkable = profiles.filter("_set IS NOT NULL AND _id IS NOT NULL")
-    sets = linkable.groupBy("_set").agg(F.min("_id").alias("set_id"))
+    sets = linkable.groupBy("_set").agg(F.min("_id").alias("set_id"), *[F.count(F.lit(1)).alias("_copies")] * count_links)
     later = linkable.select("_id", "_set").join(sets, "_set").filter("_id <> set_id").select("_id")
     held = (rows_without_ids(linkable.select("_id", "_cells"), "_id", written(later, "jaccard"), "_id")
             .select("_id", F.explode("_cells").alias("_cell")))
@@ -271,29 +313,44 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), id_c
     sizes = met.groupBy("_pivot").agg(F.ceil(F.count(F.lit(1)) / REGION).alias("_blocks"))
     own = F.pmod(F.xxhash64("_id"), "_blocks")
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1))
+    further = ["_pivot", "_side"] if count_links else []
     dealt = met.join(sizes, "_pivot").withColumn("_other", other).select(
-        F.xxhash64("_pivot", F.least(own, "_other"), F.greatest(own, "_other")).alias("_region"), "_id")
+        F.xxhash64("_pivot", F.least(own, "_other"), F.greatest(own, "_other")).alias("_region"), "_id",
+        *[F.col("_pivot"), F.when(own == F.col("_other"), -1).otherwise(own).alias("_side")][: len(further)])
 
     by_region = lambda df: df.repartition("_region").sortWithinPartitions("_region")
-    outlined = dealt.join(linkable.select("_id", "_outline", "n_shingles"), "_id").select("_region", "_id", "_outline", "n_shingles")
+    outlined = dealt.join(linkable.select("_id", "_outline", "n_shingles"), "_id").select("_region", "_id", "_outline", "n_shingles", *further)
     possible = written(by_region(outlined).mapInArrow(lambda batches: possible_partners(batches, similarity),
-                                                      "_region long, _id long"), "jaccard")
+                                                      ", ".join(f"{name} long" for name in ["_region", "_id", *further])), "jaccard")
     wanted = F.broadcast(slots_of(possible, "_id"))
     packed = (rows.withColumn("_slot", slot_of("_id")).join(wanted, "_slot", "left_semi").select("_text", "_id")
               .mapInArrow(members, "_id long, _members binary"))
-    together = possible.join(packed, "_id").select("_region", "_id", "_members", F.lit(0).alias("_size"))
-    links = by_region(together).mapInArrow(lambda batches: region_links(batches, similarity), "a long, b long")
+    together = possible.join(packed, "_id")
+    if count_links:
+        pivots_met = met.join(wanted, slot_of("_id") == F.col("_slot"), "left_semi").groupBy("_id").agg(F.collect_list("_pivot").alias("_met"))
+        together = (together.join(sets.select(F.col("set_id").alias("_id"), "_copies"), "_id").join(pivots_met, "_id")
+                    .select("_region", "_id", "_members", *further, "_copies", "_met"))
+        links = written(by_region(together).mapInArrow(lambda batches: region_counts(batches, similarity), "a long, b long, n long"), "jaccard")
+    else:
+        together = together.select("_region", "_id", "_members", F.lit(0).alias("_size"))
+        links = by_region(together).mapInArrow(lambda batches: region_links(batches, similarity), "a long, b long")
     groups = components(links)
+    counted = []
+    if count_links:
+        sets = (sets.join(links.groupBy(F.col("a").alias("set_id")).agg(F.sum("n").alias("_linked")), "set_id", "left")
+                .select("_set", "set_id", (F.col("_copies") - 1 + F.coalesce("_linked", F.lit(0))).alias("n_links")))
+        counted = ["n_links"]
 
     named = (linkable.select("_id", "n_shingles", "_set").join(sets, "_set")
              .join(groups, F.col("set_id") == F.col("id"), "left")
-             .select("_id", "n_shingles", "set_id", F.coalesce("component_id", "set_id").alias("component_id")))
+             .select("_id", "n_shingles", "set_id", F.coalesce("component_id", "set_id").alias("component_id"), *counted))
     alone = profiles.filter("_set IS NULL OR _id IS NULL").select(
-        "_id", "n_shingles", F.col("_id").alias("set_id"), F.col("_id").alias("component_id"))
+        "_id", "n_shingles", F.col("_id").alias("set_id"), F.col("_id").alias("component_id"),
+        *[F.lit(0).cast("long").alias(name) for name in counted])
     return named.unionByName(alone).withColumnRenamed("_id", id_col)
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Groups of documents that share at least nine tenths of their three-word runs."""
+    """Groups of documents that share at least nine tenths of their three-word runs, and each one's number of links."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
-    return near_duplicates(docs, Similarity(words=3, percent=90))
+    return near_duplicates(docs, Similarity(words=3, percent=90), count_links=True)
