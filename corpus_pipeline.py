@@ -28,12 +28,14 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 def remove_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each text, the one with the largest id; of a repeated row, one."""
-    verdicts = exact_duplicates(docs)
-    repeated = verdicts.filter("kept").groupBy("doc_id").count().filter("count > 1").select("doc_id")
-    leave = written(verdicts.filter("NOT kept").select("doc_id", F.lit(False).alias("again"))
+    row = F.concat(F.col("doc_id").cast("string"), F.lit(" "), F.sha2(F.coalesce("text", F.lit("")), 256))
+    keyed = docs.withColumn("_row", row)
+    verdicts = exact_duplicates(keyed, carry=("_row",))
+    repeated = verdicts.filter("kept").groupBy("_row").count().filter("count > 1").select("_row")
+    leave = written(verdicts.filter("NOT kept").select("_row", F.lit(False).alias("again"))
                     .unionByName(repeated.withColumn("again", F.lit(True))), "pipeline")
-    return rows_without_ids(docs, "doc_id", leave, "doc_id").unionByName(
-        rows_with_ids(docs, "doc_id", leave.filter("again"), "doc_id").dropDuplicates(["doc_id", "text"]))
+    return rows_without_ids(keyed, "_row", leave, "_row").unionByName(
+        rows_with_ids(keyed, "_row", leave.filter("again"), "_row").dropDuplicates(["_row"])).drop("_row")
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

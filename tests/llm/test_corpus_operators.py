@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import remove_copies
 from tillroll.llm import jaccard_join
 from tillroll.llm.chat_format import conversation_digests, format_conversations, read_turns
 from tillroll.llm.chat_template import TemplateError, compile_template, parse
@@ -61,6 +62,11 @@ def test_exact_duplicates(docs, texts):
     assert found == {i: (max(g), len(g), i == max(g)) for g in groups.values() for i in g}
 
 
+def test_a_text_stays_when_its_id_also_stands_on_a_copy(spark):
+    table = spark.createDataFrame([(5, "x"), (9, "x"), (5, "y"), (7, "z"), (7, "z")], "doc_id long, text string")
+    assert sorted(map(tuple, remove_copies(spark, table, "").collect())) == [(5, "y"), (7, "z"), (9, "x")]
+
+
 @pytest.mark.parametrize("similarity", [Similarity(3, 90), Similarity(5, 80)])
 def test_near_duplicates(docs, texts, similarity):
     sets = {}
