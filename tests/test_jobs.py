@@ -44,6 +44,7 @@ def _fresh_root(work_dir: str, label: str) -> str:
     ("upsert_daily_metrics", jobs.upsert_daily_metrics_job),
     ("upsert_kpis", jobs.upsert_kpis_job),
     ("bootstrap_store", jobs.bootstrap_store),
+    ("store_rebuild", jobs.store_rebuild),
     ("conform_and_store_tables", jobs.conform_and_store_tables),
     ("payload_reconciliation", jobs.payload_reconciliation_job),
     ("payload_backfill", jobs.payload_backfill),
@@ -65,7 +66,7 @@ def test_backfill_adds_or_quarantines_each_missing_sale_once(spark, work_dir):
     first = spark_rows(jobs.payload_backfill(spark, folder, store_root=root))
     lines = store.read("sales_transactions").count()
     missing = {r.sale_id for r in jobs.payload_reconciliation_job(spark, folder).where("status = 'missing'").collect()}
-    quarantined = {r.id: r.faulty_columns for r in spark.read.parquet(store.path("quarantined_sales")).collect()}
+    quarantined = {r.id: r.faulty_columns for r in store.read("quarantined_sales").collect()}
     added = {r.id for r in store.read("sales_transactions").join(
         Tables(spark, folder).sales.select("id"), "id", "left_anti").collect()}
     assert quarantined and all(quarantined.values())
@@ -79,7 +80,7 @@ def test_outliers_and_other_lines_are_the_cleaned_lines(spark, work_dir):
     from tillroll.plans import reads
     root = _fresh_root(work_dir, "outliers")
     outliers = {r.id for r in jobs.sales_outliers(spark, tables_dir(SCALE), store_root=root).collect()}
-    others = {r.id for r in spark.read.parquet(f"{root}/regular_sales").collect()}
+    others = {r.id for r in Store(spark, root).read("regular_sales").collect()}
     cleaned = {r.id for r in reads.clean_sales(spark, tables_dir(SCALE)).collect()}
     assert outliers and not outliers & others and outliers | others == cleaned
 
@@ -232,8 +233,10 @@ def test_refresh_report_counts(spark, work_dir, con):
     t = Tables(spark, tables_dir(SCALE))
     expected_kpis = rollups.monthly_kpis(updates).count() + rollups.category_kpis(updates, t.products, t.categories).count()
     assert row.kpi_rows_loaded == expected_kpis
-    stored = Store(spark, root).read(refresh.KPIS)
-    assert row.changes_updated == stored.where("previous_value IS NOT NULL").count()
+    series = ["kpi_name", "period_type", "dimension_type", "dimension_value", "period_start"]
+    stored = Store(spark, root).read(refresh.KPIS).select(*series)
+    a_month_on = stored.withColumn("period_start", F.add_months("period_start", 1))
+    assert row.changes_updated == stored.join(a_month_on, series).count()
     assert row.months_touched == updates.select(F.trunc("metric_date", "month")).distinct().count()
 
 

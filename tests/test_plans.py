@@ -65,7 +65,7 @@ def test_month_partitions_are_pruned(spark, work_dir):
     from tillroll.sources.store import Store
     store = Store(spark, f"{work_dir}/tests/pruning")
     conform_and_store(spark, tables_dir("sf0.001"), store, names=("sales_transactions",))
-    stored = spark.read.schema(store.schema("sales_transactions")).parquet(store.path("sales_transactions"))
+    stored = store.read("sales_transactions", with_month=True)
     window = extract.sales_in_range(stored, "2026-10-13", "2026-10-15 12:00:00")
     plan = window._jdf.queryExecution().sparkPlan().toString()
     assert "PartitionFilters: [isnotnull(month" in plan and "2026-10-01" in plan

@@ -99,7 +99,7 @@ def test_store_knows_written_tables_without_success_markers(spark, work_dir):
         store = Store(spark, os.path.join(work_dir, "tests", "no-markers"))
         assert not store.exists("kpi_summary")
         store.write("kpi_summary", spark.read.schema(schemas.KPI_SUMMARY).parquet(
-            f"{tables_dir('sf0.001')}/kpi_summary.parquet"), staged=False)
+            f"{tables_dir('sf0.001')}/kpi_summary.parquet"))
         assert store.exists("kpi_summary")
     finally:
         spark.sparkContext._jsc.hadoopConfiguration().set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")

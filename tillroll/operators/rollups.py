@@ -15,8 +15,10 @@ from tillroll.sources.schemas import DAILY_STORE, KPI_ROW, KPI_STORE
 
 WIDE_PERCENT = DecimalType(36, 2)
 DAILY_COLUMNS = tuple(f.name for f in DAILY_STORE.fields)
+DAILY_KEYS = ("product_id", "region_id", "metric_date")
 KPI_COLUMNS = tuple(f.name for f in KPI_ROW.fields)
 KPI_STORE_COLUMNS = tuple(f.name for f in KPI_STORE.fields)
+KPI_KEYS = ("kpi_name", "period_type", "period_start", "dimension_type", "dimension_value")
 
 # The company-wide KPIs: name, measure and unit.
 OVERALL_KPIS = (
@@ -203,12 +205,13 @@ def all_period_kpis(daily: DataFrame, products: DataFrame, categories: DataFrame
     return valued.select(*key, rows).select(*KPI_COLUMNS, "previous_value", change.try_cast(MONEY).alias("change_pct"))
 
 
-def kpi_changes(kpis: DataFrame) -> DataFrame:
+def kpi_changes(kpis: DataFrame, updated_col: str | None = None) -> DataFrame:
     """Set previous value and change from the same series one calendar month earlier.
 
     The match is an equi-join on the series columns and the shifted month; plain
     equality means a NULL dimension never matches. Rows without a match keep their
     stored previous value and change. A change too large for the column is NULL.
+    ``updated_col`` names an extra column that says which rows had a match.
     """
     cur = kpis.select(*KPI_STORE_COLUMNS).alias("cur")
     prev = kpis.select(
@@ -235,6 +238,7 @@ def kpi_changes(kpis: DataFrame) -> DataFrame:
         *[F.col(f"cur.{c}") for c in KPI_COLUMNS],
         F.when(matched, pv).otherwise(F.col("cur.previous_value")).cast(KPI_VALUE).alias("previous_value"),
         F.when(matched, change.try_cast(PERCENT)).otherwise(F.col("cur.change_pct")).alias("change_pct"),
+        *([matched.alias(updated_col)] if updated_col else []),
     )
 
 
@@ -243,7 +247,7 @@ def upsert_daily_metrics(target: DataFrame, updates: DataFrame) -> DataFrame:
 
     Keys match with NULL equal to NULL. Update keys must be unique, as a rollup's are.
     """
-    keys = ["product_id", "region_id", "metric_date"]
+    keys = DAILY_KEYS
     tgt = target.select(*DAILY_COLUMNS)
     upd = updates.select(*DAILY_COLUMNS)
     cond = [tgt[k].eqNullSafe(upd[k]) for k in keys]
@@ -256,7 +260,7 @@ def upsert_kpis(target: DataFrame, updates: DataFrame) -> DataFrame:
 
     A full outer join with presence flags, so an update to NULL still replaces.
     """
-    keys = ["kpi_name", "period_type", "period_start", "dimension_type", "dimension_value"]
+    keys = KPI_KEYS
     tgt = target.select(*KPI_STORE_COLUMNS, F.lit(True).alias("_in_target")).alias("t")
     upd = updates.select(
         *keys, "kpi_value", "kpi_unit", "period_end", F.lit(True).alias("_in_updates")
@@ -308,3 +312,21 @@ def rollup_drift(stored: DataFrame, computed: DataFrame) -> DataFrame:
         revenue(is_stored).alias("stored_revenue"),
         revenue(~is_stored).alias("computed_revenue"),
     )
+
+
+def kpi_restatements(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The KPI figures that differ between two states of the KPI table.
+
+    Rows meet on series and period, NULL equal to NULL. A figure is ``removed``, ``added`` or, where its value differs
+    (NULL from any number), ``changed``. Rows of ``before`` sharing a key each count.
+    """
+    sides = [rows.select(*KPI_KEYS, F.col("kpi_value").cast(KPI_VALUE).alias("value"), F.lit(True).alias("held")).alias(name)
+             for name, rows in (("old", before), ("new", after))]
+    same_key = [F.col(f"old.{k}").eqNullSafe(F.col(f"new.{k}")) for k in KPI_KEYS]
+    in_old, in_new = F.col("old.held").isNotNull(), F.col("new.held").isNotNull()
+    status = F.when(~in_new, "removed").when(~in_old, "added").when(
+        ~F.col("old.value").eqNullSafe(F.col("new.value")), "changed")
+    return sides[0].join(sides[1], same_key, "full").select(
+        *[F.when(in_old, F.col(f"old.{k}")).otherwise(F.col(f"new.{k}")).alias(k) for k in KPI_KEYS],
+        status.alias("status"), F.col("old.value").alias("old_value"), F.col("new.value").alias("new_value"),
+    ).where(F.col("status").isNotNull())

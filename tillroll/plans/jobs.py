@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import EXTRACT_COLUMNS, clean_sales, total_fences, transform_sales
 from tillroll.operators.extract import extract_sales, sales_in_range
-from tillroll.operators.rollups import all_period_kpis, category_kpis, daily_metrics, monthly_kpis, upsert_kpis
+from tillroll.operators.rollups import (all_period_kpis, category_kpis, daily_metrics, kpi_restatements, monthly_kpis,
+                                        upsert_kpis)
 from tillroll.plans import refresh
 from tillroll.session import new_run_dir
 from tillroll.sources.audit import AUDITED, constraint_audit
@@ -60,6 +61,15 @@ def bootstrap_store(spark: SparkSession, tables_dir: str, store_root: str | None
     return refresh.bootstrap_store(store, t.sales, t.products, t.categories, t.regions)
 
 
+def store_rebuild(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Rebuild the stored rollup and KPIs from today's sales lines; return every published KPI figure this restates."""
+    t = Tables(spark, tables_dir)
+    store = _seeded(spark, t, store_root, "rebuild")
+    versions = refresh.rebuild_store(store, t.sales, t.products, t.categories, t.regions)
+    before, after = versions or (store.versions()[-1],) * 2
+    return kpi_restatements(store.read(refresh.KPIS, version=before), store.read(refresh.KPIS, version=after))
+
+
 def upsert_daily_metrics_job(spark: SparkSession, tables_dir: str, store_root: str | None = None,
                              since: str = "2026-09-01 00:00:00") -> DataFrame:
     """Merge the rollup of sales since ``since`` into the stored daily table, in place."""
@@ -87,8 +97,7 @@ def conform_and_store_tables(spark: SparkSession, tables_dir: str,
     """Conform all seven tables into a store; returns the stored sales lines with their month."""
     store = _store(spark, store_root, "conformed")
     conform_and_store(spark, tables_dir, store)
-    path = store.path("sales_transactions")
-    return spark.read.schema(store.schema("sales_transactions")).parquet(path)
+    return store.read("sales_transactions", with_month=True)
 
 
 def ingest_api_payloads_job(spark: SparkSession, tables_dir: str,
@@ -96,19 +105,20 @@ def ingest_api_payloads_job(spark: SparkSession, tables_dir: str,
     """Flatten landed payloads into a records table and a list of rejected payloads."""
     t = Tables(spark, tables_dir)
     store = _store(spark, store_root, "payloads")
-    ingest_api_payloads(t.payloads).write.mode("overwrite").parquet(store.path("api_sale_records"))
-    rejected_payloads(t.payloads).write.mode("overwrite").parquet(store.path("api_rejected_payloads"))
-    return spark.read.parquet(store.path("api_sale_records")).orderBy(F.col("payload_id"), F.col("position"))
+    with store.commit():
+        store.write("api_sale_records", ingest_api_payloads(t.payloads))
+        store.write("api_rejected_payloads", rejected_payloads(t.payloads))
+    return store.read("api_sale_records").orderBy(F.col("payload_id"), F.col("position"))
 
 
 def payload_reconciliation_job(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """List the sales on which the API's pages and the landed lines disagree, and the records without an id."""
     t = Tables(spark, tables_dir)
     store = _store(spark, store_root, "reconciliation")
-    payload_reconciliation(t.sync_payloads, t.sales).write.mode("overwrite").parquet(store.path("payload_differences"))
-    ingest_api_payloads(t.sync_payloads).where(F.col("id").isNull()).write.mode("overwrite").parquet(
-        store.path("payload_records_without_id"))
-    return spark.read.parquet(store.path("payload_differences"))
+    with store.commit():
+        store.write("payload_differences", payload_reconciliation(t.sync_payloads, t.sales))
+        store.write("payload_records_without_id", ingest_api_payloads(t.sync_payloads).where(F.col("id").isNull()))
+    return store.read("payload_differences")
 
 
 def payload_backfill(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
@@ -119,15 +129,16 @@ def payload_backfill(spark: SparkSession, tables_dir: str, store_root: str | Non
     """
     t = Tables(spark, tables_dir)
     store = _seeded(spark, t, store_root, "backfill")
-    if not store.exists("sales_transactions"):
-        store.write("sales_transactions", t.sales, staged=False)
-    missing, path = store.stage(
-        missing_sales(t.sync_payloads, store.read("sales_transactions"), t.products, t.regions), "missing_sales")
-    usable = F.size("faulty_columns") == 0
-    missing.where(~usable).write.mode("overwrite").parquet(store.path("quarantined_sales"))
-    store.append("sales_transactions", missing.where(usable))
+    with store.commit():
+        if not store.exists("sales_transactions"):
+            store.write("sales_transactions", t.sales)
+        missing, path = store.stage(
+            missing_sales(t.sync_payloads, store.read("sales_transactions"), t.products, t.regions), "missing_sales")
+        usable = F.size("faulty_columns") == 0
+        store.write("quarantined_sales", missing.where(~usable))
+        store.append("sales_transactions", missing.where(usable))
+        refresh.refresh_full(store, store.read("sales_transactions"), t.products, t.categories, t.regions)
     store.remove_staging(path)
-    refresh.refresh_full(store, store.read("sales_transactions"), t.products, t.categories, t.regions)
     return store.read(refresh.DAILY)
 
 
@@ -142,20 +153,21 @@ def sales_outliers(spark: SparkSession, tables_dir: str, store_root: str | None
     fences, fences_path = store.stage(total_fences(cleaned), "fences")
     lines = cleaned.join(fences, "product_id")
     regular = F.col("total_amount").between(F.col("lower_fence"), F.col("upper_fence"))
-    lines.where(regular).select(*EXTRACT_COLUMNS).write.mode("overwrite").parquet(store.path("regular_sales"))
-    lines.where(~regular).select("id", "product_id", "total_amount", "lower_fence", "upper_fence").write.mode(
-        "overwrite").parquet(store.path("sales_outliers"))
+    with store.commit():
+        store.write("regular_sales", lines.where(regular).select(*EXTRACT_COLUMNS))
+        store.write("sales_outliers", lines.where(~regular).select(
+            "id", "product_id", "total_amount", "lower_fence", "upper_fence"))
     for path in (cleaned_path, fences_path):
         store.remove_staging(path)
-    return spark.read.parquet(store.path("sales_outliers"))
+    return store.read("sales_outliers")
 
 
 def kpi_all_periods(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Write the KPIs of every period and dimension to ``kpi_all_periods`` and return them."""
     t = Tables(spark, tables_dir)
     store = _store(spark, store_root, "kpi-periods")
-    all_period_kpis(t.daily, t.products, t.categories, t.regions).write.mode("overwrite").parquet(store.path("kpi_all_periods"))
-    return spark.read.parquet(store.path("kpi_all_periods"))
+    store.write("kpi_all_periods", all_period_kpis(t.daily, t.products, t.categories, t.regions))
+    return store.read("kpi_all_periods")
 
 
 def stream_daily_metrics(spark: SparkSession, tables_dir: str, store_root: str | None = None,

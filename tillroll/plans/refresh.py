@@ -6,15 +6,17 @@
   reflect only the slice that happened to be re-read.
 * ``bootstrap_store``: first load of an empty store from raw lines.
 
+* ``rebuild_store``: replaces both tables by what today's lines give.
+
 Each job reads the sales once, stages the new daily rows (a lineage cut), merges
-them into the months they touch, and rewrites only those months. Only the list of
-touched months and a few counters reach the driver.
+them into the files they touch, and publishes the daily and the KPI table together. Only the lists of
+touched months and files and a few counters reach the driver.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -23,6 +25,7 @@ from tillroll.functions.calendar import parse_instant
 from tillroll.operators.cleaning import transform_sales
 from tillroll.operators.extract import extract_sales
 from tillroll.operators.rollups import (
+    DAILY_KEYS,
     KPI_STORE_COLUMNS,
     category_kpis,
     daily_metrics,
@@ -55,22 +58,18 @@ def _kpis_with_history(kpis: DataFrame) -> DataFrame:
     return kpis.withColumn("previous_value", F.lit(None)).withColumn("change_pct", F.lit(None))
 
 
-def _merge_kpis(store: Store, updates: DataFrame) -> tuple[int, int, int]:
-    """Upsert KPI rows, recompute month-over-month changes, write; return counts.
+def _merge_kpis(store: Store, updates: DataFrame) -> tuple[int, int]:
+    """Upsert KPI rows, recompute month-over-month changes, write.
 
-    Returns the number of update rows, rows written, and rows with a previous value.
+    Returns the number of update rows and of rows whose change was recomputed.
     """
     seen = Observation("kpi_updates")
     counted_updates = updates.observe(seen, F.count(F.lit(1)).alias("rows"))
     written = Observation("kpi_merge")
-    merged = kpi_changes(upsert_kpis(store.read(KPIS), counted_updates)).observe(
-        written,
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("previous_value").isNotNull()).alias("with_history"),
-    )
+    merged = kpi_changes(upsert_kpis(store.read(KPIS), counted_updates), "_updated").observe(
+        written, F.count_if("_updated").alias("changes"))
     store.write(KPIS, merged.select(*KPI_STORE_COLUMNS))
-    totals = written.get
-    return int(seen.get.get("rows", 0)), int(totals.get("rows", 0)), int(totals.get("with_history", 0))
+    return int(seen.get.get("rows", 0)), int(written.get.get("changes", 0))
 
 
 def _apply_daily(store: Store, lines: DataFrame, products: DataFrame, categories: DataFrame,
@@ -79,54 +78,34 @@ def _apply_daily(store: Store, lines: DataFrame, products: DataFrame, categories
     counted_lines = lines.observe(obs, F.count(F.lit(1)).alias("lines"))
     updates = daily_metrics(transform_sales(counted_lines))
     staged, staging_path = store.stage(store.with_month(DAILY, updates), "daily_updates")
-    per_month = staged.groupBy("month").count().collect()
-    if not per_month:
-        # No line survived (or none was read): nothing is written.
-        store.remove_staging(staging_path)
-        return RefreshReport(0, 0, 0, 0)
-    n_lines = int(obs.get.get("lines", 0))
-    report = apply_daily_updates(store, staged, products, categories, kpis_from_merged,
-                                 per_month={r["month"]: r["count"] for r in per_month})
+    report = apply_daily_updates(store, staged, products, categories, kpis_from_merged)
     store.remove_staging(staging_path)
-    return RefreshReport(n_lines, report.daily_rows_loaded, report.kpi_rows_loaded,
-                         report.changes_updated, report.months_touched)
+    return replace(report, lines_processed=int(obs.get.get("lines", 0)) if report.months_touched else 0)
 
 
 def apply_daily_updates(store: Store, staged: DataFrame, products: DataFrame,
-                        categories: DataFrame, kpis_from_merged: bool,
-                        per_month: dict | None = None) -> RefreshReport:
-    """Merge staged daily rows (with their ``month``) into the store and refresh the KPIs.
+                        categories: DataFrame, kpis_from_merged: bool) -> RefreshReport:
+    """Merge staged daily rows (with their ``month``) into the store and refresh the KPIs, as one version.
 
-    Only the months present in the updates are read, merged and rewritten. KPI
+    Only the months present in the updates are read, and only files with replaced rows rewritten. KPI
     updates come from the merged months (``kpis_from_merged``) or from the updates
     alone, are upserted into the KPI table, and the month-over-month changes are
-    recomputed. Applying the same updates again leaves both tables unchanged.
-    ``per_month`` (row counts by month) saves a pass when the caller has it.
+    recomputed. Readers see both tables as before or both as after. Applying the same updates again
+    leaves both tables unchanged. Without updates nothing is written.
     """
-    per_month = merge_daily_updates(store, staged, per_month)
-    if not per_month:
-        return RefreshReport(0, 0, 0, 0)
-    months = sorted(per_month)
-    fresh = staged.drop("month")
-
-    basis = store.read(DAILY, months) if kpis_from_merged else fresh
-    kpi_updates = monthly_kpis(basis).unionByName(category_kpis(basis, products, categories))
-    n_kpis, _, changes = _merge_kpis(store, kpi_updates)
-    return RefreshReport(0, int(sum(per_month.values())), n_kpis, changes, tuple(months))
+    with store.commit():
+        per_month = merge_daily_updates(store, staged)
+        if not per_month:
+            return RefreshReport(0, 0, 0, 0)
+        months = sorted(per_month)
+        basis = store.read(DAILY, months) if kpis_from_merged else staged.drop("month")
+        n_kpis, changes = _merge_kpis(store, monthly_kpis(basis).unionByName(category_kpis(basis, products, categories)))
+    return RefreshReport(0, sum(per_month.values()), n_kpis, changes, tuple(months))
 
 
-def merge_daily_updates(store: Store, staged: DataFrame, per_month: dict | None = None) -> dict:
-    """Merge staged daily rows (with their ``month``) into the stored daily table.
-
-    Only the months present in the updates are read, merged and rewritten; returns the
-    update row count per month (empty when there were no updates).
-    """
-    if per_month is None:
-        per_month = {r["month"]: r["count"] for r in staged.groupBy("month").count().collect()}
-    if per_month:
-        merged = upsert_daily_metrics(store.read(DAILY, sorted(per_month)), staged.drop("month"))
-        store.replace_months(DAILY, merged)
-    return per_month
+def merge_daily_updates(store: Store, staged: DataFrame) -> dict:
+    """Merge staged daily rows (with their ``month``) into the stored daily table; return their number per month."""
+    return store.merge(DAILY, staged, DAILY_KEYS, upsert_daily_metrics)
 
 
 def refresh_full(store: Store, sales: DataFrame, products: DataFrame, categories: DataFrame,
@@ -166,21 +145,41 @@ def bootstrap_store(store: Store, sales: DataFrame, products: DataFrame,
     views named ``product_performance``, ``regional_performance`` and
     ``monthly_trends`` over the stored daily table.
     """
-    store.write(DAILY, daily_metrics_raw(sales, products), staged=False)
-    daily = store.read(DAILY)
-    kpis = _kpis_with_history(
-        monthly_kpis_bootstrap(daily).unionByName(category_kpis(daily, products, categories))
-    )
-    store.write(KPIS, kpis, staged=False)
+    with store.commit():
+        store.write(DAILY, daily_metrics_raw(sales, products))
+        daily = store.read(DAILY)
+        store.write(KPIS, _kpis_with_history(
+            monthly_kpis_bootstrap(daily).unionByName(category_kpis(daily, products, categories))))
     product_performance(daily, products, categories).createOrReplaceTempView("product_performance")
     regional_performance(daily, regions).createOrReplaceTempView("regional_performance")
     monthly_trends(daily).createOrReplaceTempView("monthly_trends")
     return store.read(KPIS)
 
 
+def rebuild_store(store: Store, sales: DataFrame, products: DataFrame, categories: DataFrame,
+                  regions: DataFrame) -> tuple[int, int] | None:
+    """Replace the daily rollup and the KPIs by what today's sales lines give, both at once.
+
+    Stored rows that no sale supports disappear. Returns the versions before and after, which both stay
+    readable; None if the lines give no daily rows, in which case nothing is written.
+    """
+    lines = extract_sales(sales, products, categories, regions)
+    daily, path = store.stage(daily_metrics(transform_sales(lines)), "rebuilt_daily")
+    versions = None
+    if not daily.isEmpty():
+        before = store.versions()[-1]
+        with store.commit():
+            store.write(DAILY, daily)
+            kpis = monthly_kpis(daily).unionByName(category_kpis(daily, products, categories))
+            store.write(KPIS, kpi_changes(_kpis_with_history(kpis)))
+        versions = before, before + 1
+    store.remove_staging(path)
+    return versions
+
+
 def seed_store(store: Store, stored_daily: DataFrame, stored_kpis: DataFrame) -> None:
     """Load the daily rollup and KPI table as left by earlier refreshes, if not yet stored."""
-    if not store.exists(DAILY):
-        store.write(DAILY, stored_daily, staged=False)
-    if not store.exists(KPIS):
-        store.write(KPIS, stored_kpis, staged=False)
+    with store.commit():
+        for name, rows in ((DAILY, stored_daily), (KPIS, stored_kpis)):
+            if not store.exists(name):
+                store.write(name, rows)

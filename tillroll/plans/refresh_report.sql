@@ -90,6 +90,7 @@ upserted AS (
 SELECT cur.kpi_name, cur.kpi_value, cur.kpi_unit, cur.period_type, cur.period_start, cur.period_end,
        cur.dimension_type, cur.dimension_value,
        CAST(CASE WHEN prev.kpi_name IS NOT NULL THEN prev.kpi_value ELSE cur.previous_value END AS DECIMAL(24,4)) AS previous_value,
+       prev.kpi_name IS NOT NULL AS updated,
        CAST(CASE WHEN prev.kpi_name IS NULL THEN cur.change_pct
                  WHEN prev.kpi_value IS NULL OR prev.kpi_value = 0 OR cur.kpi_value IS NULL THEN NULL
                  ELSE (CASE WHEN ((CAST((prev.kpi_value) * 10000 AS HUGEINT) * 10000)) = 0 THEN NULL ELSE CAST(sign((CAST((((cur.kpi_value - prev.kpi_value)) * 100) * 10000 AS HUGEINT) * 1000000)) * sign((CAST((prev.kpi_value) * 10000 AS HUGEINT) * 10000)) * ((2 * abs((CAST((((cur.kpi_value - prev.kpi_value)) * 100) * 10000 AS HUGEINT) * 1000000)) + abs((CAST((prev.kpi_value) * 10000 AS HUGEINT) * 10000))) // (2 * abs((CAST((prev.kpi_value) * 10000 AS HUGEINT) * 10000)))) AS DECIMAL(38,0)) * 0.01 END) END AS DECIMAL(12,2)) AS change_pct
@@ -102,5 +103,5 @@ LEFT JOIN upserted prev
 SELECT CAST((SELECT COUNT(*) FROM ext) AS BIGINT) AS lines_processed,
        CAST((SELECT COUNT(*) FROM sd) AS BIGINT) AS daily_rows_loaded,
        CAST((SELECT COUNT(*) FROM upd) AS BIGINT) AS kpi_rows_loaded,
-       CAST((SELECT COUNT(*) FROM changed WHERE previous_value IS NOT NULL) AS BIGINT) AS changes_updated,
+       CAST((SELECT COUNT(*) FROM changed WHERE updated) AS BIGINT) AS changes_updated,
        CAST((SELECT COUNT(DISTINCT date_trunc('month', metric_date)) FROM sd) AS INTEGER) AS months_touched

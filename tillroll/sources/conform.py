@@ -54,10 +54,10 @@ def conform_and_store(spark: SparkSession, tables_dir: str, store: Store,
     """Conform each landed table and write it to the store.
 
     Sales lines and daily rows are partitioned by month. Writing replaces each table
-    whole, so a rerun over the same input leaves the store unchanged.
+    whole and all tables at once, so a rerun over the same input leaves the same tables.
     """
-    for name in names:
-        if name not in schemas.LANDED:
-            raise ValueError(f"unknown table {name!r}")
-        conformed = conform_table(read_landed(spark, tables_dir, name), name)
-        store.write(name, to_store_shape(conformed, name), staged=False)
+    with store.commit():
+        for name in names:
+            if name not in schemas.LANDED:
+                raise ValueError(f"unknown table {name!r}")
+            store.write(name, to_store_shape(conform_table(read_landed(spark, tables_dir, name), name), name))
