@@ -11,14 +11,13 @@ from pyspark.sql.types import DecimalType, LongType
 from tillroll.functions.decimals import KPI_VALUE, MONEY, PERCENT, dec, mean_of, percent_of
 from tillroll.functions.calendar import month_start
 from tillroll.operators.dimensions import categorised_products, product_side, small_dimension
-from tillroll.sources.schemas import DAILY_STORE, KPI_ROW, KPI_STORE
+from tillroll.sources.schemas import DAILY_STORE, KPI_KEY, KPI_ROW, KPI_STORE
 
 WIDE_PERCENT = DecimalType(36, 2)
 DAILY_COLUMNS = tuple(f.name for f in DAILY_STORE.fields)
 DAILY_KEYS = ("product_id", "region_id", "metric_date")
 KPI_COLUMNS = tuple(f.name for f in KPI_ROW.fields)
 KPI_STORE_COLUMNS = tuple(f.name for f in KPI_STORE.fields)
-KPI_KEYS = ("kpi_name", "period_type", "period_start", "dimension_type", "dimension_value")
 
 # The company-wide KPIs: name, measure and unit.
 OVERALL_KPIS = (
@@ -260,7 +259,7 @@ def upsert_kpis(target: DataFrame, updates: DataFrame) -> DataFrame:
 
     A full outer join with presence flags, so an update to NULL still replaces.
     """
-    keys = KPI_KEYS
+    keys = KPI_KEY
     tgt = target.select(*KPI_STORE_COLUMNS, F.lit(True).alias("_in_target")).alias("t")
     upd = updates.select(
         *keys, "kpi_value", "kpi_unit", "period_end", F.lit(True).alias("_in_updates")
@@ -320,13 +319,13 @@ def kpi_restatements(before: DataFrame, after: DataFrame) -> DataFrame:
     Rows meet on series and period, NULL equal to NULL. A figure is ``removed``, ``added`` or, where its value differs
     (NULL from any number), ``changed``. Rows of ``before`` sharing a key each count.
     """
-    sides = [rows.select(*KPI_KEYS, F.col("kpi_value").cast(KPI_VALUE).alias("value"), F.lit(True).alias("held")).alias(name)
+    sides = [rows.select(*KPI_KEY, F.col("kpi_value").cast(KPI_VALUE).alias("value"), F.lit(True).alias("held")).alias(name)
              for name, rows in (("old", before), ("new", after))]
-    same_key = [F.col(f"old.{k}").eqNullSafe(F.col(f"new.{k}")) for k in KPI_KEYS]
+    same_key = [F.col(f"old.{k}").eqNullSafe(F.col(f"new.{k}")) for k in KPI_KEY]
     in_old, in_new = F.col("old.held").isNotNull(), F.col("new.held").isNotNull()
     status = F.when(~in_new, "removed").when(~in_old, "added").when(
         ~F.col("old.value").eqNullSafe(F.col("new.value")), "changed")
     return sides[0].join(sides[1], same_key, "full").select(
-        *[F.when(in_old, F.col(f"old.{k}")).otherwise(F.col(f"new.{k}")).alias(k) for k in KPI_KEYS],
+        *[F.when(in_old, F.col(f"old.{k}")).otherwise(F.col(f"new.{k}")).alias(k) for k in KPI_KEY],
         status.alias("status"), F.col("old.value").alias("old_value"), F.col("new.value").alias("new_value"),
     ).where(F.col("status").isNotNull())

@@ -193,7 +193,7 @@ def stream_kpi_refresh(spark: SparkSession, tables_dir: str, store_root: str | N
     store = _seeded(spark, t, store_root, "kpi-stream")
     lines = read_sales_stream(spark, f"{tables_dir}/sales_transactions.parquet", files_per_batch)
     contributions = line_contributions(lines, t.products, t.categories, t.regions, lateness)
-    stream = DailyStream(spark, f"{store.root}/stream")
+    stream = DailyStream(spark, f"{store.root}/_stream", store)
     callback = StreamKpiRefresh(store, stream, t.products, t.categories)
     stream.start(contributions, on_change=callback).awaitTermination()
     return store.read(refresh.KPIS)

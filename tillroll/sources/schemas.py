@@ -99,6 +99,13 @@ DAILY_STORE = _schema(
     ("profit_margin", PERCENT),
 )
 
+# What the stream adds up per product, region and day: whole cents and hundredths of a percent.
+STREAMED_SUMS = _schema(
+    ("product_id", LongType()), ("region_id", LongType()), ("metric_date", DateType()), ("orders", LongType()),
+    ("revenue_cents", LongType()), ("units", LongType()), ("discount_hundredths", LongType()),
+    ("profit_cents", LongType()),
+)
+
 # The KPI table as the refresh jobs keep it.
 KPI_KEY = ("kpi_name", "period_type", "period_start", "dimension_type", "dimension_value")
 KPI_ROW = _schema(

@@ -1,29 +1,30 @@
 """Keeping the daily rollup and the KPIs current as sales lines stream in.
 
-Pipeline per micro-batch:
+Pipeline:
 
 1. Lines are joined to products, categories and regions (stream-static joins) and
    lines recorded more than the allowed lateness after their sale are dropped.
 2. Each line is cleaned on its own (defaults, validity, clamping, reconciliation,
    profit) into integer contributions: cents of revenue and profit, units, and
    hundredths of a discount point.
-3. In ``foreachBatch``, a set-based merge keyed by ``transaction_id`` (all NULL ids
-   one key) keeps the line recorded first (smallest ``created_at``, then ``id``)
-   against a table of winners so far. When a batch brings an earlier line, the old
-   winner's contribution is emitted with sign -1 and the new one's with +1.
-4. The signed contributions are summed per product, region and day into a delta
-   log, written under the batch id so that a replayed batch overwrites itself. The
-   current daily rows of the keys the batch touched are summed from the log, written
-   as the batch's changes, and the months they lie in go to an optional callback (the KPI refresh).
-
-The daily rollup is the sum of the log; sums of integers make every ratio exact.
+3. A streaming aggregation keyed by ``transaction_id`` (all NULL ids one key) keeps the line
+   recorded first (smallest ``created_at``, then ``id``). Its state lives in the state store, so a
+   batch touches only the transactions it brings, however long the stream has run.
+4. In ``foreachBatch``, new first lines count with sign +1. Where one takes the place of a line that an
+   earlier batch counted, which is rare, that line is looked up and counts with sign -1.
+5. The signed contributions are added to the stored sums per product, region and day. Only files holding
+   these keys are rewritten. The current daily rows of the keys are written as the batch's changes, and the
+   months they lie in go to an optional callback (the KPI refresh).
+
+The daily rollup is made of the sums; sums of integers make every ratio exact.
 """
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import wall_clock_micros
@@ -32,8 +33,14 @@ from tillroll.operators.cleaning import clamped_discount, expected_total, needs_
 from tillroll.operators.dimensions import categorised_products, product_side, small_dimension
 from tillroll.operators.rollups import DAILY_COLUMNS
 from tillroll.sources.schemas import DAILY_STORE, SALES_TRANSACTIONS
+from tillroll.sources.store import Store
 
+SUMS = "streamed_sums"
+_SUM_KEYS = ("product_id", "region_id", "metric_date")
 _MEASURES = ("revenue_cents", "units", "discount_hundredths", "profit_cents")
+_FIRST_LINES = ("transaction_id string, created_us long, id long, valid boolean, product_id long, region_id long, "
+                "metric_date date, revenue_cents long, units long, discount_hundredths long, profit_cents long, "
+                "batch_time long, first_time long, batch long")
 _LATENESS_UNITS = {"day": 86_400, "days": 86_400, "hour": 3_600, "hours": 3_600,
                    "minute": 60, "minutes": 60, "second": 1, "seconds": 1}
 
@@ -78,7 +85,7 @@ def line_contributions(lines: DataFrame, products: DataFrame, categories: DataFr
         "transaction_id", "id", "product_id", "region_id",
         wall_clock_micros(F.col("created_at")).alias("created_us"),
         F.coalesce(valid, F.lit(False)).alias("valid"),
-        F.unix_date(F.to_date("transaction_date")).alias("metric_day"),
+        F.to_date("transaction_date").alias("metric_date"),
         (total * 100).cast("long").alias("revenue_cents"),
         F.col("quantity").cast("long").alias("units"),
         (discount * 100).cast("long").alias("discount_hundredths"),
@@ -86,36 +93,18 @@ def line_contributions(lines: DataFrame, products: DataFrame, categories: DataFr
     )
 
 
-_KEY = "transaction_id"
-_WINNER_COLS = ("transaction_id", "created_us", "id", "valid", "product_id", "region_id", "metric_day",
-                *_MEASURES)
+def first_recorded_lines(contributions: DataFrame) -> DataFrame:
+    """Per transaction the line recorded first so far, with the times of the batches that brought lines of it.
 
-
-def first_recorded_changes(batch: DataFrame, winners: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Signed contribution changes, and the winners that changed, after one batch of lines.
-
-    ``winners`` holds the first-recorded line so far of each transaction in the batch. A batch
-    line replaces it when recorded earlier (``created_us``, then ``id``). Changes
-    carry sign -1 for a replaced valid winner and +1 for a new valid winner. The
-    batch's own earliest line per key is found with ``row_number() == 1``, which
-    Spark limits per task before the shuffle, so a hot key stays cheap.
+    ``line.batch_time`` is that of the batch the first line came in, ``first_time`` that of the transaction's first
+    batch and ``batch_time`` that of its latest. The aggregation combines lines before the shuffle and keeps
+    one line per transaction, so a hot key stays cheap. Transactions are kept for good, which makes the result
+    exact however late a copy lands.
     """
-    w = Window.partitionBy(_KEY).orderBy("created_us", "id")
-    best = (batch.select(*_WINNER_COLS).withColumn("_rank", F.row_number().over(w))
-            .where(F.col("_rank") == 1).drop("_rank").alias("new"))
-    old = winners.select(*_WINNER_COLS).alias("old")
-    joined = best.join(old, F.col(f"new.{_KEY}").eqNullSafe(F.col(f"old.{_KEY}")), "left")
-    has_old = F.col("old.id").isNotNull()
-    earlier = (F.col("new.created_us") < F.col("old.created_us")) | (
-        (F.col("new.created_us") == F.col("old.created_us")) & (F.col("new.id") < F.col("old.id")))
-    changed = joined.where(~has_old | earlier)
-    fields = ["product_id", "region_id", "metric_day", *_MEASURES]
-    removed = changed.where(has_old & F.col("old.valid")).select(
-        F.lit(-1).alias("sign"), *[F.col(f"old.{c}").alias(c) for c in fields])
-    added = changed.where(F.col("new.valid")).select(
-        F.lit(1).alias("sign"), *[F.col(f"new.{c}").alias(c) for c in fields])
-    new_winners = changed.select(*[F.col(f"new.{c}").alias(c) for c in _WINNER_COLS])
-    return removed.unionByName(added), new_winners
+    timed = contributions.withColumn("batch_time", F.unix_millis(F.current_timestamp()))
+    return timed.groupBy("transaction_id").agg(
+        F.min(F.struct("created_us", "id", "valid", *_SUM_KEYS, *_MEASURES, "batch_time")).alias("line"),
+        F.min("batch_time").alias("first_time"), F.max("batch_time").alias("batch_time"))
 
 
 def daily_from_sums(sums: DataFrame) -> DataFrame:
@@ -125,7 +114,7 @@ def daily_from_sums(sums: DataFrame) -> DataFrame:
     discount_sum = (F.col("discount_hundredths").cast("decimal(38,0)") / 100)
     orders = F.col("orders")
     return sums.where(orders > 0).select(
-        "product_id", "region_id", F.date_from_unix_date("metric_day").alias("metric_date"),
+        "product_id", "region_id", "metric_date",
         revenue.alias("total_revenue"),
         F.col("units").alias("total_units_sold"),
         orders.alias("total_orders"),
@@ -137,95 +126,102 @@ def daily_from_sums(sums: DataFrame) -> DataFrame:
     )
 
 
-def _sum_log(log: DataFrame) -> DataFrame:
-    return log.groupBy("product_id", "region_id", "metric_day").agg(
-        F.sum("orders").alias("orders"),
-        *[F.sum(m).alias(m) for m in _MEASURES],
-    )
+def added_up(*parts: DataFrame) -> DataFrame:
+    """Sums per product, region and day over several tables of sums."""
+    rows = parts[0].select(*_SUM_KEYS, "orders", *_MEASURES)
+    for part in parts[1:]:
+        rows = rows.unionByName(part.select(*rows.columns))
+    return rows.groupBy(*_SUM_KEYS).agg(*[F.sum(m).cast("long").alias(m) for m in ("orders", *_MEASURES)])
 
 
 class DailyStream:
-    """The streaming daily rollup, kept as a delta log and a winners log under ``root``.
-
-    Each batch appends the winners it changed and its signed daily deltas, both in
-    folders named by the batch id, and reads only the winners of earlier batches; a
-    batch replayed after a failure therefore rewrites exactly what it wrote before.
-    A transaction's current winner is its earliest recorded version in the log.
+    """The streaming daily rollup, kept as the table ``streamed_sums`` of a store.
 
-    Winners are kept for good, which makes the dedup exact however late a copy lands.
+    Each batch writes the first lines it brought to a folder named by the batch id, then publishes the new sums,
+    the callback's tables and its own number as one version of the store. A batch replayed after a failure
+    rewrites its folder and, if its version was published, stops there, so nothing counts twice.
     """
 
-    _LOG_SCHEMA = ("product_id long, region_id long, metric_day int, orders long, revenue_cents long, "
-                   "units long, discount_hundredths long, profit_cents long")
-    _WINNER_SCHEMA = ("transaction_id string, created_us long, id long, valid boolean, product_id long, "
-                      "region_id long, metric_day int, revenue_cents long, units long, "
-                      "discount_hundredths long, profit_cents long")
-
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, store: Store | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.log_path = f"{self.root}/daily_log"
+        self.store = store or Store(spark, self.root)
         self.changes_path = f"{self.root}/daily_changes"
-        self.winners_path = f"{self.root}/winners"
+        self.lines_path = f"{self.root}/first_lines"
         self.checkpoint = f"{self.root}/checkpoint"
 
-    def _log(self) -> DataFrame:
-        schema = f"{self._LOG_SCHEMA}, batch long, month date"
-        return self.spark.read.schema(schema).parquet(self.log_path)
-
-    def _winners(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Current winners of the transactions present in ``batch``, from earlier batches."""
-        if batch_id == 0:
-            return self.spark.createDataFrame([], self._WINNER_SCHEMA)
-        log = self.spark.read.schema(f"{self._WINNER_SCHEMA}, batch long").parquet(self.winners_path)
-        log = log.where(F.col("batch") < batch_id)
-        keys = batch.select(_KEY).distinct()
-        mine = log.join(keys, log[_KEY].eqNullSafe(keys[_KEY]), "left_semi")
-        w = Window.partitionBy(_KEY).orderBy("created_us", "id")
-        return (mine.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1)
-                .select(*_WINNER_COLS))
+    def _first_lines(self, *batches: int) -> DataFrame:
+        """First lines as the given batches brought them, or all."""
+        reader = self.spark.read.schema(_FIRST_LINES).option("basePath", self.lines_path)
+        return reader.parquet(*[f"{self.lines_path}/batch={b}" for b in batches] or [self.lines_path])
 
     def daily(self, months: list | None = None) -> DataFrame:
-        """The current daily rollup, of some months or all: the sum of the log per product, region and day."""
-        log = self._log() if months is None else self._log().where(F.col("month").isin(months))
-        return daily_from_sums(_sum_log(log)).select(*DAILY_COLUMNS)
-
-    def _apply(self, batch: DataFrame, batch_id: int,
-               on_change: Callable[[list, int], None] | None) -> None:
-        batch = batch.persist()
-        changes, new_winners = first_recorded_changes(batch, self._winners(batch, batch_id))
-        new_winners.write.mode("overwrite").parquet(f"{self.winners_path}/batch={batch_id}")
-        deltas = changes.groupBy("product_id", "region_id", "metric_day").agg(
-            F.sum("sign").cast("long").alias("orders"),
-            *[F.sum(F.col("sign") * F.col(m)).cast("long").alias(m) for m in _MEASURES],
-        ).withColumn("month", F.trunc(F.date_from_unix_date("metric_day"), "month"))
-        # A replayed batch rewrites its own folder, so the log never counts it twice.
-        deltas.write.mode("overwrite").partitionBy("month").parquet(f"{self.log_path}/batch={batch_id}")
-        batch.unpersist()
-        written = self.spark.read.schema(f"{self._LOG_SCHEMA}, month date").parquet(
-            f"{self.log_path}/batch={batch_id}")
-        months = [r["month"] for r in written.select("month").distinct().collect()]
-        if not months:
-            return
-        # The current rows of every key this batch touched, written under the batch id.
-        keys = written.select("product_id", "region_id", "metric_day")
-        current = _sum_log(self._log().where(F.col("month").isin(months)).join(
-            keys, ["product_id", "region_id", "metric_day"], "left_semi"))
-        changed_path = f"{self.changes_path}/batch={batch_id}"
-        daily_from_sums(current).select(*DAILY_COLUMNS).write.mode("overwrite").parquet(changed_path)
-        if on_change is not None:
-            on_change(months, batch_id)
+        """The current daily rollup, of some months or all."""
+        if not self.store.exists(SUMS):
+            return self.spark.createDataFrame([], DAILY_STORE)
+        return daily_from_sums(self.store.read(SUMS, months)).select(*DAILY_COLUMNS)
 
     def changes(self, batch_id: int) -> DataFrame:
         """The daily rows a batch changed, with their values after that batch."""
         return self.spark.read.schema(DAILY_STORE).parquet(f"{self.changes_path}/batch={batch_id}")
 
+    def replaced_lines(self, batch_id: int) -> DataFrame | None:
+        """The lines that counted so far for transactions whose first line changed in this batch, if there are any."""
+        replaced = self._first_lines(batch_id).where("first_time < batch_time").select(
+            F.col("transaction_id").alias("_id"), "first_time")
+        since = replaced.agg(F.min("first_time")).first()[0]
+        if since is None:
+            return None
+        # A batch's files share one batch time, so the scan skips those before the oldest transaction in question.
+        earlier = self._first_lines().where((F.col("batch") < batch_id) & (F.col("batch_time") >= since))
+        same_id = F.col("transaction_id").eqNullSafe(F.col("_id"))
+        latest_first = F.min(F.struct("created_us", "id", "valid", *_SUM_KEYS, *_MEASURES))
+        return earlier.join(replaced, same_id).groupBy("transaction_id").agg(latest_first.alias("line")).select("line.*")
+
+    def _apply(self, transactions: DataFrame, batch_id: int, on_change: Callable[[list, int], None] | None) -> None:
+        # The one action on the streamed rows: it also advances the state store.
+        (transactions.where("line.batch_time = batch_time").select("transaction_id", "line.*", "first_time")
+         .write.mode("overwrite").parquet(f"{self.lines_path}/batch={batch_id}"))
+        done = self.store.mark("streamed_batch")
+        if done is not None and done >= batch_id:
+            return
+        signed = self._first_lines(batch_id).where("valid").withColumn("orders", F.lit(1))
+        replaced = self.replaced_lines(batch_id)
+        if replaced is not None:
+            taken_back = replaced.where("valid").withColumns({m: -F.col(m) for m in _MEASURES}).withColumn("orders", F.lit(-1))
+            signed = signed.unionByName(taken_back, allowMissingColumns=True)
+        deltas, path = self.store.stage(self.store.with_month(SUMS, added_up(signed)), f"stream-batch-{batch_id}")
+        with self.store.commit(streamed_batch=batch_id):
+            months = list(self.store.merge(SUMS, deltas, _SUM_KEYS, added_up))
+            if months:
+                current = self.store.read(SUMS, months).join(deltas.select(*_SUM_KEYS), list(_SUM_KEYS), "left_semi")
+                daily_from_sums(current).select(*DAILY_COLUMNS).write.mode("overwrite").parquet(
+                    f"{self.changes_path}/batch={batch_id}")
+                if on_change is not None:
+                    on_change(months, batch_id)
+        self.store.remove_staging(path)
+
     def start(self, contributions: DataFrame,
               on_change: Callable[[list, int], None] | None = None,
               trigger: dict | None = None):
-        """Start the streaming query; ``trigger`` defaults to processing what is available."""
-        writer = (contributions.writeStream
+        """Start the streaming query; ``trigger`` defaults to processing what is available.
+
+        The state is kept by RocksDB, on the executors' disks and in the checkpoint, not in their memory. Batches are
+        told apart by their start times, so the clock must not lie before that of an earlier run.
+        """
+        last = self.store.mark("streamed_batch")
+        if last is not None:
+            reached = self._first_lines(last).agg(F.max("batch_time")).first()[0]
+            if reached is not None and reached >= time.time() * 1000:
+                raise ValueError(f"the clock is behind the last batch, which started {reached} ms after 1970")
+        writer = (first_recorded_lines(contributions).writeStream.outputMode("update")
                   .option("checkpointLocation", self.checkpoint)
-                  .foreachBatch(lambda df, batch_id: self._apply(df, batch_id, on_change)))
-        writer = writer.trigger(**(trigger or {"availableNow": True}))
-        return writer.start()
+                  .foreachBatch(lambda df, batch_id: self._apply(df, batch_id, on_change))
+                  .trigger(**(trigger or {"availableNow": True})))
+        setting = "spark.sql.streaming.stateStore.providerClass"
+        before = self.spark.conf.get(setting)
+        self.spark.conf.set(setting, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+        try:
+            return writer.start()  # the query keeps the settings it starts with
+        finally:
+            self.spark.conf.set(setting, before)
