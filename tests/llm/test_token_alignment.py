@@ -7,8 +7,9 @@ import random
 from itertools import accumulate
 
 import pytest
+from tokenizers import Tokenizer
 
-from tillroll.llm.token_alignment import align_tokenizers, aligned_ends, byte_level_tokenizer, piece_tokenizer
+from tillroll.llm.token_alignment import align_tokenizers, aligned_stretches, byte_level_tokenizer, piece_tokenizer
 
 FOLDER = os.environ.get("TOKENIZER_DIR", "")
 FILES = f"{FOLDER}/byte_bpe_50k.json", f"{FOLDER}/piece_bpe_32k.model"
@@ -18,6 +19,14 @@ def common_ends(left, right):
     return [(left.index(end) + 1, right.index(end) + 1) for end in sorted(set(left) & set(right))]
 
 
+def aligned_ends(left, right):
+    ends, a, b = [], 0, 0
+    for i, j, single in aligned_stretches(left, right):
+        ends += zip(range(a + 1, i + 1), range(b + 1, j + 1), strict=True) if single else [(i, j)]
+        a, b = i, j
+    return ends
+
+
 def test_run_skipping_finds_every_common_end():
     draw = random.Random(4)
     for size in (1, 2, 3, 10, 50, 400):
@@ -32,10 +41,12 @@ def test_run_skipping_finds_every_common_end():
 def test_alignment_equals_brute_force(spark, common_share):
     texts = ["The cat sat on the mat.", "the  unbelievable\tnaïveté of 日本語 \U0001f600!\n\n", "<|endoftext|> <s> </s> <unk> <0x41>",
              "a ▁ mark that a piece vocabulary writes for a space", None, "", " ", "x" * 3000, "The cat sat on the mat. " * 2000,
-             "12345 67.89 \x00 \r\n", "The cat sat on the mat."]
+             "12345 67.89 \x00 \r\n", "a" + " " * 1200000 + "b", "The cat sat on the mat."]
     rows = [*enumerate(texts), (0, "the same id again"), (None, "no id")]
     docs = spark.createDataFrame([(i, t, 5, 6) for i, t in rows], "doc_id long, text string, links int, _row int").repartition(3)
-    (left_model, left_bytes), (right_model, right_bytes) = byte_level_tokenizer(FILES[0]), piece_tokenizer(FILES[1])
+    left_model = Tokenizer.from_file(FILES[0])
+    left_model.encode_special_tokens = True
+    (_, left_bytes), (right_model, right_bytes) = byte_level_tokenizer(FILES[0]), piece_tokenizer(FILES[1])
     counts, found = collections.Counter(), []
     for i, text in rows:
         a = left_model.encode(f" {text}", add_special_tokens=False).ids if text else []

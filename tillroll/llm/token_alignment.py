@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import functools
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -18,6 +20,9 @@ from tillroll.llm.common import written
 
 COMMON_SHARE = 1 << 20
 TEXTS_AT_ONCE = 64
+# How byte-level tokenizers split a text before merging: endings, words, numbers, signs and white space.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+LONG_GAP = re.compile(r"\s{100000}")
 
 
 def byte_characters() -> dict[str, int]:
@@ -31,13 +36,27 @@ def byte_characters() -> dict[str, int]:
 
 
 @functools.cache
-def byte_level_tokenizer(path: str) -> tuple[Tokenizer, list[bytes]]:
-    """A byte-level tokenizer from its file, and the bytes of each token."""
+def byte_level_tokenizer(path: str) -> tuple[Callable[[str], list[int]], list[bytes]]:
+    """The encoder of a byte-level tokenizer file, and the bytes of each token.
+
+    Such a file's merges are ranked by id, so tiktoken gives the same tokens several times faster. Only
+    its splitting pattern fails on extremely long white space; texts with such go through the file's own library.
+    """
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
     code = byte_characters()
     tokens = [tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size())]
-    return tokenizer, [bytes(code[c] for c in t) if all(c in code for c in t) else t.encode() for t in tokens]
+    spelled = [bytes(code[c] for c in t) if all(c in code for c in t) else t.encode() for t in tokens]
+    special = tokenizer.get_added_tokens_decoder()
+    ranks = {token: i for i, token in enumerate(spelled) if i not in special}
+    quick = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(text: str) -> list[int]:
+        if LONG_GAP.search(text):
+            return tokenizer.encode(text, add_special_tokens=False).ids
+        return quick.encode_ordinary(text)
+
+    return encode, spelled
 
 
 @functools.cache
@@ -48,22 +67,22 @@ def piece_tokenizer(path: str) -> tuple[SentencePieceProcessor, list[bytes]]:
                    else model.id_to_piece(i).replace("▁", " ").encode() for i in range(model.vocab_size())]
 
 
-def aligned_ends(left: list[int], right: list[int]) -> list[tuple[int, int]]:
-    """The smallest groups of tokens that cover the same bytes, as the token counts up to each group's end.
+def aligned_stretches(left: list[int], right: list[int]) -> list[tuple[int, int, bool]]:
+    """Cut two token sequences into stretches that cover the same bytes, given as the token counts up to their ends.
 
-    ``left`` and ``right`` hold the byte offsets at which tokens end, rising to the same last one. Where tokens
-    match one to one, their ends agree at a constant shift between the two positions; such stretches are
-    compared in doubling steps and taken whole. A failed step is halved; where even one token fails,
-    the group is closed by advancing whichever side ends first, and that sets the new shift.
+    ``left`` and ``right`` hold the byte offsets at which tokens end, rising to the same last one. A stretch marked
+    true matches one to one; another is a single group, the shortest that ends together. Where tokens match one to
+    one, their ends agree at a constant shift between the two positions; such stretches are compared in doubling
+    steps and taken whole. A failed step is halved; where even one token fails, the group is closed by advancing
+    whichever side ends first, and that sets the new shift.
     """
-    groups: list[tuple[int, int]] = []
+    stretches: list[tuple[int, int, bool]] = []
     i = j = 0
     step = 1
     while i < len(left):
         if left[i: i + step] == right[j: j + step]:
-            step = min(step, len(left) - i)
-            groups.extend(zip(range(i + 1, i + step + 1), range(j + 1, j + step + 1)))
-            i, j, step = i + step, j + step, step * 2
+            i, j, step = min(i + step, len(left)), min(j + step, len(right)), step * 2
+            stretches.append((i, j, True))
         elif step > 1:
             step //= 2
         else:
@@ -73,54 +92,61 @@ def aligned_ends(left: list[int], right: list[int]) -> list[tuple[int, int]]:
                 else:
                     j += 1
             i, j = i + 1, j + 1
-            groups.append((i, j))
-    return groups
+            stretches.append((i, j, False))
+    return stretches
+
 
+def aligned_groups(left: list[int], right: list[int], stretches: list[tuple[int, int, bool]]) -> tuple[str, list[int], list[int]]:
+    """The groups as text, and the last ids of every group on both sides.
 
-def written_groups(left: list[int], right: list[int], groups: list[tuple[int, int]]) -> str:
-    """Groups as text: ids joined by commas, the two sides by a bar, groups by semicolons."""
-    parts, a, b = [], 0, 0
-    for i, j in groups:
-        if i - a == 1 and j - b == 1:
-            parts.append(f"{left[a]}|{right[b]}")
+    In the text, ids are joined by commas, a group's two sides by a bar and groups by semicolons.
+    """
+    names, others = list(map(str, left)), list(map(str, right))
+    parts, last_left, last_right, a, b = [], [], [], 0, 0
+    for i, j, single in stretches:
+        if single:
+            parts += map("{}|{}".format, names[a:i], others[b:j])
+            last_left += left[a:i]
+            last_right += right[b:j]
         else:
-            parts.append(f"{','.join(map(str, left[a:i]))}|{','.join(map(str, right[b:j]))}")
+            parts.append(f"{','.join(names[a:i])}|{','.join(others[b:j])}")
+            last_left.append(left[i - 1])
+            last_right.append(right[j - 1])
         a, b = i, j
-    return ";".join(parts)
+    return ";".join(parts), last_left, last_right
 
 
 def align_texts(docs: DataFrame, byte_level_file: str, piece_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Tokenize each text both ways and align the tokens.
 
-    Returns ``_id``, ``n_a``, ``n_b``, ``groups`` (as ``written_groups`` writes them), ``n_groups`` and ``links``, one
+    Returns ``_id``, ``n_a``, ``n_b``, ``groups`` (as ``aligned_groups`` writes them), ``n_groups`` and ``links``, one
     number per pair of tokens ending together: the byte-level id times the size of the piece vocabulary plus the
     piece's id. Texts that are null or empty, or that a tokenizer does not give back byte for byte, have no tokens.
     """
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        (byte_level, a_bytes), (pieces, b_bytes) = byte_level_tokenizer(byte_level_file), piece_tokenizer(piece_file)
+        (encode, a_bytes), (pieces, b_bytes) = byte_level_tokenizer(byte_level_file), piece_tokenizer(piece_file)
         a_size, b_size = [len(t) for t in a_bytes], [len(t) for t in b_bytes]
         for whole in batches:
             for start in range(0, len(whole), TEXTS_AT_ONCE):
                 batch = whole.slice(start, TEXTS_AT_ONCE)
-                raw = [text or b"" for text in batch.column(1).to_pylist()]
-                texts = [text.decode("utf-8", "replace") for text in raw]
-                left = [e.ids for e in byte_level.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)]
-                right = pieces.encode(texts, num_threads=1)
-                rows = []
-                for text, a, b in zip(raw, left, right):
-                    spaced = b" " + text
+                rows, lasts, others = [], [], []
+                for text in batch.column(1).to_pylist():
+                    spaced, plain = b" " + (text or b""), (text or b"").decode("utf-8", "replace")
+                    a, b = encode(" " + plain), pieces.encode(plain, num_threads=1)
                     if not text or b"".join([a_bytes[t] for t in a]) != spaced or b"".join([b_bytes[t] for t in b]) != spaced:
-                        rows.append((0, 0, "", 0, []))
+                        rows.append((0, 0, "", 0))
                         continue
-                    groups = aligned_ends(list(accumulate([a_size[t] for t in a])), list(accumulate([b_size[t] for t in b])))
-                    links = [a[i - 1] * len(b_size) + b[j - 1] for i, j in groups]
-                    rows.append((len(a), len(b), written_groups(a, b, groups), len(groups), links))
-                kinds = (pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.list_(pa.int64()))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), *[pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)]],
-                    names=["_id", "n_a", "n_b", "groups", "n_groups", "links"])
+                    ends = [list(accumulate([size[t] for t in ids])) for size, ids in ((a_size, a), (b_size, b))]
+                    groups, last, other = aligned_groups(a, b, aligned_stretches(*ends))
+                    rows.append((len(a), len(b), groups, len(last)))
+                    lasts += last
+                    others += other
+                columns = [pa.array(c, kind) for c, kind in zip(zip(*rows), (pa.int64(), pa.int64(), pa.string(), pa.int64()))]
+                offsets = pa.array(np.cumsum([0, *(row[3] for row in rows)]), pa.int32())
+                links = pa.array(np.array(lasts, np.int64) * len(b_size) + np.array(others, np.int64))
+                yield pa.RecordBatch.from_arrays([batch.column(0), *columns, pa.ListArray.from_arrays(offsets, links)],
+                                                 names=["_id", "n_a", "n_b", "groups", "n_groups", "links"])
 
     rows = docs.select(F.col(id_col).alias("_id"), F.col(text_col).cast("binary").alias("_text"))
     kind = rows.schema["_id"].dataType.simpleString()
