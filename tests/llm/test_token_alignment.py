@@ -16,7 +16,8 @@ FILES = f"{FOLDER}/byte_bpe_50k.json", f"{FOLDER}/piece_bpe_32k.model"
 
 
 def common_ends(left, right):
-    return [(left.index(end) + 1, right.index(end) + 1) for end in sorted(set(left) & set(right))]
+    places = [{end: i for i, end in enumerate(ends, 1)} for ends in (left, right)]
+    return [(places[0][end], places[1][end]) for end in sorted(places[0].keys() & places[1].keys())]
 
 
 def aligned_ends(left, right):
