@@ -21,11 +21,7 @@ def common_ends(left, right):
 
 
 def aligned_ends(left, right):
-    ends, a, b = [], 0, 0
-    for i, j, single in aligned_stretches(left, right):
-        ends += zip(range(a + 1, i + 1), range(b + 1, j + 1), strict=True) if single else [(i, j)]
-        a, b = i, j
-    return ends
+    return [(i - back, j - back) for i, j, groups in aligned_stretches(left, right) for back in reversed(range(groups))]
 
 
 def test_run_skipping_finds_every_common_end():

@@ -6,7 +6,6 @@ import functools
 import os
 import re
 from collections.abc import Callable, Iterator
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -67,86 +66,107 @@ def piece_tokenizer(path: str) -> tuple[SentencePieceProcessor, list[bytes]]:
                    else model.id_to_piece(i).replace("▁", " ").encode() for i in range(model.vocab_size())]
 
 
-def aligned_stretches(left: list[int], right: list[int]) -> list[tuple[int, int, bool]]:
-    """Cut two token sequences into stretches that cover the same bytes, given as the token counts up to their ends.
+def aligned_stretches(left: list[int], right: list[int]) -> list[tuple[int, int, int]]:
+    """Cut two token sequences into stretches that cover the same bytes, as (left end, right end, groups).
 
-    ``left`` and ``right`` hold the byte offsets at which tokens end, rising to the same last one. A stretch marked
-    true matches one to one; another is a single group, the shortest that ends together. Where tokens match one to
-    one, their ends agree at a constant shift between the two positions; such stretches are compared in doubling
-    steps and taken whole. A failed step is halved; where even one token fails, the group is closed by advancing
+    ``left`` and ``right`` hold the byte offsets at which tokens end, rising to the same last one. The ends of a
+    stretch are the token counts up to it. Where tokens match one to one, their ends agree at a constant shift
+    between the two positions: such a run is compared in doubling steps, then in halving ones, and taken whole as
+    many groups. Behind it lies a single irregular group, the shortest that ends together. It is closed by advancing
     whichever side ends first, and that sets the new shift.
     """
-    stretches: list[tuple[int, int, bool]] = []
+    stretches = []
     i = j = 0
-    step = 1
     while i < len(left):
-        if left[i: i + step] == right[j: j + step]:
-            i, j, step = min(i + step, len(left)), min(j + step, len(right)), step * 2
-            stretches.append((i, j, True))
-        elif step > 1:
+        start, step = i, 1
+        while i < len(left) and left[i: i + step] == right[j: j + step]:
+            i, j, step = i + step, j + step, step * 2
+        if i >= len(left):
+            stretches.append((len(left), len(right), len(left) - start))
+            break
+        while step > 1:
             step //= 2
-        else:
-            while left[i] != right[j]:
-                if left[i] < right[j]:
-                    i += 1
-                else:
-                    j += 1
-            i, j = i + 1, j + 1
-            stretches.append((i, j, False))
+            if left[i: i + step] == right[j: j + step]:
+                i, j = i + step, j + step
+        if i > start:
+            stretches.append((i, j, i - start))
+        end, other = left[i], right[j]
+        while end != other:
+            if end < other:
+                i += 1
+                end = left[i]
+            else:
+                j += 1
+                other = right[j]
+        i, j = i + 1, j + 1
+        stretches.append((i, j, 1))
     return stretches
 
 
-def aligned_groups(left: list[int], right: list[int], stretches: list[tuple[int, int, bool]]) -> tuple[str, list[int], list[int]]:
-    """The groups as text, and the last ids of every group on both sides.
+@functools.cache
+def id_spellings(size: int) -> pa.Array:
+    """Every id below ``size`` as text, four times over: before a comma, a bar, a semicolon and nothing."""
+    return pa.array([f"{i}{sign}" for sign in (",", "|", ";", "") for i in range(size)], pa.string())
+
+
+def spelled_groups(left: np.ndarray, right: np.ndarray, ends: tuple[np.ndarray, np.ndarray], counts: np.ndarray, size: int) -> pa.Array:
+    """The groups of several texts in writing, one string per text.
 
-    In the text, ids are joined by commas, a group's two sides by a bar and groups by semicolons.
+    Ids are joined by commas, a group's two sides by a bar and groups by semicolons. The texts' tokens lie one behind
+    another; ``ends`` has the token counts up to each group's end, ``counts`` the number of groups of each text.
     """
-    names, others = list(map(str, left)), list(map(str, right))
-    parts, last_left, last_right, a, b = [], [], [], 0, 0
-    for i, j, single in stretches:
-        if single:
-            parts += map("{}|{}".format, names[a:i], others[b:j])
-            last_left += left[a:i]
-            last_right += right[b:j]
-        else:
-            parts.append(f"{','.join(names[a:i])}|{','.join(others[b:j])}")
-            last_left.append(left[i - 1])
-            last_right.append(right[j - 1])
-        a, b = i, j
-    return ";".join(parts), last_left, last_right
+    before = [np.append(0, side)[:-1] for side in ends]
+    signs = [np.zeros(len(ids), dtype=np.int64) for ids in (left, right)]
+    signs[0][ends[0] - 1] = 1
+    signs[1][ends[1] - 1] = 2
+    upto = np.cumsum(counts)
+    left_end, right_end = (np.append(0, side)[upto] for side in ends)
+    signs[1][right_end[counts > 0] - 1] = 3
+    spelling = np.empty(len(left) + len(right), dtype=np.int64)
+    spelling[np.arange(len(left)) + np.repeat(before[1], ends[0] - before[0])] = left + size * signs[0]
+    spelling[np.arange(len(right)) + np.repeat(ends[0], ends[1] - before[1])] = right + size * signs[1]
+    written_out = id_spellings(size).take(pa.array(spelling))
+    _, offsets, data = written_out.buffers()
+    places = np.frombuffer(offsets, dtype=np.int32, count=len(written_out) + 1)[np.append(0, left_end + right_end)]
+    return pa.StringArray.from_buffers(len(counts), pa.py_buffer(places), data)
 
 
 def align_texts(docs: DataFrame, byte_level_file: str, piece_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Tokenize each text both ways and align the tokens.
 
-    Returns ``_id``, ``n_a``, ``n_b``, ``groups`` (as ``aligned_groups`` writes them), ``n_groups`` and ``links``, one
+    Returns ``_id``, ``n_a``, ``n_b``, ``groups`` (as ``spelled_groups`` writes them), ``n_groups`` and ``links``, one
     number per pair of tokens ending together: the byte-level id times the size of the piece vocabulary plus the
     piece's id. Texts that are null or empty, or that a tokenizer does not give back byte for byte, have no tokens.
     """
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (encode, a_bytes), (pieces, b_bytes) = byte_level_tokenizer(byte_level_file), piece_tokenizer(piece_file)
-        a_size, b_size = [len(t) for t in a_bytes], [len(t) for t in b_bytes]
+        a_size, b_size = (np.array([len(t) for t in spelled]) for spelled in (a_bytes, b_bytes))
         for whole in batches:
             for start in range(0, len(whole), TEXTS_AT_ONCE):
                 batch = whole.slice(start, TEXTS_AT_ONCE)
-                rows, lasts, others = [], [], []
+                texts, stretches, tokens, at = [[np.zeros(0, np.int64)] * 2], [(0, 0, 0)], [], (0, 0)
                 for text in batch.column(1).to_pylist():
                     spaced, plain = b" " + (text or b""), (text or b"").decode("utf-8", "replace")
                     a, b = encode(" " + plain), pieces.encode(plain, num_threads=1)
                     if not text or b"".join([a_bytes[t] for t in a]) != spaced or b"".join([b_bytes[t] for t in b]) != spaced:
-                        rows.append((0, 0, "", 0))
+                        tokens.append((0, 0, 0))
                         continue
-                    ends = [list(accumulate([size[t] for t in ids])) for size, ids in ((a_size, a), (b_size, b))]
-                    groups, last, other = aligned_groups(a, b, aligned_stretches(*ends))
-                    rows.append((len(a), len(b), groups, len(last)))
-                    lasts += last
-                    others += other
-                columns = [pa.array(c, kind) for c, kind in zip(zip(*rows), (pa.int64(), pa.int64(), pa.string(), pa.int64()))]
-                offsets = pa.array(np.cumsum([0, *(row[3] for row in rows)]), pa.int32())
-                links = pa.array(np.array(lasts, np.int64) * len(b_size) + np.array(others, np.int64))
-                yield pa.RecordBatch.from_arrays([batch.column(0), *columns, pa.ListArray.from_arrays(offsets, links)],
-                                                 names=["_id", "n_a", "n_b", "groups", "n_groups", "links"])
+                    texts.append([np.array(a), np.array(b)])
+                    found = aligned_stretches(*[np.cumsum(size[ids]).tolist() for size, ids in zip((a_size, b_size), texts[-1])])
+                    stretches += [(i + at[0], j + at[1], n) for i, j, n in found]
+                    at = at[0] + len(a), at[1] + len(b)
+                    tokens.append((len(a), len(b), sum([n for _, _, n in found])))
+                ids = [np.concatenate(side) for side in zip(*texts)]
+                *last, groups = np.array(stretches, dtype=np.int64).T
+                back = np.repeat(np.cumsum(groups), groups) - np.arange(1, groups.sum() + 1)
+                ends = tuple(np.repeat(side, groups) - back for side in last)
+                n_a, n_b, counts = np.array(tokens, dtype=np.int64).T
+                links = pa.array(ids[0][ends[0] - 1] * len(b_size) + ids[1][ends[1] - 1])
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0), pa.array(n_a), pa.array(n_b), spelled_groups(*ids, ends, counts, max(len(a_size), len(b_size))),
+                     pa.array(counts), pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), links)],
+                    names=["_id", "n_a", "n_b", "groups", "n_groups", "links"])
 
     rows = docs.select(F.col(id_col).alias("_id"), F.col(text_col).cast("binary").alias("_text"))
     kind = rows.schema["_id"].dataType.simpleString()
