@@ -6,7 +6,7 @@ import hashlib
 import re
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +17,8 @@ TURN_TEMPLATE = (
     '{% if turn.role == "assistant" %}{% generation %}{{ turn.text | escape }}{% endgeneration %}'
     '{% else %}{{ turn.text | escape }}{% endif %}</turn>{{ "\\n" }}{% endfor %}'
 )
-# A turn as TURN_TEMPLATE writes it. The escape filter leaves no bare "<" in roles and texts.
-TURN = re.compile(r"<turn ([^>]*)>((?:[^\\<]|\\.)*)</turn>\n", re.DOTALL)
+# A turn as TURN_TEMPLATE writes it. The escape filter leaves no bare "<" or ">" in roles and texts.
+TURN = re.compile(r"<turn ((?:[^\\>]|\\.)*)>((?:[^\\<]|\\.)*)</turn>\n", re.DOTALL)
 
 
 def format_conversations(turns: DataFrame, template: str = TURN_TEMPLATE, conversation_col: str = "conv_id",
@@ -35,15 +35,17 @@ def format_conversations(turns: DataFrame, template: str = TURN_TEMPLATE, conver
                     F.coalesce(text_col, F.lit("")).alias("text"))
     grouped = turns.groupBy(F.col(conversation_col).alias("_id")).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
 
-    def rendered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def rendered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            done = [render({"turns": [t.asDict() if hasattr(t, "asDict") else t for t in items]}) for items in batch["turns"]]
-            yield pd.DataFrame({"_id": batch["_id"], "formatted": [text for text, _ in done],
-                                "loss_spans": [[{"start": a, "end": b} for a, b in spans] for _, spans in done]})
+            done = [render({"turns": turns}) for turns in batch.column(1).to_pylist()]
+            spans = [[{"start": a, "end": b} for a, b in found] for _, found in done]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([text for text, _ in done], pa.string()),
+                 pa.array(spans, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))], names=["_id", "formatted", "loss_spans"])
 
     kind = grouped.schema["_id"].dataType.simpleString()
     schema = f"_id {kind}, formatted string, loss_spans array<struct<start:int,end:int>>"
-    return grouped.mapInPandas(rendered, schema).withColumnRenamed("_id", conversation_col)
+    return grouped.mapInArrow(rendered, schema).withColumnRenamed("_id", conversation_col)
 
 
 def read_turns(formatted: str) -> list[tuple[str, str]]:
@@ -61,21 +63,20 @@ def read_turns(formatted: str) -> list[tuple[str, str]]:
 def conversation_digests(formatted: DataFrame, conversation_col: str = "conv_id") -> DataFrame:
     """Digests of formatted conversations, taken from the turns and loss spans read back out of the text."""
 
-    def digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text, spans in zip(batch["formatted"], batch["loss_spans"]):
+            for text, spans in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
                 turns = read_turns(text)
                 loss = "".join(unescape(text[s["start"]: s["end"]]) for s in spans)
                 whole = "".join(f"{role}\n{said}\n" for role, said in turns)
-                rows.append((len(turns), hashlib.sha256(whole.encode()).hexdigest(), len(loss),
-                             hashlib.sha256(loss.encode()).hexdigest(), len(text)))
-            names = ["n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
-            out = pd.DataFrame(rows, columns=names)
-            out.insert(0, "_id", batch["_id"].to_numpy())
-            yield out
+                rows.append({"n_turns": len(turns), "turns_sha256": hashlib.sha256(whole.encode()).hexdigest(), "loss_chars": len(loss),
+                             "loss_sha256": hashlib.sha256(loss.encode()).hexdigest(), "formatted_chars": len(text)})
+            if rows:
+                found = pa.RecordBatch.from_pylist(rows)
+                yield pa.RecordBatch.from_arrays([batch.column(0), *found.columns], names=["_id", *found.schema.names])
 
     kind = formatted.schema[conversation_col].dataType.simpleString()
     schema = (f"_id {kind}, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
     return (formatted.withColumnRenamed(conversation_col, "_id").select("_id", "formatted", "loss_spans")
-            .mapInPandas(digests, schema).withColumnRenamed("_id", conversation_col))
+            .mapInArrow(digests, schema).withColumnRenamed("_id", conversation_col))

@@ -15,7 +15,7 @@ import re
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-ESCAPED = re.compile(r"[\\<]")
+ESCAPED = re.compile(r"[<>\\]")
 UNESCAPE = re.compile(r"\\(.)", re.DOTALL)
 TAG = re.compile(r"\{\{(.*?)\}\}|\{%(.*?)%\}", re.DOTALL)
 TOKEN = re.compile(r'\s*(?:"((?:[^"\\]|\\.)*)"|([A-Za-z_]\w*(?:\.[A-Za-z_]\w*)?)|(==|!=|\+|\|))')
@@ -23,7 +23,7 @@ LITERAL = {r"\n": "\n", r"\t": "\t", r"\"": '"', r"\\": "\\"}
 
 
 def escape(text: str) -> str:
-    """Put a backslash before each ``<`` and backslash, so no text can contain a control string."""
+    """Put a backslash before each ``<``, ``>`` and backslash, so no text can contain a control string."""
     return ESCAPED.sub(lambda m: "\\" + m[0], text)
 
 

@@ -6,7 +6,7 @@ import math
 from collections import defaultdict
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,16 +86,17 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", source_col: str = "s
     groups = max(1, math.ceil(pieces.count() / group_pieces))
     dealt = F.pmod(F.xxhash64("_id", "piece"), F.lit(groups)).alias("_group")
 
-    def pack(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["_id", "piece"], kind="stable")
-        codes = [np.unique(group[c].to_numpy(), return_inverse=True)[1] for c in ("_source", "_cluster")]
-        bins = best_fit(group["words"].to_numpy(), *codes, capacity, per_source)
-        filled = np.bincount(bins, weights=group["words"])[bins].astype("int64")
-        return group[["_id", "piece", "start", "words"]].assign(pack_id=(int(key[0]) << 32) + bins, pack_words=filled)
+    def pack(key: tuple, group: pa.Table) -> pa.Table:
+        group = group.sort_by([(c, "ascending") for c in ("_id", "piece", "words", "_source", "_cluster")])
+        words, *codes = (group[c].to_numpy() for c in ("words", "_source", "_cluster"))
+        bins = best_fit(words, *[np.unique(c, return_inverse=True)[1] for c in codes], capacity, per_source)
+        filled = np.bincount(bins, weights=words)[bins].astype("int64")
+        return (group.select(["_id", "piece", "start", "words"])
+                .append_column("pack_id", pa.array((key[0].as_py() << 32) + bins)).append_column("pack_words", pa.array(filled)))
 
     kind = pieces.schema["_id"].dataType.simpleString()
     schema = f"_id {kind}, piece long, start long, words long, pack_id long, pack_words long"
-    return pieces.groupBy(dealt).applyInPandas(pack, schema).withColumnRenamed("_id", id_col)
+    return pieces.groupBy(dealt).applyInArrow(pack, schema).withColumnRenamed("_id", id_col)
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
