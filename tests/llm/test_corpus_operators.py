@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import functools
 import hashlib
 import itertools
 import math
@@ -123,11 +124,36 @@ def test_word_model_and_byte_model(docs, texts):
         assert r.base_score == pytest.approx(base) and r.score < 0 and math.isfinite(r.score)
 
 
-def test_byte_model_is_a_distribution(spark):
-    from tillroll.llm.language_model import ByteTrie, merged
-    runs = np.array([int.from_bytes(b"abracadabra"[i:i + 4], "big") for i in range(8)], dtype=np.int64)
-    trie = ByteTrie.build(merged([(runs & 0xFFFFFF, np.ones(8))]), merged([(runs, np.ones(8))]))
-    assert np.allclose((10.0 ** trie.rows.astype(float)).sum(axis=1), 1, atol=1e-4)
+@pytest.mark.parametrize("common_runs", [1 << 23, 2000, 1])
+def test_byte_model_equals_counting_by_dictionary(docs, texts, common_runs):
+    def runs(text):
+        data = b"\xff" * 5 + re.sub("[A-Z]", lambda m: m[0].lower(), text or "").encode() + b"\xff"
+        return [data[i: i + 6] for i in range(len(data) - 5)]
+
+    counts = {5: collections.Counter(run for i, t in texts if i % 4 for run in runs(t))}
+    for order in (0, 1, 2):
+        counts[order] = collections.Counter(run[5 - order:] for run in counts[5])
+    after = {order: collections.defaultdict(dict) for order in counts}
+    for order, found in counts.items():
+        for run, n in found.items():
+            after[order][run[:-1]][run[-1]] = n
+    lower = {5: 2, 2: 1, 1: 0}
+
+    @functools.cache
+    def share(order, context, byte):
+        if order is None:
+            return 1 / 256
+        seen, below = after[order].get(context), lower.get(order)
+        shorter = lambda b: share(below, context[len(context) - (below or 0):], b)
+        if not seen:
+            return shorter(byte)
+        if byte in seen:
+            return (seen[byte] - 0.25) / sum(seen.values())
+        return 0.25 * len(seen) / sum(seen.values()) * shorter(byte) / (1 - sum(shorter(b) for b in seen))
+
+    assert sum(share(5, b" w12 "[:5], b) for b in range(256)) == pytest.approx(1)
+    for r in score_texts(docs, F.col("doc_id") % 4 != 0, common_runs=common_runs, common_words=common_runs).collect():
+        assert r.score == pytest.approx(sum(math.log10(share(5, run[:-1], run[-1])) for run in runs(dict(texts)[r.doc_id])), rel=1e-4)
 
 
 def test_toxicity_separates_marked_words(spark):
