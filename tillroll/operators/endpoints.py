@@ -4,11 +4,14 @@ Each returns a lazy DataFrame. Filters combine with AND and reach the Parquet sc
 as pushed predicates. Paged results sort by a total order that ends with the unique
 key, use Spark's top-k with offset instead of a full sort, and carry the match count
 as a ``total`` column from a scalar subquery.
+
+A page can be asked for by offset (``skip``) or as the one after the last row seen (``after``, from
+``after_last``). The second form filters on the sort key, so a late page costs no more than the first.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType
 
@@ -18,7 +21,7 @@ from tillroll.functions.labels import discount_band
 from tillroll.operators.dimensions import small_dimension
 from tillroll.operators.extract import sales_in_range
 from tillroll.operators.ranking import position_desc
-from tillroll.operators.views import product_performance, regional_performance
+from tillroll.operators.views import product_performance, regional_performance, row_count, value_count
 
 PRODUCT_PAGE_COLUMNS = (
     "id", "sku", "name", "category_id", "price", "cost", "stock_quantity", "is_active",
@@ -37,10 +40,50 @@ def _check_page(skip: int, limit: int, max_limit: int) -> None:
         raise ValueError(f"limit must be between 1 and {max_limit}, got {limit}")
 
 
-def _page_with_total(matches: DataFrame, order: list, skip: int, limit: int) -> DataFrame:
+# Sort keys of the pages: column and whether it falls. NULL sorts lowest. The last rows of a page are told apart by
+# these columns, or counted where they share them.
+PRODUCT_PAGE_KEY = (("id", False),)
+SALES_PAGE_KEY = (("transaction_date", True), ("id", False))
+DAILY_PAGE_KEY = (("metric_date", True), ("region_id", False))
+
+
+def after_last(rows: list[Row], key: tuple[tuple[str, bool], ...], before: tuple | None = None) -> tuple:
+    """Where the next page starts: the sort key of the last row shown, and how many rows with that key were.
+
+    ``rows`` is the page just shown and ``before`` what that page itself was asked for with.
+    """
+    last = tuple(rows[-1][name] for name, _ in key)
+    shown = sum(tuple(row[name] for name, _ in key) == last for row in rows)
+    return (*last, shown + before[-1] if before and before[:-1] == last else shown)
+
+
+def _from_key(df: DataFrame, key: tuple[tuple[str, bool], ...], values: tuple) -> Column:
+    """Rows that sort with or after the given key values."""
+    reached = F.lit(True)
+    for (name, falling), value in reversed(list(zip(key, values, strict=True))):
+        column, bound = F.col(name), F.lit(None if value is None else str(value)).cast(df.schema[name].dataType)
+        if value is None:
+            later = F.lit(False) if falling else column.isNotNull()
+        else:
+            later = (column < bound) | column.isNull() if falling else column > bound
+        reached = later | (column.eqNullSafe(bound) & reached)
+    return reached
+
+
+def _page(matches: DataFrame, key: tuple[tuple[str, bool], ...], order: list, skip: int, limit: int,
+          after: tuple | None) -> DataFrame:
+    if after is not None:
+        if skip:
+            raise ValueError("give either skip or after, not both")
+        matches, skip = matches.where(_from_key(matches, key, after[:-1])), after[-1]
+    page = matches.orderBy(*order)
+    return page.offset(skip).limit(limit) if skip else page.limit(limit)
+
+
+def _page_with_total(matches: DataFrame, key: tuple[tuple[str, bool], ...], order: list, skip: int, limit: int,
+                     after: tuple | None) -> DataFrame:
     total = matches.agg(F.count(F.lit(1))).scalar()
-    page = matches.orderBy(*order).offset(skip).limit(limit) if skip else matches.orderBy(*order).limit(limit)
-    return page.withColumn("total", total)
+    return _page(matches, key, order, skip, limit, after).withColumn("total", total)
 
 
 def _with_category(products: DataFrame, categories: DataFrame) -> DataFrame:
@@ -54,7 +97,7 @@ def _with_category(products: DataFrame, categories: DataFrame) -> DataFrame:
 
 def list_products(products: DataFrame, categories: DataFrame, category: str | None = None,
                   is_active: bool | None = None, min_price=None, max_price=None,
-                  search: str | None = None, skip: int = 0, limit: int = 50) -> DataFrame:
+                  search: str | None = None, skip: int = 0, limit: int = 50, after: tuple | None = None) -> DataFrame:
     """One page of the catalogue by category text, activity, price range and name text.
 
     Text filters are case-insensitive substring matches (``%`` and ``_`` act as
@@ -73,7 +116,7 @@ def list_products(products: DataFrame, categories: DataFrame, category: str | No
     if search:
         df = df.where(F.col("name").ilike(f"%{search}%"))
     matches = df.select(*PRODUCT_PAGE_COLUMNS, "category")
-    return _page_with_total(matches, [F.col("id")], skip, limit)
+    return _page_with_total(matches, PRODUCT_PAGE_KEY, [F.col("id")], skip, limit, after)
 
 
 def get_product(products: DataFrame, categories: DataFrame, product_id: int) -> DataFrame:
@@ -84,7 +127,7 @@ def get_product(products: DataFrame, categories: DataFrame, product_id: int) ->
 
 def list_sales(sales: DataFrame, product_id: int | None = None, region_id: int | None = None,
                channel: str | None = None, customer_segment: str | None = None,
-               date_from=None, date_to=None, skip: int = 0, limit: int = 100) -> DataFrame:
+               date_from=None, date_to=None, skip: int = 0, limit: int = 100, after: tuple | None = None) -> DataFrame:
     """Raw sales lines matching exact filters and a time range, newest first, one page.
 
     A bare ``date_to`` means midnight, so the rest of that day is excluded.
@@ -98,7 +141,8 @@ def list_sales(sales: DataFrame, product_id: int | None = None, region_id: int |
         if value:
             df = df.where(F.col(col) == F.lit(value))
     matches = df.select(*SALES_PAGE_COLUMNS)
-    return _page_with_total(matches, [F.col("transaction_date").desc(), F.col("id")], skip, limit)
+    order = [F.col("transaction_date").desc(), F.col("id")]
+    return _page_with_total(matches, SALES_PAGE_KEY, order, skip, limit, after)
 
 
 def sales_by_period(sales: DataFrame, grain: str = "monthly", product_id: int | None = None,
@@ -112,8 +156,8 @@ def sales_by_period(sales: DataFrame, grain: str = "monthly", product_id: int |
     agg = df.groupBy(period_start(F.col("transaction_date"), grain).alias("period")).agg(
         F.sum("total_amount").alias("_revenue"),
         F.sum("quantity").alias("_units"),
-        F.count(F.lit(1)).alias("total_orders"),
-        F.count("total_amount").alias("_n"),
+        row_count(df).alias("total_orders"),
+        value_count(df, "total_amount").alias("_n"),
     )
     return agg.select(
         "period", F.col("_revenue").cast(MONEY).alias("total_revenue"),
@@ -139,10 +183,10 @@ def overview(daily: DataFrame, products: DataFrame, regions: DataFrame) -> DataF
         F.coalesce(F.sum("total_orders"), F.lit(0)).cast(LongType()).alias("total_orders"),
         F.coalesce(F.sum("total_units_sold"), F.lit(0)).cast(LongType()).alias("total_units_sold"),
         F.sum("avg_order_value").alias("_aov_sum"),
-        F.count("avg_order_value").alias("_aov_n"),
+        value_count(daily, "avg_order_value").alias("_aov_n"),
         F.coalesce(F.sum("gross_profit"), dec("0.00")).cast(MONEY).alias("gross_profit"),
         F.sum("profit_margin").alias("_margin_sum"),
-        F.count("profit_margin").alias("_margin_n"),
+        value_count(daily, "profit_margin").alias("_margin_n"),
     )
     n_products = products.agg(F.count_distinct("id")).scalar()
     n_regions = regions.agg(F.count_distinct("id")).scalar()
@@ -170,7 +214,7 @@ def revenue_trends(daily: DataFrame, grain: str = "monthly", date_from=None, dat
         F.coalesce(F.sum("total_units_sold"), F.lit(0)).cast(LongType()).alias("units_sold"),
         F.coalesce(F.sum("total_orders"), F.lit(0)).cast(LongType()).alias("orders"),
         F.sum("avg_order_value").alias("_aov_sum"),
-        F.count("avg_order_value").alias("_aov_n"),
+        value_count(daily, "avg_order_value").alias("_aov_n"),
         F.coalesce(F.sum("gross_profit"), dec("0.00")).cast(MONEY).alias("gross_profit"),
     )
     return agg.select(
@@ -255,7 +299,8 @@ DAILY_PAGE_COLUMNS = (
 
 
 def list_daily_metrics(daily: DataFrame, product_id: int | None = None, region_id: int | None = None,
-                       date_from=None, date_to=None, skip: int = 0, limit: int = 100) -> DataFrame:
+                       date_from=None, date_to=None, skip: int = 0, limit: int = 100,
+                       after: tuple | None = None) -> DataFrame:
     """A newest-first page of stored daily rows, both dates included; no total."""
     _check_page(skip, limit, 500)
     lo = parse_day(date_from, "date_from")
@@ -270,9 +315,7 @@ def list_daily_metrics(daily: DataFrame, product_id: int | None = None, region_i
     if hi is not None:
         df = df.where(F.col("metric_date") <= F.lit(hi))
     order = [F.col("metric_date").desc(), F.col("region_id").asc_nulls_first(), F.col("id")]
-    page = df.orderBy(*order)
-    page = page.offset(skip).limit(limit) if skip else page.limit(limit)
-    return page.select(*DAILY_PAGE_COLUMNS)
+    return _page(df, DAILY_PAGE_KEY, order, skip, limit, after).select(*DAILY_PAGE_COLUMNS)
 
 
 def channel_distribution(sales: DataFrame, product_id: int | None = None) -> DataFrame:
@@ -281,7 +324,7 @@ def channel_distribution(sales: DataFrame, product_id: int | None = None) -> Dat
         sales = sales.where(F.col("product_id") == F.lit(product_id))
     return sales.groupBy("channel").agg(
         F.sum("total_amount").cast(MONEY).alias("revenue"),
-        F.count(F.lit(1)).alias("order_count"),
+        row_count(sales).alias("order_count"),
     )
 
 
@@ -291,8 +334,8 @@ def discount_impact(sales: DataFrame, product_id: int | None = None) -> DataFram
         sales = sales.where(F.col("product_id") == F.lit(product_id))
     agg = sales.groupBy(discount_band(F.col("discount_pct")).alias("discount_bin")).agg(
         F.sum("total_amount").alias("_sum"),
-        F.count("total_amount").alias("_n"),
-        F.count(F.lit(1)).alias("order_count"),
+        value_count(sales, "total_amount").alias("_n"),
+        row_count(sales).alias("order_count"),
     )
     return agg.select("discount_bin", mean_of(F.col("_sum"), F.col("_n"), 4, RATIO).alias("avg_amount"),
                       "order_count")

@@ -28,7 +28,8 @@ from tillroll.operators.endpoints import (
     top_products,
 )
 from tillroll.operators.ranking import position_desc
-from tillroll.operators.views import product_performance
+from tillroll.operators.views import product_performance, sums_for_panels
+from tillroll.session import kept
 
 # Margin colour bands: the band, and the rounded margin (percent) it must be strictly above.
 MARGIN_BANDS = (("green", "50"), ("orange", "30"))
@@ -216,6 +217,7 @@ def late_arrivals_report(sales: DataFrame, lookback_days: int = 2) -> DataFrame:
     )
 
 
+DAILY_MEASURES = ("total_revenue", "total_units_sold", "total_orders", "avg_order_value", "gross_profit", "profit_margin")
 OVERVIEW_CARDS = ("Total Revenue", "Total Orders", "Units Sold", "Avg Order Value", "Gross Profit",
                   "Profit Margin", "Products")
 
@@ -224,28 +226,41 @@ def overview_dashboard(daily: DataFrame, products: DataFrame, categories: DataFr
                        regions: DataFrame) -> dict[str, tuple[DataFrame, list]]:
     """Every result of the overview page, each with the order the page shows it in.
 
-    Callers persist ``daily`` first so the page reads the rollup once.
+    The rollup is read once, into sums by product, region and month that all panels are made of.
     """
+    sums = kept(sums_for_panels(daily.withColumn("metric_date", month_start(F.col("metric_date"))),
+                                ("product_id", "region_id", "metric_date"), DAILY_MEASURES), "overview-page")
+    by_product, by_region, by_month = (
+        sums.where(F.col("summed_by") == key) for key in ("product_id", "region_id", "metric_date"))
     card_order = F.array_position(F.array(*[F.lit(c) for c in OVERVIEW_CARDS]), F.col("label"))
     return {
-        "cards": (overview_scorecard(daily, products, regions), [card_order]),
-        "revenue_trend": (revenue_trends(daily, grain="monthly"), [F.col("period")]),
-        "top_products": (top_products(daily, products, categories, limit=10), [F.col("rank")]),
-        "categories": (category_margin_bands(daily, products, categories),
+        "cards": (overview_scorecard(by_month, products, regions), [card_order]),
+        "revenue_trend": (revenue_trends(by_month, grain="monthly"), [F.col("period")]),
+        "top_products": (top_products(by_product, products, categories, limit=10), [F.col("rank")]),
+        "categories": (category_margin_bands(by_product, products, categories),
                        [F.col("total_revenue").desc(), F.col("category")]),
-        "regions": (regional_ranking(daily, regions), [F.col("rank")]),
+        "regions": (regional_ranking(by_region, regions), [F.col("rank")]),
     }
 
 
 def product_detail_view(sales: DataFrame, daily: DataFrame, products: DataFrame,
                         categories: DataFrame, product_id: int) -> dict[str, tuple[DataFrame, list]]:
-    """Everything the product page shows for one product, each with its display order."""
+    """Everything the product page shows for one product, each with its display order.
+
+    The product's sales lines are read once, into sums by month, channel and discount.
+    """
+    lines = sales.where(F.col("product_id") == F.lit(product_id)).withColumn(
+        "transaction_date", month_start(F.col("transaction_date")).cast("timestamp_ntz"))
+    sums = kept(sums_for_panels(lines, ("transaction_date", "channel", "discount_pct"), ("total_amount", "quantity")),
+                "product-page")
+    by_month, by_channel, by_discount = (
+        sums.where(F.col("summed_by") == key) for key in ("transaction_date", "channel", "discount_pct"))
     return {
         "scorecard": (product_scorecard(daily, products, categories, product_id), [F.col("product_id")]),
-        "monthly_sales": (sales_by_period(sales, "monthly", product_id=product_id), [F.col("period")]),
-        "channel_shares": (channel_share(sales, product_id),
+        "monthly_sales": (sales_by_period(by_month, "monthly"), [F.col("period")]),
+        "channel_shares": (channel_share(by_channel),
                            [F.col("revenue").desc(), F.col("channel").asc_nulls_first()]),
-        "discount_ladder": (discount_ladder(sales, product_id), [F.col("bin_order")]),
+        "discount_ladder": (discount_ladder(by_discount), [F.col("bin_order")]),
     }
 
 

@@ -7,7 +7,7 @@ whole rollup.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
@@ -20,6 +20,34 @@ def _zero(c: str, money: bool = True):
     return F.coalesce(F.col(c), dec("0.00") if money else F.lit(0)).cast(MONEY if money else LongType())
 
 
+def value_count(df: DataFrame, column: str) -> Column:
+    """How many values a sum of ``column`` covers; tables made by ``sums_for_panels`` have counted them already."""
+    counted = f"{column}_count"
+    return F.sum(counted).cast(LongType()) if counted in df.columns else F.count(column)
+
+
+def row_count(df: DataFrame) -> Column:
+    """How many rows a group covers, likewise."""
+    return F.sum("row_count").cast(LongType()) if "row_count" in df.columns else F.count(F.lit(1))
+
+
+def sums_for_panels(df: DataFrame, keys: tuple[str, ...], measures: tuple[str, ...]) -> DataFrame:
+    """Sum ``measures`` by each of the ``keys`` on its own, in one pass over ``df``.
+
+    The result has the columns of ``df`` that it is made of, the name of the key in ``summed_by`` and the number of
+    values and rows behind each sum. The rows of one key therefore take the place of ``df`` in every
+    operator that groups by that key or not at all.
+    """
+    # A grouping id has a bit for every key that a row is not grouped by, the last key's being the lowest.
+    names = F.create_map(*[F.lit(x) for i, key in enumerate(keys)
+                           for x in ((1 << len(keys)) - 1 - (1 << (len(keys) - 1 - i)), key)])
+    grouped = df.groupingSets([[F.col(key)] for key in keys], *[F.col(key) for key in keys])
+    return grouped.agg(
+        F.grouping_id().cast("int").alias("_set"), F.count(F.lit(1)).alias("row_count"),
+        *[F.sum(m).alias(m) for m in measures], *[F.count(m).alias(f"{m}_count") for m in measures],
+    ).withColumn("summed_by", F.element_at(names, F.col("_set"))).drop("_set")
+
+
 def product_totals(daily: DataFrame) -> DataFrame:
     """Lifetime sums per product id, plus the pieces of the mean daily margin."""
     return daily.groupBy("product_id").agg(
@@ -28,7 +56,7 @@ def product_totals(daily: DataFrame) -> DataFrame:
         F.sum("total_orders").alias("_orders"),
         F.sum("gross_profit").alias("_profit"),
         F.sum("profit_margin").alias("_margin_sum"),
-        F.count("profit_margin").alias("_margin_n"),
+        value_count(daily, "profit_margin").alias("_margin_n"),
     )
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: wall-clock timestamps read in UTC, adaptive execution
 # (runtime broadcast, partition coalescing, skew-join splitting), and no web UI.
@@ -50,3 +50,10 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for one run of a job, under the shared checkpoint folder."""
     return f"{shared_dir(spark)}/tillroll/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def kept(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a fresh shared folder and read it back, so that several results can start from it."""
+    path = new_run_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
