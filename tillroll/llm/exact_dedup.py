@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import slot_of, slots_of, written
+from tillroll.llm.common import possible_matches, written
 
 PREFIX_CHARS = 256
 
@@ -17,7 +17,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     A first pass reduces every text to its length and the hash of its first characters.
     Only documents whose (length, prefix) occurs more than once have their whole text
     hashed, in a second pass; texts themselves are never shuffled. Which (length, prefix)
-    pairs repeat reaches the second pass as a slot table of at most 2^20 rows.
+    pairs repeat reaches the second pass as a bitmap of at most 32 MB.
 
     Returns one row per input row: ``id_col``, ``keep_id`` (the id that stays),
     ``group_size``, ``kept`` and the ``carry`` columns. A null text counts as empty, so
@@ -30,13 +30,13 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         F.col(id_col).alias("_id"), text.alias("_text"), F.octet_length(text).alias("_length"),
         F.xxhash64(F.substring(text, 1, PREFIX_CHARS)).alias("_prefix"),
         *[F.col(c).alias(f"_carry_{i}") for i, c in enumerate(carry)])
-    repeated = sized.groupBy("_length", "_prefix").count().filter("count > 1")
-    candidates = F.broadcast(slots_of(repeated, "_length", "_prefix").withColumn("_hit", F.lit(True)))
+    key = ("_length", "_prefix")
+    repeated = written(sized.groupBy(*key).count().filter("count > 1").select(*key), "exact-dedup")
     alone = F.concat(F.lit("#"), F.coalesce(F.col("_id").cast("string"), F.lit("")), F.lit("#"), "_length")
     hashed = written(
-        sized.withColumn("_slot", slot_of("_length", "_prefix")).join(candidates, "_slot", "left")
-        .withColumn("_key", F.when(F.col("_hit"), F.sha2("_text", 256)).otherwise(alone))
-        .drop("_text", "_slot", "_hit", "_prefix", "_length"), "exact-dedup")
+        possible_matches(sized, key, repeated, key, "left")
+        .withColumn("_key", F.when(F.col("_page").isNotNull(), F.sha2("_text", 256)).otherwise(alone))
+        .drop("_text", "_page", "_bits", *key), "exact-dedup")
     groups = hashed.groupBy("_key").agg(F.max("_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
     return hashed.join(groups, "_key").select(
         F.col("_id").alias(id_col), "keep_id", "group_size",

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import rows_without_ids, slot_of, slots_of, written
+from tillroll.llm.common import possible_matches, rows_without_ids, written
 from tillroll.llm.components import components
 from tillroll.llm.words import Words, blocks, mix
 
@@ -322,12 +322,11 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), id_c
     outlined = dealt.join(linkable.select("_id", "_outline", "n_shingles"), "_id").select("_region", "_id", "_outline", "n_shingles", *further)
     possible = written(by_region(outlined).mapInArrow(lambda batches: possible_partners(batches, similarity),
                                                       ", ".join(f"{name} long" for name in ["_region", "_id", *further])), "jaccard")
-    wanted = F.broadcast(slots_of(possible, "_id"))
-    packed = (rows.withColumn("_slot", slot_of("_id")).join(wanted, "_slot", "left_semi").select("_text", "_id")
+    packed = (possible_matches(rows, ("_id",), possible, ("_id",)).select("_text", "_id")
               .mapInArrow(members, "_id long, _members binary"))
     together = possible.join(packed, "_id")
     if count_links:
-        pivots_met = met.join(wanted, slot_of("_id") == F.col("_slot"), "left_semi").groupBy("_id").agg(F.collect_list("_pivot").alias("_met"))
+        pivots_met = possible_matches(met, ("_id",), possible, ("_id",)).groupBy("_id").agg(F.collect_list("_pivot").alias("_met"))
         together = (together.join(sets.select(F.col("set_id").alias("_id"), "_copies"), "_id").join(pivots_met, "_id")
                     .select("_region", "_id", "_members", *further, "_copies", "_met"))
         links = written(by_region(together).mapInArrow(lambda batches: region_counts(batches, similarity), "a long, b long, n long"), "jaccard")

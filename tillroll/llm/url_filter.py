@@ -21,6 +21,7 @@ HOST_RULES = (
 LITERAL_SHARE = 0.02
 SMOOTHING = 10.0
 REJECT_PURITY = 0.8
+SINGLE_LEVELS = 16
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -41,27 +42,36 @@ def longest_rule(host: Column, path: Column, rules: tuple[tuple[str, str, str],
 def templates(pages: DataFrame, literal_share: float) -> DataFrame:
     """Add each page's ``template`` from its ``host`` and ``_segments``, one level of all paths at a time.
 
-    A page that is alone in its node has no siblings further down, so the rest of its path is ``*`` at once.
+    Below SINGLE_LEVELS segments each level takes as many segments as lie above it, as one literal or as
+    wildcards, so a path of n segments needs about SINGLE_LEVELS + log2(n) levels. A page that is alone in its
+    node has no siblings further down, so the rest of its path is ``*`` at once. Where all pages of a node
+    have the same rest, it is literal at once.
     """
-    node, finished, level = ["host", "template"], [], 0
+    node, finished, depth = ["host", "template"], [], 0
     active = pages.withColumn("template", F.lit(""))
     while True:
-        longer = F.size("_segments") > level
+        longer = F.size("_segments") > depth
         finished.append(active.filter(~longer))
         if active.filter(longer).isEmpty():
             return reduce(DataFrame.unionByName, finished).drop("_segments")
-        segment = F.get("_segments", F.lit(level))
-        counts = active.groupBy(*node, segment.alias("_segment")).agg(F.count(F.lit(1)).alias("_n"))
-        totals = counts.groupBy(*node).agg(F.sum("_n").alias("_all")).filter("_all > 1")
+        width = 1 if depth < SINGLE_LEVELS else depth
+        taken, left = F.slice("_segments", depth + 1, width), F.slice("_segments", depth + 1, 2**31 - 1)
+        segment, rest = F.when(longer, F.array_join(taken, "/")), F.xxhash64(left)
+        counts = active.groupBy(*node, segment.alias("_segment")).agg(
+            F.count(F.lit(1)).alias("_n"), F.min(rest).alias("_least"), F.max(rest).alias("_most"))
+        totals = counts.groupBy(*node).agg(
+            F.sum("_n").alias("_all"), (F.min("_least") == F.max("_most")).alias("_same")).filter("_all > 1")
         literal = (counts.filter("_n > 1 AND _segment IS NOT NULL").join(totals, node)
                    .filter(F.col("_n") >= F.col("_all") * literal_share).groupBy(*node).agg(F.collect_list("_segment").alias("_literal")))
-        step = F.when(F.array_contains("_literal", segment), F.concat(F.lit("/"), segment)).otherwise("/*")
-        rest = F.repeat(F.lit("/*"), F.size("_segments") - level)
+        step = (F.when(F.col("_all").isNull(), F.repeat(F.lit("/*"), F.size(left)))
+                .when(F.col("_same"), F.concat(F.lit("/"), F.array_join(left, "/")))
+                .when(F.array_contains("_literal", segment), F.concat(F.lit("/"), segment))
+                .otherwise(F.repeat(F.lit("/*"), F.size(taken))))
         moved = written(active.filter(longer).join(totals.join(literal, node, "left"), node, "left")
-                        .withColumn("template", F.concat("template", F.when(F.col("_all").isNull(), rest).otherwise(step)))
-                        .withColumn("_alone", F.col("_all").isNull()).drop("_all", "_literal"), "url-filter")
-        finished.append(moved.filter("_alone").drop("_alone"))
-        active, level = moved.filter("NOT _alone").drop("_alone"), level + 1
+                        .withColumn("template", F.concat("template", step))
+                        .withColumn("_whole", F.col("_all").isNull() | F.col("_same")).drop("_all", "_same", "_literal"), "url-filter")
+        finished.append(moved.filter("_whole").drop("_whole"))
+        active, depth = moved.filter("NOT _whole").drop("_whole"), depth + width
 
 
 def judge_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
@@ -73,7 +83,7 @@ def judge_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     Pages that a rule decides are the labels. Level by level below each host, down to the end of
     every path, a segment stays literal when it holds at least ``literal_share`` of its parent's pages
     (so a parent keeps at most 1 / literal_share literal children) and becomes ``*``
-    otherwise. Sibling templates whose share of blocked labels does not differ from their
+    otherwise; from the 17th segment on, runs of segments are judged as one. Sibling templates whose share of blocked labels does not differ from their
     parent's by two standard errors are merged and judged together. A template is blocked
     when its share of blocked labels reaches ``reject_purity``. That share is smoothed with ``smoothing``
     labels at the rate of its parent, the parent's at the rate of the node above and so on up to the
