@@ -27,15 +27,19 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each text, the one with the largest id; of a repeated row, one."""
-    row = F.concat(F.col("doc_id").cast("string"), F.lit(" "), F.sha2(F.coalesce("text", F.lit("")), 256))
-    keyed = docs.withColumn("_row", row)
-    verdicts = exact_duplicates(keyed, carry=("_row",))
-    repeated = verdicts.filter("kept").groupBy("_row").count().filter("count > 1").select("_row")
-    leave = written(verdicts.filter("NOT kept").select("_row", F.lit(False).alias("again"))
+    """Keep one document of each text, the one with the largest id; of a repeated row, one.
+
+    A null text counts as empty; of equal texts, one without an id stays only if none has an id.
+    """
+    key = "_row" + "_" * max(map(len, docs.columns))  # longer than any column's name, so it clashes with none
+    row = F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(" "), F.sha2(F.coalesce("text", F.lit("")), 256))
+    keyed = docs.withColumn(key, row)
+    verdicts = exact_duplicates(keyed, carry=(key,))
+    repeated = verdicts.filter("kept").groupBy(key).count().filter("count > 1").select(key)
+    leave = written(verdicts.filter("NOT kept").select(key, F.lit(False).alias("again"))
                     .unionByName(repeated.withColumn("again", F.lit(True))), "pipeline")
-    return rows_without_ids(keyed, "_row", leave, "_row").unionByName(
-        rows_with_ids(keyed, "_row", leave.filter("again"), "_row").dropDuplicates(["_row"])).drop("_row")
+    return rows_without_ids(keyed, key, leave, key).unionByName(
+        rows_with_ids(keyed, key, leave.filter("again"), key).dropDuplicates([key])).drop(key)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
