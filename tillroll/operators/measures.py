@@ -1,10 +1,10 @@
 """The BI model's measures, evaluated as Spark aggregates.
 
 A BI tool evaluates each measure in a filter context. Here the context becomes plain
-arguments: ``by``, the grouping columns, and ``filters``, values to keep. The
-time-intelligence measures run on a gap-free calendar spine per group. Every measure
-first collapses the rollup to one row per group and day or month, so the windows that
-follow are partitioned by group and handle a calendar's worth of rows each.
+arguments: ``by``, the grouping columns, and ``filters``, values to keep. Every
+time-intelligence measure first collapses the rollup to one row per group and day or
+month. Running and rolling values are computed on the days with sales only; the days
+between them are filled in afterwards, as the result is written out.
 """
 
 from __future__ import annotations
@@ -159,12 +159,44 @@ def monthly_revenue(daily: DataFrame, by: tuple[str, ...] = (), filters: dict |
     return _beside(months, per_month, by, "month")
 
 
+def _stretches(daily: DataFrame, by: tuple[str, ...], filters: dict | None, leaves_after: int = 0) -> DataFrame:
+    """The days on which a group's measure can change, each with the calendar days until the next one.
+
+    These are the days with sales and, with ``leaves_after``, those on which a sale drops out of a window of
+    that many days. ``_from`` and ``_to`` bound a day's stretch; the first one starts with the rollup's span.
+    """
+    first = daily.agg(F.min("metric_date")).scalar()
+    last = daily.agg(F.max("metric_date")).scalar()
+    days = _rows_in_context(daily, by, filters).groupBy(*by, F.col("metric_date").alias("date")).agg(
+        F.sum("total_revenue").cast(MONEY).alias("revenue"))
+    none = F.lit(None).cast(MONEY).alias("revenue")
+    if not by:  # the whole company has a calendar even where no row passes the filters
+        days = days.unionByName(daily.sparkSession.range(1).select(first.alias("date"), none))
+    if leaves_after:
+        days = days.select(*by, F.inline(F.array(
+            F.struct("date", "revenue"), F.struct(F.date_add("date", leaves_after).alias("date"), none))))
+    order = Window.partitionBy(*by).orderBy("date", F.col("revenue").asc_nulls_first())
+    return days.select(
+        *by, "date", "revenue",
+        F.when(F.row_number().over(order) == 1, first).otherwise(F.col("date")).alias("_from"),
+        F.least(F.date_sub(F.lead("date").over(order), 1), last).alias("_to"),  # least skips the last day's NULL
+    ).where("_from <= _to")
+
+
+def _every_day(stretches: DataFrame, by: tuple[str, ...], out: str, period: str | None = None) -> DataFrame:
+    """One row per group and calendar day, with ``out`` as of the latest change, within ``period`` if given."""
+    days = stretches.withColumn("_day", F.explode(F.sequence("_from", "_to")))
+    holds = F.col("_day") >= F.col("date")
+    if period:
+        holds &= F.trunc("_day", period) == F.trunc("date", period)
+    return days.select(*by, F.col("_day").alias("date"), F.when(F.col("_day") == F.col("date"), F.col("revenue")).alias("revenue"),
+                       F.when(holds, F.col(out)).alias(out))
+
+
 def _running(daily: DataFrame, period: str, out: str, by: tuple[str, ...], filters: dict | None) -> DataFrame:
-    days = daily_revenue(daily, by, filters)
-    w = Window.partitionBy(*by, F.trunc("date", period)).orderBy("date").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    return _shown(days.select(*by, "date", "revenue", F.sum("revenue").over(w).cast(MONEY).alias(out)), by, filters)
+    w = Window.partitionBy(*by, F.trunc("date", period)).orderBy("date")
+    sums = _stretches(daily, by, filters).withColumn(out, F.sum("revenue").over(w).cast(MONEY))
+    return _shown(_every_day(sums, by, out, period), by, filters)
 
 
 def revenue_mtd(daily: DataFrame, by: tuple[str, ...] = (), filters: dict | None = None) -> DataFrame:
@@ -223,12 +255,10 @@ def rolling_daily_mean(daily: DataFrame, days: int, out: str, by: tuple[str, ...
     """Mean of the non-NULL daily revenue over the ``days`` calendar days ending on each date."""
     if days < 1:
         raise ValueError(f"days must be >= 1, got {days}")
-    spine = daily_revenue(daily, by, filters)
     w = Window.partitionBy(*by).orderBy(F.unix_date("date")).rangeBetween(-(days - 1), 0)
-    return _shown(spine.select(
-        *by, "date", "revenue",
-        mean_of(F.sum("revenue").over(w), F.count("revenue").over(w), 4, RATIO).alias(out),
-    ), by, filters)
+    means = _stretches(daily, by, filters, leaves_after=days).withColumn(
+        out, mean_of(F.sum("revenue").over(w), F.count("revenue").over(w), 4, RATIO))
+    return _shown(_every_day(means, by, out), by, filters)
 
 
 def revenue_7d_avg(daily: DataFrame, by: tuple[str, ...] = (), filters: dict | None = None) -> DataFrame:
@@ -245,13 +275,20 @@ def time_measures(daily: DataFrame, by: tuple[str, ...] = (), filters: dict | No
     """All time measures side by side: one row per ``by`` group and calendar month of the rollup's span.
 
     The running and rolling ones are as of the month's last day, or the rollup's latest day if earlier.
-    Everything comes from one daily spine per group.
+    The windows run over each group's days with sales and one row for the end of each month.
     """
-    days = daily_revenue(daily, by, filters).withColumns(
+    scoped = _rows_in_context(daily, by, filters)
+    sold = scoped.groupBy(*by, F.col("metric_date").alias("date")).agg(F.sum("total_revenue").cast(MONEY).alias("revenue"))
+    first = daily.agg(F.min(month_start(F.col("metric_date")))).scalar()
+    last = daily.agg(F.max("metric_date")).scalar()
+    month_ends = _groups(scoped, by).select(
+        *by, F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).alias("date"),
+    ).select(*by, F.least(F.last_day("date"), last).alias("date"), F.lit(None).cast(MONEY).alias("revenue"), F.lit(True).alias("_end"))
+    days = sold.withColumn("_end", F.lit(False)).unionByName(month_ends).withColumns(
         {"month": month_start(F.col("date")), "_year": F.year("date")})
 
     def to_date(*within: str):
-        return Window.partitionBy(*by, *within).orderBy("date").rowsBetween(
+        return Window.partitionBy(*by, *within).orderBy("date").rangeBetween(
             Window.unboundedPreceding, Window.currentRow)
 
     def mean_over(length: int):
@@ -261,9 +298,8 @@ def time_measures(daily: DataFrame, by: tuple[str, ...] = (), filters: dict | No
     ends = days.select(
         *by, "month", F.sum("revenue").over(to_date("month")).cast(MONEY).alias("revenue"),
         F.sum("revenue").over(to_date("_year")).cast(MONEY).alias("revenue_ytd"),
-        mean_over(7).alias("revenue_7d_avg"), mean_over(30).alias("revenue_30d_avg"),
-        (F.lead("date").over(Window.partitionBy(*by, "month").orderBy("date")).isNull()).alias("_last"),
-    ).where("_last")
+        mean_over(7).alias("revenue_7d_avg"), mean_over(30).alias("revenue_30d_avg"), "_end",
+    ).where("_end")
     months = Window.partitionBy(*by).orderBy("month")
     beside = ends.withColumns({"prev_month_revenue": F.lag("revenue").over(months),
                                "revenue_last_year": F.lag("revenue", 12).over(months)})

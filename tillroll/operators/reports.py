@@ -193,6 +193,43 @@ def channel_mix_by_region(sales: DataFrame, regions: DataFrame) -> DataFrame:
                       percent_of(F.col("revenue"), region_total, 4, RATIO).alias("share_pct"))
 
 
+def revenue_bridge(clean: DataFrame) -> DataFrame:
+    """Why each category's monthly revenue differs from the same month a year earlier, from cleaned sales lines.
+
+    Products sold in one of the two months only count as new or dropped. For the others the change splits into
+    volume (all units at last year's mix and prices), mix (last year's prices at this year's units) and price.
+    The five effects add up to the change exactly. Lines are summed per product and month once; each sum
+    then counts for its own month and, as the earlier side, for the month a year later.
+    """
+    zero = dec("0.00")
+    sold = clean.groupBy("category_id", "product_id", month_start(F.col("transaction_date")).alias("sold_in")).agg(
+        F.sum("total_amount").alias("revenue"), F.sum("quantity").alias("units"))
+    sides = sold.select("category_id", "product_id", "revenue", "units", F.explode(F.array(
+        F.struct(F.col("sold_in").alias("month"), F.lit(False).alias("earlier")),
+        F.struct(F.add_months("sold_in", 12).alias("month"), F.lit(True).alias("earlier")))).alias("side"))
+    side = lambda column, earlier: F.sum(F.when(F.col("side.earlier") == earlier, F.col(column)))
+    products = sides.groupBy("category_id", "product_id", F.col("side.month").alias("month")).agg(
+        side("revenue", True).alias("r0"), side("units", True).alias("q0"),
+        side("revenue", False).alias("r1"), side("units", False).alias("q1"))
+    both = F.col("r0").isNotNull() & F.col("r1").isNotNull()
+    total = lambda column, when: F.coalesce(F.sum(F.when(when, column)), zero)
+    at_old_prices = round_ratio(F.col("r0") * F.col("q1"), F.col("q0"), 2, MONEY, den_scale=0)
+    months = products.groupBy("category_id", "month").agg(
+        F.coalesce(F.sum("r0"), zero).alias("prior_revenue"), F.coalesce(F.sum("r1"), zero).alias("revenue"),
+        total(F.col("r1"), F.col("r0").isNull()).alias("new_products"), (-total(F.col("r0"), F.col("r1").isNull())).alias("dropped_products"),
+        total(F.col("r0"), both).alias("R0"), total(F.col("r1"), both).alias("R1"), total(at_old_prices, both).alias("S"),
+        F.sum(F.when(both, F.col("q0"))).alias("Q0"), F.sum(F.when(both, F.col("q1"))).alias("Q1"), F.count("r1").alias("sold"))
+    everywhere = Window.partitionBy()  # one row per category and month by now
+    selling = F.when(F.col("sold") > 0, F.col("month"))
+    volume = F.coalesce(round_ratio(F.col("R0") * F.col("Q1"), F.col("Q0"), 2, MONEY, den_scale=0), zero)
+    amounts = {"volume_effect": volume - F.col("R0"), "mix_effect": F.col("S") - volume, "price_effect": F.col("R1") - F.col("S")}
+    kept_amounts = ("prior_revenue", "revenue", "new_products", "dropped_products")
+    return (months.withColumns({"first": F.min(selling).over(everywhere), "last": F.max(selling).over(everywhere)})
+            .where(F.col("month").between(F.add_months("first", 12), F.col("last")))
+            .select("category_id", "month", *[F.col(c).cast(MONEY).alias(c) for c in kept_amounts],
+                    *[value.cast(MONEY).alias(name) for name, value in amounts.items()]))
+
+
 def late_arrivals_report(sales: DataFrame, lookback_days: int = 2) -> DataFrame:
     """Per sales day, lines the hourly refresh never saw and that wait for the nightly run.
 

@@ -268,6 +268,10 @@ def payload_quality_report(spark, tables_dir) -> DataFrame:
     return payloads.payload_quality_report(_t(spark, tables_dir).payloads)
 
 
+def revenue_bridge(spark, tables_dir) -> DataFrame:
+    return reports.revenue_bridge(clean_sales(spark, tables_dir))
+
+
 def late_arrivals_report(spark, tables_dir) -> DataFrame:
     return reports.late_arrivals_report(_t(spark, tables_dir).sales)
 
