@@ -71,3 +71,19 @@ def test_tables_do_not_depend_on_the_batches(spark, work_dir):
         daily = Store(spark, store).read("daily_product_metrics")
         results.append([sorted(map(str, df.collect())) for df in (kpis, daily)])
     assert results[0] == results[1]
+
+
+def test_state_has_no_more_parts_than_tasks_run_at_once(spark, work_dir):
+    tables = write_fixture(spark, tempfile.mkdtemp(prefix="tillroll-parts-"))
+    root = f"{work_dir}/tests/parts-{time.time_ns()}"
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "50")
+    try:
+        jobs.stream_daily_metrics(spark, tables, root)
+        assert spark.conf.get(setting) == "50"
+    finally:
+        spark.conf.set(setting, before)
+    parts = [name for name in os.listdir(f"{root}/checkpoint/state/0") if name.isdigit()]
+    assert 0 < len(parts) <= spark.sparkContext.defaultParallelism
+    assert any(name.endswith(".changelog") for name in os.listdir(f"{root}/checkpoint/state/0/0"))
