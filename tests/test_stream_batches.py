@@ -14,7 +14,7 @@ from tillroll.plans import jobs
 from tillroll.sources import schemas
 from tillroll.sources.store import Store
 from tillroll.sources.tables import Tables
-from tillroll.streaming.daily_stream import DailyStream, line_contributions, read_sales_stream
+from tillroll.streaming.daily_stream import DailyStream, daily_from_sums, line_contributions, read_sales_stream
 
 from fixture_tables import write_fixture
 
@@ -87,3 +87,18 @@ def test_state_has_no_more_parts_than_tasks_run_at_once(spark, work_dir):
     parts = [name for name in os.listdir(f"{root}/checkpoint/state/0") if name.isdigit()]
     assert 0 < len(parts) <= spark.sparkContext.defaultParallelism
     assert any(name.endswith(".changelog") for name in os.listdir(f"{root}/checkpoint/state/0/0"))
+
+
+def test_daily_rows_round_halves_away_from_zero_at_any_size(spark):
+    day, large = dt.date(2025, 1, 1), 10**17
+    sums = [(1, 1, day, 2, 20001, 3, 1, 1), (2, 1, day, 2, 20000, 3, 5, -1), (3, 1, day, 3, 9 * large, 3, 0, -7 * large),
+            (4, 1, day, 1, 0, 1, 0, -5), (5, 1, day, 0, 0, 0, 0, 0)]
+    rows = daily_from_sums(spark.createDataFrame(sums, "product_id long, region_id long, metric_date date, orders long, "
+                           "revenue_cents long, units long, discount_hundredths long, profit_cents long")).collect()
+    found = {r.product_id: (r.total_revenue, r.avg_order_value, r.avg_discount_pct, r.gross_profit, r.profit_margin) for r in rows}
+    assert found == {
+        1: (D("200.01"), D("100.01"), D("0.01"), D("0.01"), D("0.00")),
+        2: (D("200.00"), D("100.00"), D("0.03"), D("-0.01"), D("-0.01")),
+        3: (D(9 * large) / 100, D(3 * large) / 100, D("0.00"), D(-7 * large) / 100, D("-77.78")),
+        4: (D("0.00"), D("0.00"), D("0.00"), D("-0.05"), D("0.00")),
+    }
