@@ -4,12 +4,15 @@ import collections
 import hashlib
 import os
 import random
+import tracemalloc
 from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from tillroll.llm.token_alignment import align_tokenizers, aligned_stretches, byte_level_tokenizer, piece_tokenizer
+from tillroll.llm.token_alignment import align_tokenizers, aligned_stretches, byte_level_tokenizer, known_links, piece_tokenizer
 
 FOLDER = os.environ.get("TOKENIZER_DIR", "")
 FILES = f"{FOLDER}/byte_bpe_50k.json", f"{FOLDER}/piece_bpe_32k.model"
@@ -71,3 +74,21 @@ def test_no_texts(spark):
     assert align_tokenizers(spark.createDataFrame([], "doc_id long, text string"), *FILES).count() == 0
     blank = align_tokenizers(spark.createDataFrame([(1, None)], "doc_id long, text string"), *FILES).collect()
     assert list(map(tuple, blank)) == [(1, 0, 0, 0, 0, 0, 0, "")]
+
+
+def test_link_lookup_memory_does_not_grow_with_the_batch():
+    rows, per_row = 5000, 300
+    links = np.arange(rows * per_row) % 1000
+    batch = pa.RecordBatch.from_arrays([pa.array(range(rows)), pa.ListArray.from_arrays(
+        pa.array(range(0, rows * per_row + 1, per_row), pa.int32()), pa.array(links))], names=["_row", "links"])
+    known = np.arange(0, 1000, 2)
+    tracemalloc.start()
+    try:
+        sums = [(r, b, n, len(rest)) for part in known_links(batch, known, known + 1, np.ones(500, np.int64))
+                for r, b, n, rest in zip(*[part.column(i).to_pylist() for i in range(4)])]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    expected = np.where(links % 2 == 0, links + 1, 0).reshape(rows, per_row).sum(axis=1).tolist()
+    assert sums == [(r, per_row // 2, total, per_row // 2) for r, total in enumerate(expected)]
+    assert peak < links.nbytes / 2

@@ -180,6 +180,25 @@ def link_counts(aligned: DataFrame, right_size: int) -> DataFrame:
     return counts.withColumn("best", (F.col("n") == F.max("n").over(same_piece)).cast("long"))
 
 
+def known_links(rows: pa.RecordBatch, known: np.ndarray, n: np.ndarray, best: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Per row the sums of ``best`` and ``n`` over its links found in ``known``, which is sorted, and the links that are not.
+
+    A text has hundreds of links, so few rows are taken at once: the memory needed does not depend on the batch's size.
+    """
+    for start in range(0, len(rows), TEXTS_AT_ONCE):
+        batch = rows.slice(start, TEXTS_AT_ONCE)
+        links = batch.column(1)
+        values, ends = links.flatten().to_numpy(), np.cumsum(links.value_lengths().to_numpy())
+        place = np.minimum(np.searchsorted(known, values), max(0, len(known) - 1))
+        found = known[place] == values if len(known) else np.zeros(len(values), dtype=bool)
+        upto = lambda x: np.diff(np.concatenate([[0], np.cumsum(x)])[ends], prepend=0)
+        here = [np.where(found, column[place], 0) if len(known) else np.zeros(len(values), dtype=np.int64) for column in (best, n)]
+        left = np.concatenate([[0], np.cumsum(~found)])[np.concatenate([[0], ends])]
+        rest = pa.ListArray.from_arrays(pa.array(left, pa.int32()), pa.array(values[~found]))
+        yield pa.RecordBatch.from_arrays([batch.column(0), *[pa.array(upto(x)) for x in here], rest],
+                                         names=["_row", "n_best", "count_sum", "rest"])
+
+
 def with_link_counts(aligned: DataFrame, counts: DataFrame, common_share: int = COMMON_SHARE) -> DataFrame:
     """Add ``n_best`` and ``count_sum``: a row's links that are their piece's most usual, and the sum of their counts.
 
@@ -192,18 +211,8 @@ def with_link_counts(aligned: DataFrame, counts: DataFrame, common_share: int =
     shared = aligned.sparkSession.sparkContext.broadcast([common[c].to_numpy() for c in ("link", "n", "best")])
 
     def looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, n, best = shared.value
         for batch in batches:
-            links = batch.column(1)
-            values, ends = links.flatten().to_numpy(), np.cumsum(links.value_lengths().to_numpy())
-            place = np.minimum(np.searchsorted(known, values), max(0, len(known) - 1))
-            found = known[place] == values if len(known) else np.zeros(len(values), dtype=bool)
-            upto = lambda x: np.diff(np.concatenate([[0], np.cumsum(x)])[ends], prepend=0)
-            here = [np.where(found, column[place], 0) if len(known) else np.zeros(len(values), dtype=np.int64) for column in (best, n)]
-            left = np.concatenate([[0], np.cumsum(~found)])[np.concatenate([[0], ends])]
-            rest = pa.ListArray.from_arrays(pa.array(left, pa.int32()), pa.array(values[~found]))
-            yield pa.RecordBatch.from_arrays([batch.column(0), *[pa.array(upto(x)) for x in here], rest],
-                                             names=["_row", "n_best", "count_sum", "rest"])
+            yield from known_links(batch, *shared.value)
 
     looked = written(aligned.select("_row", "links").mapInArrow(
         looked_up, "_row long, n_best long, count_sum long, rest array<long>"), "token-alignment")
